@@ -1,0 +1,54 @@
+"""Per-entity window features: lags, rolling statistics, differences, look-back windows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def entity_window(keys: Sequence[str], order: Sequence[str]) -> Window:
+    return Window.partitionBy(*keys).orderBy(*order)
+
+
+def lag_features(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str,
+                 lags: Sequence[int] = (1, 7), prefix: str = "lag_") -> DataFrame:
+    """The value ``n`` rows earlier in the same entity, for each n in ``lags``."""
+    w = entity_window(keys, order)
+    return df.withColumns({f"{prefix}{n}": F.lag(col, n).over(w) for n in lags})
+
+
+def rolling_mean(col: str, keys: Sequence[str], order: Sequence[str], n: int,
+                 shift: int = 0) -> Column:
+    """Trailing mean of ``n`` rows ending ``shift`` rows back; null until n rows exist."""
+    w = entity_window(keys, order).rowsBetween(1 - n - shift, -shift)
+    return F.when(F.count(col).over(w) == n, F.avg(col).over(w))
+
+
+def rolling_std(col: str, keys: Sequence[str], order: Sequence[str], n: int,
+                shift: int = 0) -> Column:
+    """Trailing sample std of ``n`` rows; null until n rows exist."""
+    w = entity_window(keys, order).rowsBetween(1 - n - shift, -shift)
+    return F.when(F.count(col).over(w) == n, F.stddev_samp(col).over(w))
+
+
+def cumulative_sum(col: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Running total from the entity's first row; nulls add nothing."""
+    w = entity_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.coalesce(F.sum(col).over(w), F.lit(0))
+
+
+def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                 cols: Sequence[str]) -> DataFrame:
+    """Carry the last non-null value forward, never across an entity boundary."""
+    w = entity_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
+    return df.withColumns({c: F.last(c, ignorenulls=True).over(w) for c in cols})
+
+
+def lookback_arrays(col: str, keys: Sequence[str], order: Sequence[str], length: int) -> Column:
+    """The ``length`` values ending at the current row, oldest first (null if fewer)."""
+    w = entity_window(keys, order)
+    lags = [F.lag(col, k).over(w) for k in range(length - 1, 0, -1)] + [F.col(col)]
+    complete = F.lag(col, length - 1).over(w).isNotNull() if length > 1 else F.lit(True)
+    return F.when(complete, F.array(*lags))
