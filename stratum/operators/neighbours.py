@@ -145,7 +145,10 @@ def radius_pairs(df: DataFrame, r: float, id_col: str = "id", vec_col: str = "ve
     nb = max(1, math.ceil(p.count() / block_rows))
     a = p.select("_id", "_v", F.pmod(F.xxhash64("_id"), F.lit(nb)).cast("int").alias("_qb"))
     left = a.select("_id", "_v", "_qb", F.explode(F.sequence("_qb", F.lit(nb - 1))).alias("_cb"))
-    right = a.select("_id", "_v", F.col("_qb").alias("_cb"),
+    # The right side gets its own column names: cogrouping two projections of
+    # one source with identical names lets the analyzer mix up their columns.
+    right = a.select(F.col("_id").alias("_rid"), F.col("_v").alias("_rv"),
+                     F.col("_qb").alias("_cb"),
                      F.explode(F.sequence(F.lit(0), F.col("_qb"))).alias("_qb"))
     id_type = df.schema[id_col].dataType
     schema = T.StructType([T.StructField("id_a", id_type), T.StructField("id_b", id_type),
@@ -154,8 +157,8 @@ def radius_pairs(df: DataFrame, r: float, id_col: str = "id", vec_col: str = "ve
     def within(ldf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
         if ldf.empty or rdf.empty:
             return pd.DataFrame(columns=["id_a", "id_b", "distance"])
-        d = -_scores(_stack(ldf["_v"]), _stack(rdf["_v"]), "l2")
-        li, ri = ldf["_id"].to_numpy(), rdf["_id"].to_numpy()
+        d = -_scores(_stack(ldf["_v"]), _stack(rdf["_rv"]), "l2")
+        li, ri = ldf["_id"].to_numpy(), rdf["_rid"].to_numpy()
         mask = (d <= r) & (li[:, None] < ri[None, :])
         ii, jj = np.nonzero(mask)
         return pd.DataFrame({"id_a": li[ii], "id_b": ri[jj], "distance": d[ii, jj]})

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +55,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+SHIPPED_KEY = "stratum.code.shipped"
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable on every Python worker, once per context.
+
+    Jobs that run pandas UDFs pickle functions defined here, so executors
+    must import ``stratum``. Installed copies on the executors are enough;
+    otherwise the package is zipped once and added with ``addPyFile``, the
+    same mechanism as ``--py-files``.
+    """
+    sc = spark.sparkContext
+    if sc.getConf().get(SHIPPED_KEY, None) == "1" or spark.conf.get(SHIPPED_KEY, None) == "1":
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="stratum-code-"), "stratum.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    spark.conf.set(SHIPPED_KEY, "1")
+
+
 def output_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write.
 
@@ -89,5 +117,5 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "output_root", "run_folder",
+__all__ = ["build_session", "ensure_checkpoint_dir", "ship_code", "output_root", "run_folder",
            "table_folder", "path_exists", "local_path"]

@@ -62,5 +62,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one project table with its declared schema."""
+    """Read one project table with its declared schema.
+
+    Also makes sure the Python workers can import this package, since many
+    jobs run pandas UDFs over what they read.
+    """
+    from stratum.session import ship_code
+
+    ship_code(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
