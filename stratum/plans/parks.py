@@ -114,6 +114,20 @@ def park_occupancy_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.select(*PANEL_COLUMNS)
 
 
+def park_stream_hourly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming mean occupancy rate per car park and hour, late readings merged.
+
+    The readings table is consumed as a file stream; the checkpoint and the
+    upserted result live in stable folders for this input, so a rerun
+    resumes where the last one stopped and counts nothing twice.
+    """
+    from stratum.streaming.parks import run_hourly_rate
+
+    base = _panel_path(spark, data_dir).replace("/panel-", "/hourly-")
+    return run_hourly_rate(spark, data_dir, "park_occupancy.parquet", f"{base}/table",
+                           f"{base}/checkpoint")
+
+
 def daily_rate(panel: DataFrame) -> DataFrame:
     """Mean rate per park and date; days without readings are absent."""
     return panel.groupBy("system_code_number", F.to_date("slot").alias("day")).agg(
