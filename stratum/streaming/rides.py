@@ -1,11 +1,10 @@
 """Streaming ride counts per start station and hour.
 
-Rides are read as a file stream, de-duplicated by ride_id within an
-event-time watermark, and counted in one-hour tumbling windows. The
-watermark bounds both the de-duplication state and the window state: a ride
-arriving more than the watermark delay behind the newest ride is dropped,
-and so is a repeat arriving after its original's state has expired (it
-would only have been counted twice). Results are upserted per station and
+Rides are read as a file stream and counted in one-hour tumbling windows
+per start station, distinct by ride_id. The event-time watermark bounds the
+window state: a ride arriving more than the watermark delay behind the
+newest ride is dropped, and so is a repeat arriving after its hour's state
+has expired (it would only have been counted twice). Results are upserted per station and
 hour, and the checkpoint lets a stopped query resume without counting
 anything twice.
 """
@@ -38,15 +37,20 @@ def wall_clock(instant: F.Column) -> F.Column:
 
 
 def station_hour_counts(rides: DataFrame, watermark: str = RIDE_WATERMARK) -> DataFrame:
-    """Distinct rides and casual rides per start station and hour of a ride stream."""
-    deduped = (rides.withColumn("_et", event_time("started_at"))
-               .withWatermark("_et", watermark)
-               .dropDuplicatesWithinWatermark(["ride_id"])
-               .where(F.col("start_station_id").isNotNull()))
-    return deduped.groupBy(F.col("start_station_id").alias("station_id"),
-                           F.window("_et", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_rides"),
-        F.count_if(F.col("member_casual") == "casual").alias("casual_rides")).select(
+    """Distinct rides and casual rides per start station and hour of a ride stream.
+
+    Each station-hour keeps the set of its ride ids in state, so a repeated
+    row, or a copy of a ride arriving in a later batch, is counted once. The
+    set is bounded by the rides one station starts in one hour, and the
+    watermark drops it once the hour can receive no more rides.
+    """
+    timed = (rides.where(F.col("start_station_id").isNotNull())
+             .withColumn("_et", event_time("started_at")).withWatermark("_et", watermark))
+    casual = F.when(F.col("member_casual") == "casual", F.col("ride_id"))
+    return timed.groupBy(F.col("start_station_id").alias("station_id"),
+                         F.window("_et", "1 hour").alias("w")).agg(
+        F.size(F.collect_set("ride_id")).cast("long").alias("n_rides"),
+        F.size(F.collect_set(casual)).cast("long").alias("casual_rides")).select(
         "station_id", wall_clock(F.col("w.start")).alias("hour_start"), "n_rides",
         "casual_rides")
 

@@ -45,3 +45,14 @@ def sf001(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    """The small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
