@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -182,19 +182,55 @@ def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("price_abs") / F.col("area")).alias("unit"), _is_test().alias("is_test"))
 
 
-def price_pipeline(max_depth: int = 5, max_iter: int = 60, step: float = 0.1) -> Pipeline:
-    """Assembler and boosted trees predicting price per m2 (the preprocessing travels with it)."""
-    assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="features",
-                                handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="unit", predictionCol="unit_pred",
-                       maxDepth=max_depth, maxIter=max_iter, stepSize=step, seed=42)
-    return Pipeline(stages=[assembler, gbt])
+def price_pipeline(max_depth: int = 3, max_iter: int = 50, step: float = 0.05) -> Pipeline:
+    """Region index, assembler and boosted trees predicting price per m2.
+
+    The region is indexed as a category (unseen regions get their own slot).
+    All preprocessing travels with the saved pipeline.
+    """
+    indexer = StringIndexer(inputCol="region", outputCol="region_idx", handleInvalid="keep",
+                            stringOrderType="alphabetAsc")
+    inputs = ["region_idx" if c == "region" else c for c in MODEL_FEATURES] + ["region_unit"]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+    gbt = GBTRegressor(featuresCol="features", labelCol="ratio", predictionCol="ratio_pred",
+                       maxDepth=max_depth, maxIter=max_iter, stepSize=step, seed=42,
+                       subsamplingRate=0.8, maxBins=64)
+    return Pipeline(stages=[indexer, assembler, gbt])
+
+
+def region_unit_stage(train: DataFrame) -> SQLTransformer:
+    """A fitted step adding each row's regional median unit price from the training rows.
+
+    Regions form a small code list, so the medians are written into the
+    step's SQL as a literal map; regions unseen in training get the overall
+    training median. Saved with the pipeline, the step scores new rows alone.
+    """
+    meds = train.groupBy("region").agg(F.percentile("unit", F.lit(0.5)).alias("m")).collect()
+    overall = train.agg(F.percentile("unit", F.lit(0.5))).first()[0]
+    pairs = ", ".join(f"{int(r['region'])}, {float(r['m'])!r}" for r in meds
+                      if r["region"] is not None)
+    lookup = f"element_at(map({pairs}), region)" if pairs else "CAST(NULL AS DOUBLE)"
+    return SQLTransformer(statement=(
+        f"SELECT *, coalesce({lookup}, {float(overall or 0.0)!r}) AS region_unit "
+        "FROM __THIS__"))
 
 
 def _fit_price_model(spark: SparkSession, data_dir: str):
+    """Fit the unit-price pipeline on training rows; returns (all rows, fitted model).
+
+    The trees learn the log ratio of a listing's unit price to its regional
+    training median, so the regional median is the starting point and the
+    other features correct it; the last step turns the ratio back into a
+    unit price.
+    """
     rows = _model_rows(spark, data_dir).checkpoint()
-    model = price_pipeline().fit(rows.where(~F.col("is_test")))
-    return rows, model
+    train = rows.where(~F.col("is_test"))
+    offset = region_unit_stage(train)
+    inner = price_pipeline().fit(
+        offset.transform(train).withColumn("ratio", F.log(F.col("unit") / F.col("region_unit"))))
+    back = SQLTransformer(
+        statement="SELECT *, exp(ratio_pred) * region_unit AS unit_pred FROM __THIS__")
+    return rows, PipelineModel(stages=[offset, *inner.stages, back])
 
 
 def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -348,3 +384,116 @@ def grid_search(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame
                     float(model.avgMetrics[i]), float(model.stdMetrics[i]), i == best))
     return spark.createDataFrame(out, "max_depth int, step_size double, mean_rmse double, "
                                       "std_rmse double, is_best boolean")
+
+
+# Reference SQL (DuckDB dialect) over the raw apartment_listings view, used by
+# the tests to check the DataFrame jobs row for row.
+_CLEAN_LISTINGS_SQL = """
+d AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY date DESC NULLS LAST,
+      time DESC NULLS LAST, geo_lat DESC NULLS LAST, geo_lon DESC NULLS LAST,
+      region DESC NULLS LAST, building_type DESC NULLS LAST, level DESC NULLS LAST,
+      levels DESC NULLS LAST, rooms DESC NULLS LAST, area DESC NULLS LAST,
+      kitchen_area DESC NULLS LAST, object_type DESC NULLS LAST, price DESC NULLS LAST) AS rn
+    FROM apartment_listings) WHERE rn = 1),
+k AS (
+  SELECT * REPLACE (CASE WHEN rooms < 0 THEN 0 ELSE rooms END AS rooms), abs(price) AS price_abs
+  FROM d
+  WHERE area BETWEEN 20 AND 200 AND abs(price) BETWEEN 1500000 AND 50000000
+    AND abs(price) / area BETWEEN 75000 AND 250000),
+med AS (
+  SELECT quantile_cont(kitchen_area, 0.5) AS mk, quantile_cont(area, 0.5) AS ma
+  FROM k WHERE kitchen_area > 0 AND kitchen_area < area),
+c AS (
+  SELECT k.* REPLACE (
+      CASE WHEN kitchen_area > 0 AND kitchen_area < area THEN kitchen_area
+           ELSE area * med.mk / med.ma END AS kitchen_area),
+    NOT coalesce(kitchen_area > 0 AND kitchen_area < area, false) AS kitchen_filled,
+    CAST(level AS DOUBLE) / nullif(levels, 0) AS floor_ratio,
+    CASE WHEN rooms = 0 THEN area ELSE area / rooms END AS area_per_room
+  FROM k, med)"""
+
+LISTING_CLEAN_SQL = f"""
+WITH {_CLEAN_LISTINGS_SQL}
+SELECT listing_id, region, rooms, area, kitchen_area, kitchen_filled, floor_ratio,
+       area_per_room, price_abs
+FROM c
+"""
+
+LISTING_DUPLICATES_SQL = """
+SELECT listing_id, date, time, price, area,
+       count(*) OVER (PARTITION BY listing_id) AS n_copies
+FROM apartment_listings
+QUALIFY count(*) OVER (PARTITION BY listing_id) > 1
+"""
+
+HASH_SPLIT_SQL = """
+WITH h AS (
+  SELECT DISTINCT listing_id,
+    CAST(('0x' || substr(md5('7:' || CAST(listing_id AS VARCHAR)), 1, 8)) AS UBIGINT)
+      / 4294967296.0 AS h
+  FROM apartment_listings)
+SELECT listing_id, h,
+  CASE WHEN h < 0.7 THEN 'train' WHEN h < 0.85 THEN 'valid' ELSE 'test' END AS split
+FROM h
+"""
+
+LISTING_DESCRIBE_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT CAST(geo_lat AS DOUBLE) AS geo_lat, CAST(geo_lon AS DOUBLE) AS geo_lon,
+                  CAST(region AS DOUBLE) AS region, CAST(building_type AS DOUBLE) AS building_type,
+                  CAST(level AS DOUBLE) AS level, CAST(levels AS DOUBLE) AS levels,
+                  CAST(rooms AS DOUBLE) AS rooms, CAST(area AS DOUBLE) AS area,
+                  CAST(kitchen_area AS DOUBLE) AS kitchen_area,
+                  CAST(object_type AS DOUBLE) AS object_type, CAST(price AS DOUBLE) AS price
+           FROM apartment_listings)
+  ON COLUMNS(*) INTO NAME "column" VALUE v)
+SELECT "column", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+  quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75,
+  max(v) AS max
+FROM long GROUP BY "column"
+"""
+
+LISTING_REGION_PREMIUM_SQL = f"""
+WITH {_CLEAN_LISTINGS_SQL},
+u AS (SELECT region, building_type, price_abs / area AS unit FROM c),
+g AS (SELECT region, building_type, count(*) AS n, avg(unit) AS mean_unit FROM u GROUP BY ALL),
+s AS (SELECT region, max(unit) / min(unit) AS spread FROM u GROUP BY region)
+SELECT g.region, g.building_type, g.n, g.mean_unit,
+  g.mean_unit / (SELECT min(mean_unit) FROM g) AS premium, s.spread,
+  CASE WHEN s.spread >= 50 THEN 'wide' WHEN s.spread <= 5 THEN 'narrow' ELSE 'normal' END
+    AS spread_class
+FROM g JOIN s USING (region)
+"""
+
+LISTING_PRICE_HISTOGRAM_SQL = f"""
+WITH {_CLEAN_LISTINGS_SQL},
+u AS (SELECT object_type, price_abs / area AS unit FROM c),
+e AS (SELECT min(unit) AS lo, max(unit) AS hi FROM u),
+b AS (SELECT object_type,
+        CAST((SELECT count(*) FROM range(1, 20) AS r(i)
+              WHERE unit >= e.lo + i * ((e.hi - e.lo) / 20)) AS INTEGER) AS bin
+      FROM u, e),
+grid AS (SELECT DISTINCT object_type, CAST(i AS INTEGER) AS bin
+         FROM u, range(0, 20) AS r(i))
+SELECT grid.object_type, grid.bin, e.lo + grid.bin * ((e.hi - e.lo) / 20) AS lo,
+  CASE WHEN grid.bin = 19 THEN e.hi ELSE e.lo + (grid.bin + 1) * ((e.hi - e.lo) / 20) END AS hi,
+  CAST(count(b.bin) AS BIGINT) AS n
+FROM grid CROSS JOIN e
+LEFT JOIN b ON b.object_type = grid.object_type AND b.bin = grid.bin
+GROUP BY grid.object_type, grid.bin, e.lo, e.hi
+"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH {_CLEAN_LISTINGS_SQL},
+m AS (SELECT region, quantile_cont(price_abs / area, 0.5) AS mu FROM c GROUP BY region),
+s AS (SELECT c.region, CAST(c.price_abs AS DOUBLE) AS y, m.mu * c.area AS pred
+      FROM c JOIN m USING (region))
+SELECT region, count(*) AS n, avg(abs(y - pred)) AS mae, avg((y - pred) ^ 2) AS mse,
+  sqrt(avg((y - pred) ^ 2)) AS rmse,
+  CASE WHEN var_pop(y) * count(*) > 0
+       THEN 1 - sum((y - pred) ^ 2) / (var_pop(y) * count(*)) END AS r2,
+  avg(abs(y - pred) / abs(y)) AS mape
+FROM s GROUP BY GROUPING SETS ((region), ())
+"""
