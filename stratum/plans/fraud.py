@@ -126,3 +126,56 @@ def fraud_scoring(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     mean = res.groupBy("model").agg(F.avg("auc").alias("auc")).select(
         "model", F.lit(-1).alias("fold"), "auc")
     return res.unionByName(mean).select("model", F.col("fold").cast("int"), "auc")
+
+
+# Reference SQL (DuckDB dialect) over the raw card_transactions view, used by
+# the tests to check the DataFrame jobs row for row.
+_DISTINCT_PAYMENTS_SQL = """
+p AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY time NULLS FIRST,
+      COLUMNS('^v[0-9]+$') NULLS FIRST, amount NULLS FIRST, class NULLS FIRST) AS rn
+    FROM card_transactions) WHERE rn = 1)"""
+
+STRATIFIED_FOLDS_SQL = f"""
+WITH {_DISTINCT_PAYMENTS_SQL}
+SELECT txn_id, class,
+  CAST((row_number() OVER (PARTITION BY class ORDER BY
+     CAST(('0x' || substr(md5('42:' || CAST(txn_id AS VARCHAR)), 1, 8)) AS UBIGINT), txn_id) - 1)
+     % 5 AS INTEGER) AS fold
+FROM p
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH {_DISTINCT_PAYMENTS_SQL},
+c AS (SELECT class, count(*) AS n FROM p GROUP BY class)
+SELECT class, n, (SELECT sum(n) FROM c) / ((SELECT count(*) FROM c) * n) AS weight FROM c
+"""
+
+ROC_AUC_SQL = f"""
+WITH {_DISTINCT_PAYMENTS_SQL},
+s AS (SELECT amount AS score, class FROM p),
+g AS (SELECT score, sum(CASE WHEN class = 1 THEN 1 ELSE 0 END) AS pos,
+             sum(CASE WHEN class = 1 THEN 0 ELSE 1 END) AS neg FROM s GROUP BY score),
+r AS (SELECT pos, neg,
+        coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING
+                                AND 1 PRECEDING), 0) AS neg_below FROM g),
+t AS (SELECT sum(pos) AS n_pos, sum(neg) AS n_neg,
+             sum(pos * neg_below + 0.5 * pos * neg) AS wins FROM r)
+SELECT CASE WHEN n_pos > 0 AND n_neg > 0 THEN wins / (n_pos * n_neg) END AS auc,
+       CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_neg
+FROM t
+"""
+
+STANDARD_SCALE_AMOUNTS_SQL = f"""
+WITH {_DISTINCT_PAYMENTS_SQL},
+st AS (SELECT avg(amount) AS ma, stddev_pop(amount) AS sa, avg(v1) AS m1, stddev_pop(v1) AS s1,
+              avg(v2) AS m2, stddev_pop(v2) AS s2, quantile_cont(amount, 0.25) AS q25,
+              quantile_cont(amount, 0.5) AS q50, quantile_cont(amount, 0.75) AS q75 FROM p)
+SELECT txn_id,
+  CASE WHEN sa = 0 THEN 0.0 ELSE (amount - ma) / sa END AS z_amount,
+  CASE WHEN s1 = 0 THEN 0.0 ELSE (v1 - m1) / s1 END AS z_v1,
+  CASE WHEN s2 = 0 THEN 0.0 ELSE (v2 - m2) / s2 END AS z_v2,
+  CASE WHEN q75 - q25 = 0 THEN NULL ELSE (amount - q50) / (q75 - q25) END AS robust_amount
+FROM p, st
+"""

@@ -96,3 +96,41 @@ def assortment_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     sizes = assigned.groupBy(F.col("prediction").cast("int").alias("cluster")).agg(
         F.count(F.lit(1)).alias("n_products"), F.avg("mean_units").alias("mean_weekly_units"))
     return sizes.withColumn("share", F.col("n_products") / F.lit(float(n)))
+
+
+# Reference SQL (DuckDB dialect) over the raw weekly_units view, used by the
+# tests to check the DataFrame jobs row for row.
+_LONG_WEEKS_SQL = """
+long AS (
+  SELECT product_code, CAST(substr(week, 2) AS INTEGER) AS week, units
+  FROM (UNPIVOT weekly_units ON COLUMNS('^w[0-9]+$') INTO NAME week VALUE units))"""
+
+WEEKLY_PERIOD_STATS_SQL = f"""
+WITH {_LONG_WEEKS_SQL},
+tagged AS (
+  SELECT product_code, 'first' AS period, units FROM long WHERE week BETWEEN 0 AND 24
+  UNION ALL SELECT product_code, 'second', units FROM long WHERE week BETWEEN 26 AND 51
+  UNION ALL SELECT product_code, 'all', units FROM long)
+SELECT product_code, period, CAST(sum(units) AS BIGINT) AS sum, avg(units) AS mean,
+  quantile_cont(units, 0.5) AS median, CAST(min(units) AS BIGINT) AS min,
+  CAST(max(units) AS BIGINT) AS max, stddev_samp(units) AS std, var_samp(units) AS var
+FROM tagged GROUP BY ALL
+"""
+
+WEEKLY_LIFECYCLE_SQL = f"""
+WITH {_LONG_WEEKS_SQL},
+s AS (SELECT product_code,
+        sum(CASE WHEN week < 26 THEN units END) AS sb, sum(CASE WHEN week >= 26 THEN units END) AS sa
+      FROM long GROUP BY product_code)
+SELECT product_code, sa / 26.0 - sb / 26.0 AS shift,
+  CASE WHEN sb > 0 AND sa > 0 THEN 'both' WHEN sb > 0 THEN 'before' ELSE 'after' END AS sold
+FROM s
+"""
+
+WEEKLY_UNPIVOT_CUMULATIVE_SQL = f"""
+WITH {_LONG_WEEKS_SQL}
+SELECT product_code, week, units,
+  CAST(coalesce(sum(units) OVER (PARTITION BY product_code ORDER BY week), 0) AS BIGINT)
+    AS cum_units
+FROM long
+"""
