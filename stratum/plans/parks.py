@@ -213,3 +213,34 @@ def park_occupancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = pipe.fit(rows.where(~F.col("is_valid")))
     return model.transform(rows.where(F.col("is_valid"))).select(
         "system_code_number", "slot", "rate", "prediction")
+
+
+# Reference SQL (DuckDB dialect) over the raw park_occupancy view, used by the
+# tests to check the DataFrame jobs row for row.
+PARK_STREAM_HOURLY_RATE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM park_occupancy),
+r AS (SELECT system_code_number, last_updated,
+        arg_max(capacity, (occupancy, capacity)) AS capacity, max(occupancy) AS occupancy
+      FROM d GROUP BY ALL)
+SELECT system_code_number, date_trunc('hour', last_updated) AS hour_start,
+  count(*) AS n_readings, avg(least(greatest(occupancy / capacity, 0.0), 1.0)) AS mean_rate
+FROM r WHERE capacity > 0 GROUP BY ALL
+"""
+
+PARK_OCCUPANCY_CLEAN_SQL = """
+WITH d AS (SELECT DISTINCT * FROM park_occupancy),
+r AS (SELECT system_code_number, last_updated,
+        arg_max(capacity, (occupancy, capacity)) AS capacity, max(occupancy) AS occupancy
+      FROM d GROUP BY ALL),
+s AS (SELECT *, make_timestamp(CAST(floor((epoch_us(last_updated) + 900000000) / 1800000000)
+                                    * 1800000000 AS BIGINT)) AS slot FROM r),
+l AS (SELECT system_code_number, slot,
+        arg_max(capacity, (last_updated, capacity, occupancy)) AS capacity,
+        arg_max(occupancy, (last_updated, capacity, occupancy)) AS occupancy
+      FROM s GROUP BY ALL)
+SELECT system_code_number, slot, capacity, occupancy,
+  CASE WHEN capacity > 0 THEN least(greatest(occupancy / capacity, 0.0), 1.0) END AS rate,
+  coalesce(capacity > 0 AND (occupancy / capacity < 0 OR occupancy / capacity > 1), false)
+    AS clamped
+FROM l
+"""

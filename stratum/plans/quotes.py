@@ -172,3 +172,24 @@ def quote_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = daily_quotes(load(spark, data_dir, "share_quotes")).where(F.col("close") > 0)
     logc = quotes.select("ticker", "trade_date", F.log("close").alias("log_close"))
     return stationarity_report(logc, ["ticker"], "trade_date", "log_close")
+
+
+# Reference SQL (DuckDB dialect) over the raw share_quotes view, used by the
+# tests to check the DataFrame jobs row for row.
+QUOTE_LOOKBACK_WINDOWS_SQL = """
+WITH d AS (
+  SELECT ticker, strptime(trade_date, '%Y%m%d')::DATE AS trade_date,
+    max(close) AS close, arg_max(vol, (close, open, high, low, vol)) AS vol
+  FROM share_quotes GROUP BY ticker, trade_date),
+w AS (
+  SELECT ticker, trade_date,
+    list(close) OVER (PARTITION BY ticker ORDER BY trade_date
+                      ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS closes,
+    list(vol) OVER (PARTITION BY ticker ORDER BY trade_date
+                    ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS vols,
+    lead(close) OVER (PARTITION BY ticker ORDER BY trade_date) AS target
+  FROM d)
+SELECT ticker, trade_date, CAST(closes AS DOUBLE[]) AS closes, CAST(vols AS BIGINT[]) AS vols,
+  target
+FROM w WHERE len(closes) = 7 AND target IS NOT NULL
+"""
