@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 
 
 def ngrams(tokens: Column, n_max: int) -> Column:
-    """All 1..n_max-grams of consecutive tokens, joined by one space."""
+    """All 1..n_max-grams of consecutive tokens, joined by one space.
+
+    ``tokens`` should be a plain column reference: the expression is used once
+    per position, so a computed token expression would be recomputed for each.
+    """
+    def gram_at(n: int):
+        # A one-argument lambda: transform() would pass the element index to a
+        # second parameter.
+        return lambda i: F.array_join(F.slice(tokens, i + 1, n), " ")
+
     grams = [tokens]
     for n in range(2, n_max + 1):
         idx = F.sequence(F.lit(0), F.size(tokens) - n)
-        grams.append(F.when(F.size(tokens) >= n, F.transform(
-            idx, lambda i, n=n: F.array_join(F.slice(tokens, i + 1, n), " ")))
-            .otherwise(F.array().cast("array<string>")))
+        grams.append(F.when(F.size(tokens) >= n, F.transform(idx, gram_at(n)))
+                     .otherwise(F.array().cast("array<string>")))
     return F.flatten(F.array(*grams)) if len(grams) > 1 else tokens
 
 

@@ -106,3 +106,28 @@ def test_weekly_lifecycle_matches_sql(spark, odd):
 def test_weekly_unpivot_cumulative_matches_sql(spark, odd):
     assert_same(weekly.weekly_unpivot_cumulative(spark, odd),
                 weekly.WEEKLY_UNPIVOT_CUMULATIVE_SQL, odd)
+
+
+def test_term_tfidf_brute_force(spark, sf0001):
+    import re
+    from collections import Counter
+
+    got = texts.term_tfidf(spark, sf0001).toPandas()
+    t = duckdb_frame("SELECT text_id, arg_min(corpus, text) AS corpus, min(text) AS text "
+                     "FROM labelled_texts GROUP BY text_id", sf0001)
+    for corpus, docs in t.groupby("corpus"):
+        counts = {}
+        for tid, text in zip(docs.text_id, docs.text):
+            toks = re.findall(r"[^\W]{2,}", text.lower())
+            grams = [" ".join(toks[i:i + n]) for n in (1, 2, 3) for i in range(len(toks) - n + 1)]
+            counts[tid] = Counter(grams)
+        n_docs = len(docs)
+        df = Counter(term for c in counts.values() for term in c)
+        mine = got[got.corpus == corpus].set_index(["text_id", "term"]).weight
+        for tid, c in list(counts.items())[:20]:
+            w = {term: k * (math.log((1 + n_docs) / (1 + df[term])) + 1) for term, k in c.items()
+                 if df[term] <= 0.8 * n_docs}
+            norm = math.sqrt(sum(v * v for v in w.values()))
+            for term, v in w.items():
+                assert math.isclose(mine.loc[(tid, term)], v / norm, rel_tol=1e-9)
+            assert len(mine.loc[tid]) == len(w) if w else tid not in mine.index
