@@ -8,7 +8,7 @@ pandas UDF.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -174,3 +174,65 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 def interp_quantile(col: str | Column, q: float) -> Column:
     """Exact quantile with linear interpolation between order statistics."""
     return F.percentile(_c(col), F.lit(q))
+
+
+def period_end(year: str | Column, label: str | Column, names: Mapping[str, int],
+               months_per_period: int = 1) -> Column:
+    """Last day of the period a year and a local period name denote.
+
+    ``names`` maps each period name (a month or quarter in any language) to
+    its 1-based number; quarters use ``months_per_period=3``.
+    """
+    lookup = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
+    num = F.try_element_at(lookup, F.lower(F.trim(_c(label))))
+    first_month = (num - 1) * months_per_period + 1
+    start = F.make_date(_c(year).cast("int"), first_month.cast("int"), F.lit(1))
+    return F.last_day(F.add_months(start, months_per_period - 1))
+
+
+def ratio_features(specs: Mapping[str, tuple[str, str, float]]) -> dict[str, Column]:
+    """Scaled ratios ``out = scale x num / den``; a zero or missing denominator gives null.
+
+    Example: ``{"floor_share": ("level", "levels", 1.0)}``.
+    """
+    return {out: F.try_divide(_c(num).cast("double"), _c(den).cast("double")) * F.lit(scale)
+            for out, (num, den, scale) in specs.items()}
+
+
+def row_totals(cols: Sequence[str], prefix: str = "row_") -> dict[str, Column]:
+    """Row-wise sum, mean, min and max over columns, and each part's share of the sum.
+
+    Nulls are skipped; the mean divides by the non-null parts.
+    """
+    parts = [F.col(c).cast("double") for c in cols]
+    total = sum((F.coalesce(p, F.lit(0.0)) for p in parts), F.lit(0.0))
+    present = sum((p.isNotNull().cast("int") for p in parts), F.lit(0))
+    out = {f"{prefix}sum": total, f"{prefix}mean": F.try_divide(total, present),
+           f"{prefix}min": F.least(*parts), f"{prefix}max": F.greatest(*parts)}
+    out.update({f"{c}_share": F.try_divide(F.col(c).cast("double"), total) for c in cols})
+    return out
+
+
+def math_transform(col: str | Column, kind: str, digits: int = 2) -> Column:
+    """log (null for non-positive values), exp, sqrt (null for negatives), square, abs or round."""
+    c = _c(col).cast("double")
+    if kind == "log":
+        return F.when(c > 0, F.log(c))
+    if kind == "log1p":
+        return F.when(c > -1, F.log1p(c))
+    if kind == "exp":
+        return F.exp(c)
+    if kind == "sqrt":
+        return F.when(c >= 0, F.sqrt(c))
+    if kind == "square":
+        return c * c
+    if kind == "abs":
+        return F.abs(c)
+    if kind == "round":
+        return F.round(c, digits)
+    raise ValueError(f"unknown transform {kind!r}")
+
+
+def concat_vectors(cols: Sequence[str | Column]) -> Column:
+    """Append numeric array blocks into one array (for ``array_to_vector`` or assemblers)."""
+    return F.concat(*[_c(c).cast("array<double>") for c in cols])

@@ -1,4 +1,5 @@
-"""Cleaning operators: de-duplication, repeated keys, sparse columns, recoding, ranges."""
+"""Cleaning operators: projection and filters, de-duplication, repeated keys, sparse columns,
+recoding, ranges, repairs, rare values and imputation."""
 
 from __future__ import annotations
 
@@ -79,3 +80,175 @@ def content_ids(df: DataFrame, id_col: str, keys: Sequence[str | Column],
     """One surrogate id (the least ``id_col``) for all rows sharing ``keys``."""
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     return df.withColumn(out, F.min(id_col).over(Window.partitionBy(*key_cols)))
+
+
+def select_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
+                   contains: str | None = None, dtype: str | None = None,
+                   rename: Mapping[str, str] | None = None) -> DataFrame:
+    """Project by names, by a substring of the name or by type; drop, then rename.
+
+    Selection is driven by ``df.schema`` only, so it costs no job; the
+    projection reaches the scan and prunes the columns read.
+    """
+    cols = list(keep) if keep is not None else list(df.columns)
+    if contains is not None:
+        cols = [c for c in cols if contains in c]
+    if dtype is not None:
+        types = dict(df.dtypes)
+        cols = [c for c in cols if types[c] == dtype]
+    cols = [c for c in cols if c not in set(drop)]
+    out = df.select(*cols)
+    return out.withColumnsRenamed(dict(rename)) if rename else out
+
+
+def filter_rows(df: DataFrame, equal: Mapping[str, object] | None = None,
+                isin: Mapping[str, Sequence] | None = None, before: tuple[str, str] | None = None,
+                after: tuple[str, str] | None = None, negate: bool = False) -> DataFrame:
+    """Rows matching every given condition: equality, membership and date cut-offs
+    (``(column, 'yyyy-MM-dd')``, ``before`` exclusive, ``after`` inclusive); ``negate``
+    keeps the rest. Literal predicates push down into the parquet scan."""
+    cond = F.lit(True)
+    for c, v in (equal or {}).items():
+        cond = cond & (F.col(c) == F.lit(v))
+    for c, vs in (isin or {}).items():
+        cond = cond & F.col(c).isin(list(vs))
+    if before:
+        cond = cond & (F.col(before[0]) < F.to_date(F.lit(before[1])))
+    if after:
+        cond = cond & (F.col(after[0]) >= F.to_date(F.lit(after[1])))
+    return df.where(~cond if negate else cond)
+
+
+def trim_quantile(df: DataFrame, col: str, q: float = 0.97, digits: int = 2) -> DataFrame:
+    """Keep positive values up to their exact q-quantile rounded to ``digits`` places.
+
+    The quantile is one aggregate over the positive values (a single number
+    reaching the driver); the filter is then a literal comparison.
+    """
+    pos = df.where(F.col(col) > 0)
+    cut = pos.agg(F.percentile(F.col(col).cast("double"), F.lit(q))).first()[0]
+    if cut is None:
+        return pos.limit(0)
+    return pos.where(F.col(col) <= F.lit(round(float(cut), digits)))
+
+
+def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Drop rows with a null in any column, or in any of ``subset``."""
+    return df.na.drop(how="any", subset=list(subset) if subset else None)
+
+
+def assign_where(df: DataFrame, col: str, rules: Sequence[tuple[Column, Column | object]]) -> DataFrame:
+    """Ordered conditional updates of ``col``: later rules win where conditions overlap."""
+    expr = F.col(col)
+    for cond, value in rules:
+        expr = F.when(cond, value if isinstance(value, Column) else F.lit(value)).otherwise(expr)
+    return df.withColumn(col, expr)
+
+
+def coerce_numeric(col: str | Column, tokens: Mapping[str, float] | None = None,
+                   dtype: str = "double") -> Column:
+    """Replace whole-value tokens (``'Zero KM'`` -> 2021), then cast; bad values become null."""
+    c = F.col(col) if isinstance(col, str) else col
+    s = F.trim(c.cast("string"))
+    if tokens:
+        s = recode(s, {k: str(v) for k, v in tokens.items()})
+    return s.try_cast(dtype)
+
+
+def repair_shifted_rows(df: DataFrame, when: Column, columns: Sequence[str], split_col: str,
+                        sep: str = ";") -> DataFrame:
+    """Where ``when`` holds, shift ``columns`` one place right and split ``split_col``
+    (``'title;author'``) into itself and the next column. One ``select`` of ``when`` expressions.
+
+    ``columns`` lists the fields in order, starting with ``split_col``; the
+    last column's old value falls off.
+    """
+    cols = list(columns)
+    i0 = cols.index(split_col)
+    exprs = {}
+    for i, c in enumerate(cols):
+        if i < i0:
+            continue
+        if i == i0:
+            new = F.split_part(F.col(c), F.lit(sep), F.lit(1))
+        elif i == i0 + 1:
+            new = F.split_part(F.col(split_col), F.lit(sep), F.lit(2))
+        else:
+            new = F.col(cols[i - 1])
+        exprs[c] = F.when(when, new).otherwise(F.col(c))
+    return df.withColumns(exprs)
+
+
+def repair_year(col: str | Column, max_year: int = 2020, default: int = 2000) -> Column:
+    """A year above ``max_year`` loses a century; 0 becomes ``default``."""
+    c = (F.col(col) if isinstance(col, str) else col).cast("int")
+    return F.when(c > max_year, c - 100).when(c == 0, F.lit(default)).otherwise(c)
+
+
+def collapse_rare(df: DataFrame, col: str, min_count: int | None = None, top_n: int | None = None,
+                  other: str = "other", out: str | None = None) -> DataFrame:
+    """Values seen fewer than ``min_count`` times, or outside the ``top_n`` most frequent
+    (ties by value), become ``other``.
+
+    The kept values come from one grouped count; with ``top_n`` the list is
+    bounded and broadcast, otherwise it is a plain join left to the planner.
+    """
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col(col).isNotNull())
+    if min_count is not None:
+        counts = counts.where(F.col("_n") >= min_count)
+    kept = counts.select(col, F.lit(True).alias("_keep"))
+    if top_n is not None:
+        kept = (counts.orderBy(F.desc("_n"), F.asc(col)).limit(top_n)
+                .select(col, F.lit(True).alias("_keep")))
+        kept = F.broadcast(kept)
+    j = df.join(kept, col, "left")
+    target = out or col
+    return j.withColumn(target, F.when(F.col("_keep"), F.col(col)).otherwise(F.lit(other))).drop("_keep")
+
+
+def impute(df: DataFrame, cols: Sequence[str], strategy: str = "median", value=None,
+           fit_on: Column | None = None) -> DataFrame:
+    """Fill nulls with a constant, or the median or most frequent value of the fitting rows.
+
+    Statistics are one aggregate (one number per column) applied as literals.
+    """
+    if strategy == "constant":
+        return df.fillna({c: value for c in cols})
+    src = df.where(fit_on) if fit_on is not None else df
+    if strategy == "median":
+        row = src.agg(*[F.median(c).alias(c) for c in cols]).first()
+    elif strategy == "mode":
+        row = src.agg(*[F.mode(c, True).alias(c) for c in cols]).first()
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(row[c]).cast(df.schema[c].dataType))
+                           for c in cols})
+
+
+def impute_by_ratio(df: DataFrame, target: str, basis: str, method: str = "median",
+                    fit_on: Column | None = None, digits: int = 2) -> DataFrame:
+    """Fill ``target`` with basis x median(target) / median(basis), or with basis x
+    mean(target / basis) rounded to ``digits`` places."""
+    src = df.where(fit_on) if fit_on is not None else df
+    if method == "median":
+        r = src.agg(F.median(target).alias("t"), F.median(basis).alias("b")).first()
+        ratio = (r["t"] / r["b"]) if r["t"] is not None and r["b"] else None
+    elif method == "mean_ratio":
+        ratio = src.agg(F.avg(F.try_divide(F.col(target), F.col(basis)))).first()[0]
+        ratio = round(ratio, digits) if ratio is not None else None
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return df.withColumn(target, F.coalesce(F.col(target), F.col(basis) * F.lit(ratio)))
+
+
+def clamp_columns(df: DataFrame, bounds: Mapping[str, tuple[float | None, float | None]],
+                  absolute: Sequence[str] = ()) -> DataFrame:
+    """Clip columns into [lo, hi] keeping nulls null; ``absolute`` columns take abs first."""
+    from stratum.functions.core import clamp
+
+    exprs = {}
+    for c in set(bounds) | set(absolute):
+        e = F.abs(F.col(c)) if c in absolute else F.col(c)
+        lo, hi = bounds.get(c, (None, None))
+        exprs[c] = clamp(e, lo, hi)
+    return df.withColumns(exprs)

@@ -1,9 +1,11 @@
-"""Text operators on long (doc, term) tables: n-grams, term counts and TF-IDF."""
+"""Text operators: n-grams, term counts and TF-IDF on long (doc, term) tables, sound
+counts, token id sequences, subword encoding, pooled word vectors and text classifiers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,3 +68,113 @@ def tfidf(counts: DataFrame, doc_keys: Sequence[str], corpus_keys: Sequence[str]
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*doc_keys)))
     return w.select(*doc_keys, "term", (F.col("raw") / norm).alias("weight")).where(
         F.col("weight") > 0)
+
+
+def difficult_sounds(text: str | Column) -> dict[str, Column]:
+    """With spaces removed and lower-cased: runs of 3+ vowels, runs of 3+ consonants,
+    occurrences of ``th``, and their sum."""
+    t = F.lower(F.regexp_replace(F.col(text) if isinstance(text, str) else text, r"\s+", ""))
+    vowels = F.regexp_count(t, F.lit("[aeiouy]{3,}"))
+    consonants = F.regexp_count(t, F.lit("[b-df-hj-np-tv-xz]{3,}"))
+    th = F.regexp_count(t, F.lit("th"))
+    return {"vowel_runs": vowels, "consonant_runs": consonants, "th_count": th,
+            "difficult_sounds": vowels + consonants + th}
+
+
+def token_sequences(docs: DataFrame, id_col: str, tokens: str, max_len: int,
+                    vocab_size: int = 20000) -> DataFrame:
+    """Tokens as frequency-ranked ids (1 = most frequent, ties by token), words outside the
+    ``vocab_size`` most frequent dropped, cut to ``max_len`` and zero-padded at the end.
+
+    The vocabulary is a grouped count cut by ``orderBy().limit()``, which
+    Spark runs as a per-partition top-n and one merge of bounded size; being
+    at most ``vocab_size`` rows it is broadcast. Documents are exploded with
+    their positions, joined to it and regrouped per document.
+    """
+    counts = docs.select(F.explode(tokens).alias("token")).groupBy("token").agg(
+        F.count(F.lit(1)).alias("_n"))
+    top = counts.orderBy(F.desc("_n"), F.asc("token")).limit(vocab_size)
+    vocab = top.withColumn("token_id", F.row_number().over(
+        Window.orderBy(F.desc("_n"), F.asc("token")))).select("token", "token_id")
+    pos = docs.select(id_col, F.posexplode(tokens).alias("_pos", "token"))
+    ids = (pos.join(F.broadcast(vocab), "token")
+           .groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("_pos", "token_id"))).alias("_s")))
+    seq = F.slice(F.transform("_s", lambda s: s["token_id"]), 1, max_len)
+    padded = F.concat(seq, F.array_repeat(F.lit(0), F.greatest(F.lit(0), F.lit(max_len) - F.size(seq))))
+    return docs.select(id_col).join(ids, id_col, "left").select(
+        id_col, F.coalesce(padded.cast("array<int>"),
+                           F.array_repeat(F.lit(0), max_len)).alias("sequence"))
+
+
+def subword_encode(docs: DataFrame, text: str, tokenizer_path: str, max_len: int = 256) -> DataFrame:
+    """Padded subword ids and attention mask per text, with the caller's tokenizer file.
+
+    The tokenizer (a ``tokenizers`` JSON file readable on every executor) is
+    loaded once per Python worker and applied to Arrow batches of texts.
+    """
+    schema = "struct<input_ids:array<int>,attention_mask:array<int>>"
+
+    @F.pandas_udf(schema)
+    def encode(texts: pd.Series) -> pd.DataFrame:
+        from tokenizers import Tokenizer
+
+        tok = _TOKENIZERS.get(tokenizer_path)
+        if tok is None:
+            tok = _TOKENIZERS[tokenizer_path] = Tokenizer.from_file(tokenizer_path)
+        ids, masks = [], []
+        for t in texts.fillna(""):
+            e = tok.encode(t).ids[:max_len]
+            ids.append(e + [0] * (max_len - len(e)))
+            masks.append([1] * len(e) + [0] * (max_len - len(e)))
+        return pd.DataFrame({"input_ids": ids, "attention_mask": masks})
+
+    return docs.withColumn("encoded", encode(F.col(text)))
+
+
+_TOKENIZERS: dict = {}
+
+
+def pooled_text_vectors(docs: DataFrame, tokens: str, dim: int = 16, seed: int = 42,
+                        out: str = "text_vec"):
+    """Mean of learned word vectors per text (Word2Vec averages its words' vectors).
+
+    Returns (rows with ``out``, fitted model) so the same vectors can be
+    applied to held-out texts.
+    """
+    from pyspark.ml.feature import Word2Vec
+
+    model = Word2Vec(vectorSize=dim, minCount=1, seed=seed, inputCol=tokens, outputCol=out).fit(docs)
+    return model.transform(docs), model
+
+
+def classify_text(train: DataFrame, test: DataFrame, text: str, label: str,
+                  model: str = "nb", features: str = "counts", num_features: int = 1 << 18):
+    """Term counts (or TF-IDF) into naive Bayes, logistic regression or a hinge-loss SVM.
+
+    Returns the scored test rows (``prediction``) and the fitted pipeline.
+    Terms are hashed into ``num_features`` columns, so no vocabulary has to be
+    collected before the fit.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes, OneVsRest
+    from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StringIndexer
+
+    stages = [StringIndexer(inputCol=label, outputCol="_label", handleInvalid="skip"),
+              RegexTokenizer(inputCol=text, outputCol="_tokens", pattern=r"[\p{L}\p{N}_]{2,}",
+                             gaps=False, toLowercase=True),
+              HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features)]
+    feat = "_tf"
+    if features == "tfidf":
+        stages.append(IDF(inputCol="_tf", outputCol="_tfidf"))
+        feat = "_tfidf"
+    if model == "nb":
+        clf = NaiveBayes(featuresCol=feat, labelCol="_label", smoothing=1.0)
+    elif model == "logistic":
+        clf = LogisticRegression(featuresCol=feat, labelCol="_label", maxIter=50, regParam=0.01)
+    elif model == "svm":
+        clf = OneVsRest(classifier=LinearSVC(maxIter=50, regParam=0.01), featuresCol=feat,
+                        labelCol="_label")
+    else:
+        raise ValueError(f"unknown model {model!r}")
+    fitted = Pipeline(stages=[*stages, clf]).fit(train)
+    return fitted.transform(test), fitted
