@@ -90,27 +90,22 @@ def ewm_alpha(span: float | None = None, com: float | None = None,
 
 
 def _ewm(x: np.ndarray, alpha: float, adjust: bool, min_periods: int) -> np.ndarray:
-    """Exponentially weighted mean; NaN inputs add no weight and keep the last value."""
+    """Exponentially weighted mean with weights by absolute position: a missing value
+    adds no observation but still ages the earlier ones."""
     out = np.full(len(x), np.nan)
-    decay = 1.0 - alpha
-    num = den = 0.0
-    state = np.nan
-    seen = 0
+    decay, new_wt = 1.0 - alpha, (1.0 if adjust else alpha)
+    mean, old_wt, seen = np.nan, 1.0, 0
     for i, v in enumerate(x):
-        if adjust:
-            num *= decay
-            den *= decay
-            if not np.isnan(v):
-                num += v
-                den += 1.0
-                seen += 1
-            cur = num / den if den > 0 else np.nan
+        obs = not np.isnan(v)
+        seen += obs
+        if np.isnan(mean):
+            mean = v if obs else mean
         else:
-            if not np.isnan(v):
-                state = v if np.isnan(state) else decay * state + alpha * v
-                seen += 1
-            cur = state
-        out[i] = cur if seen >= max(1, min_periods) else np.nan
+            old_wt *= decay
+            if obs:
+                mean = (old_wt * mean + new_wt * v) / (old_wt + new_wt)
+                old_wt = old_wt + new_wt if adjust else 1.0
+        out[i] = mean if seen >= max(1, min_periods) else np.nan
     return out
 
 
@@ -146,8 +141,9 @@ def rsi(df: DataFrame, keys: Sequence[str], ts: str, col: str, periods: int = 14
     No losses gives 100; a flat stretch (no gains and no losses) gives null.
     """
     change = differences(col, keys, ts, kind="diff")
-    base = df.withColumns({"_gain": F.greatest(change, F.lit(0.0)),
-                           "_loss": F.greatest(-change, F.lit(0.0))})
+    # The first row has no change: both stay null so the means start at the first change.
+    base = df.withColumns({"_gain": F.when(change.isNotNull(), F.greatest(change, F.lit(0.0))),
+                           "_loss": F.when(change.isNotNull(), F.greatest(-change, F.lit(0.0)))})
     a = 1.0 / (periods + 1)
     g = ewma(base, keys, ts, "_gain", "_eg", alpha=a, adjust=False)
     g = ewma(g, keys, ts, "_loss", "_el", alpha=a, adjust=False)
@@ -439,10 +435,11 @@ def forecast_trend_season(df: DataFrame, keys: Sequence[str], ts: str, y: str, p
                           horizon: int = 14) -> DataFrame:
     """Per-series least-squares trend plus one effect per phase of ``period``, projected ahead.
 
-    y_t = a + b t + s[t mod period] (the phases sum to zero). The normal
-    equations are a grouped aggregate of (t, t^2, y, t y) and per-phase sums;
-    ``yhat`` is returned for every observed row and ``horizon`` future steps,
-    with ``is_future`` marking the projection.
+    y_t = a + b t + s[t mod period], the phase effects centred to sum to
+    zero. The normal equations need only per-(series, phase) sums of 1, t,
+    t^2, y and t y: one grouped aggregate. Each series' at most ``period``
+    rows of sums are solved in pandas. ``yhat`` is returned for every
+    observed row and for ``horizon`` future steps (``is_future``).
     """
     keys = list(keys)
     w = _w(keys, ts)
@@ -450,28 +447,49 @@ def forecast_trend_season(df: DataFrame, keys: Sequence[str], ts: str, y: str, p
         "_t", (F.row_number().over(w) - 1).cast("double")).withColumn(
         "_ph", F.pmod(F.col("_t").cast("int"), F.lit(period)))
     obs = base.where(F.col("_y").isNotNull())
-    fit = obs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_t").alias("_st"), F.sum(F.col("_t") ** 2).alias("_stt"),
-        F.sum("_y").alias("_sy"), F.sum(F.col("_t") * F.col("_y")).alias("_sty"),
-        F.max("_t").alias("_tmax"))
-    phase = obs.groupBy(*keys, "_ph").agg(F.avg("_y").alias("_py"), F.avg("_t").alias("_pt"))
-    slope = F.try_divide(F.col("_sty") - F.col("_st") * F.col("_sy") / F.col("_n"),
-                         F.col("_stt") - F.col("_st") ** 2 / F.col("_n"))
-    coef = fit.select(*keys, "_tmax", slope.alias("_b"),
-                      (F.col("_sy") / F.col("_n")).alias("_ybar"), (F.col("_st") / F.col("_n")).alias("_tbar"))
-    coef = coef.withColumn("_b", F.coalesce("_b", F.lit(0.0)))
-    seas = phase.join(coef, keys).withColumn(
-        "_raw", F.col("_py") - F.col("_ybar") - F.col("_b") * (F.col("_pt") - F.col("_tbar")))
-    seas = seas.withColumn("_s", F.col("_raw") - F.avg("_raw").over(Window.partitionBy(*keys)))
-    future = coef.select(*keys, F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"),
-                         "_tmax").select(*keys, (F.col("_tmax") + F.col("_k")).alias("_t"),
-                                         F.lit(None).cast("double").alias("_y"))
+    sums = obs.groupBy(*keys, "_ph").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum("_t").alias("st"),
+        F.sum(F.col("_t") ** 2).alias("stt"), F.sum("_y").alias("sy"),
+        F.sum(F.col("_t") * F.col("_y")).alias("sty"))
+    tmax = base.groupBy(*keys).agg(F.max("_t").alias("_tmax"))
+    coef_schema = T.StructType([*_key_fields(df, keys), T.StructField("_ph", T.IntegerType()),
+                                T.StructField("_a", T.DoubleType()), T.StructField("_b", T.DoubleType()),
+                                T.StructField("_s", T.DoubleType())])
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_ph").reset_index(drop=True)
+        phases = pdf["_ph"].to_numpy()
+        m = 2 + len(phases) - 1
+        xtx, xty = np.zeros((m, m)), np.zeros(m)
+        xtx[0, 0], xtx[0, 1], xtx[1, 1] = pdf["n"].sum(), pdf["st"].sum(), pdf["stt"].sum()
+        xty[0], xty[1] = pdf["sy"].sum(), pdf["sty"].sum()
+        for j in range(1, len(phases)):
+            r = pdf.iloc[j]
+            xtx[0, 1 + j] = r["n"]
+            xtx[1, 1 + j] = r["st"]
+            xtx[1 + j, 1 + j] = r["n"]
+            xty[1 + j] = r["sy"]
+        xtx = np.triu(xtx) + np.triu(xtx, 1).T
+        beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+        effects = np.concatenate([[0.0], beta[2:]])
+        centre = effects.mean()
+        out = pd.DataFrame({"_ph": phases.astype("int32"), "_a": beta[0] + centre, "_b": beta[1],
+                            "_s": effects - centre})
+        for k in keys:
+            out[k] = pdf[k].iloc[0]
+        return out[[f.name for f in coef_schema.fields]]
+
+    coef = sums.groupBy(*keys).applyInPandas(solve, coef_schema)
+    future = tmax.select(*keys, "_tmax", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"))
+    future = future.select(*keys, (F.col("_tmax") + F.col("_k")).alias("_t"),
+                           F.lit(None).cast("double").alias("_y"),
+                           F.lit(None).cast(df.schema[ts].dataType).alias(ts))
     future = future.withColumn("_ph", F.pmod(F.col("_t").cast("int"), F.lit(period)))
-    allrows = base.select(*keys, "_t", "_y", "_ph", F.col(ts)).unionByName(
-        future.withColumn(ts, F.lit(None).cast(df.schema[ts].dataType)))
-    j = allrows.join(coef, keys).join(seas.select(*keys, "_ph", "_s"), [*keys, "_ph"], "left")
-    yhat = (F.col("_ybar") + F.col("_b") * (F.col("_t") - F.col("_tbar"))
-            + F.coalesce("_s", F.lit(0.0)))
+    allrows = base.select(*keys, ts, "_t", "_y", "_ph").unionByName(future)
+    j = allrows.join(tmax, keys).join(coef, [*keys, "_ph"], "left")
+    level = F.first("_a", ignorenulls=True).over(Window.partitionBy(*keys))
+    slope = F.first("_b", ignorenulls=True).over(Window.partitionBy(*keys))
+    yhat = level + slope * F.col("_t") + F.coalesce("_s", F.lit(0.0))
     return j.select(*keys, F.col(ts), F.col("_t").cast("int").alias("t"), F.col("_y").alias(y),
                     yhat.alias("yhat"), (F.col("_t") > F.col("_tmax")).alias("is_future"))
 

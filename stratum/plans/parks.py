@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.operators.forecast import forecast_arima, partial_autocorrelation, residual_diagnostics
 from stratum.operators.timeseries import (autocorrelation, forecast_errors,
                                           residual_anomalies, seasonal_decompose)
 from stratum.session import path_exists, table_folder
@@ -244,3 +245,42 @@ SELECT system_code_number, slot, capacity, occupancy,
     AS clamped
 FROM l
 """
+
+
+ARIMA_ORDER = (2, 1, 0)
+LB_LAGS = 10
+
+
+def park_partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partial autocorrelation of each park's daily rate for lags 0..20 (Yule-Walker).
+
+    Built on the same daily series and autocorrelations as
+    ``park_autocorrelation``; the Durbin-Levinson recursion turns each park's
+    21 autocorrelations into partial ones, with the 95% band 1.96/sqrt(n).
+    """
+    y = daily_rate(clean_panel(spark, data_dir))
+    return partial_autocorrelation(y, ["system_code_number"], "day", "y", MAX_LAG, method="yw")
+
+
+def park_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA(2, 1, 0) forecast of each park's daily rate for the next 14 days, with a 95% interval.
+
+    The autoregression on first differences is fitted by conditional least
+    squares from per-park aggregated moments; the forecast rolls forward from
+    each park's last three days, and the interval widens with the model's
+    psi weights.
+    """
+    y = daily_rate(clean_panel(spark, data_dir))
+    fc = forecast_arima(y, ["system_code_number"], "day", "y", ARIMA_ORDER, FORECAST_DAYS)
+    last = y.groupBy("system_code_number").agg(F.max("day").alias("_last"))
+    return fc.join(last, "system_code_number").select(
+        "system_code_number", "step", F.date_add("_last", F.col("step")).alias("day"),
+        "forecast", "lower", "upper")
+
+
+def park_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit summary of each park's decomposition residual: mean, std, skew, excess kurtosis,
+    Ljung-Box over 10 lags and Jarque-Bera, each with its p-value."""
+    y = daily_rate(clean_panel(spark, data_dir))
+    parts = seasonal_decompose(y, ["system_code_number"], "day", "y", PERIOD)
+    return residual_diagnostics(parts, ["system_code_number"], "day", "resid", LB_LAGS)
