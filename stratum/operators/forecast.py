@@ -328,7 +328,8 @@ def forecast_arima(df: DataFrame, keys: Sequence[str], ts: str, y: str,
     the d-times differenced series. The normal equations are summed per
     series by one grouped aggregate; pandas only solves them.
     q = 1 (p = 0): the MA(1) coefficient minimises the conditional sum of
-    squares, found by golden-section search per series in pandas.
+    squares, found per series in pandas by a grid over (-0.99, 0.99) refined
+    by golden-section search.
     """
     p, d, q = order
     if q not in (0, 1) or (q == 1 and p != 0):
@@ -404,11 +405,19 @@ def forecast_arima(df: DataFrame, keys: Sequence[str], ts: str, y: str,
                 e[t] = prev
             return e
 
-        lo, hi = -0.99, 0.99
+        # A coarse grid over (-0.99, 0.99), all candidates at once, then golden-section
+        # search around the best one: the sum of squares can have several local minima.
+        grid = np.linspace(-0.99, 0.99, 199)
+        e_grid, sse = np.zeros(len(grid)), np.zeros(len(grid))
+        for v in x:
+            e_grid = v - mu - grid * e_grid
+            sse += e_grid ** 2
+        best = grid[int(np.argmin(sse))]
+        lo, hi = max(-0.99, best - 0.01), min(0.99, best + 0.01)
         g = (math.sqrt(5) - 1) / 2
         a, b = hi - g * (hi - lo), lo + g * (hi - lo)
         fa, fb = (errors(a) ** 2).sum(), (errors(b) ** 2).sum()
-        for _ in range(60):
+        for _ in range(40):
             if fa < fb:
                 hi, b, fb = b, a, fa
                 a = hi - g * (hi - lo)

@@ -179,3 +179,31 @@ SELECT txn_id,
   CASE WHEN q75 - q25 = 0 THEN NULL ELSE (amount - q50) / (q75 - q25) END AS robust_amount
 FROM p, st
 """
+
+
+def fraud_naive_bayes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Cross-validated AUC of Gaussian naive Bayes on v1..v28, amount and hour of day.
+
+    Per fold the model is a grouped aggregate (class counts, means and
+    variances: two rows), and scoring is a column expression, so the fit
+    costs one pass over the training rows whatever their number. Folds are
+    the same stratified seeded-hash folds as ``fraud_scoring``; fold -1
+    holds the mean AUC.
+    """
+    from stratum.operators.models import gaussian_nb
+
+    rows = _raw(spark, data_dir).distinct().withColumn("hour", elapsed_hour("time").cast("double"))
+    rows = deal_folds(rows, "txn_id", "class", k=k).checkpoint()
+    feats = COMPONENTS + ["amount", "hour"]
+    out = []
+    for f in range(k):
+        score = gaussian_nb(rows.where(F.col("fold") != f), feats, "class")
+        scored = score(rows.where(F.col("fold") == f)).select(
+            "class", F.element_at("probability", -1).alias("p"))
+        out.append(roc_auc(scored, "class", "p").select(F.lit(f).alias("fold"), "auc"))
+    res = out[0]
+    for o in out[1:]:
+        res = res.unionByName(o)
+    res = res.checkpoint()
+    mean = res.agg(F.lit(-1).alias("fold"), F.avg("auc").alias("auc"))
+    return res.unionByName(mean).select(F.col("fold").cast("int"), "auc")

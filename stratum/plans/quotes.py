@@ -193,3 +193,21 @@ SELECT ticker, trade_date, CAST(closes AS DOUBLE[]) AS closes, CAST(vols AS BIGI
   target
 FROM w WHERE len(closes) = 7 AND target IS NOT NULL
 """
+
+
+ARIMA_ORDER = (0, 1, 1)
+FORECAST_STEPS = 12
+
+
+def quote_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA(0, 1, 1) forecast of each ticker's close for the next 12 trading days, 95% interval.
+
+    The moving-average coefficient minimises each ticker's conditional sum
+    of squares on daily close changes; one ticker's daily series is one
+    group. ``step`` counts trading days after the ticker's last quote.
+    """
+    from stratum.operators.forecast import forecast_arima
+
+    q = daily_quotes(load(spark, data_dir, "share_quotes"))
+    fc = forecast_arima(q, ["ticker"], "trade_date", "close", ARIMA_ORDER, FORECAST_STEPS)
+    return fc.select("ticker", "step", "forecast", "lower", "upper")
