@@ -77,9 +77,20 @@ def filter_ranges(df: DataFrame, bounds: Mapping[str | Column, tuple[float, floa
 
 def content_ids(df: DataFrame, id_col: str, keys: Sequence[str | Column],
                 out: str = "content_id") -> DataFrame:
-    """One surrogate id (the least ``id_col``) for all rows sharing ``keys``."""
-    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    return df.withColumn(out, F.min(id_col).over(Window.partitionBy(*key_cols)))
+    """One surrogate id (the least ``id_col``) for all rows sharing ``keys``.
+
+    The least id per key is a grouped aggregate (combined map-side) joined
+    back on the key, so a key shared by a third of the rows is never held
+    whole by one task; adaptive execution splits a skewed join partition.
+    Null key parts match each other, as in a window partition.
+    """
+    key_cols = [(F.col(k) if isinstance(k, str) else k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    names = [f"_key{i}" for i in range(len(key_cols))]
+    tagged = df.select("*", *key_cols)
+    ids = tagged.groupBy(*names).agg(F.min(id_col).alias(out)).select(
+        *[F.col(n).alias(f"{n}_r") for n in names], out)
+    cond = [F.col(n).eqNullSafe(F.col(f"{n}_r")) for n in names]
+    return tagged.join(ids, cond, "inner").drop(*names, *[f"{n}_r" for n in names])
 
 
 def select_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
