@@ -236,3 +236,19 @@ def math_transform(col: str | Column, kind: str, digits: int = 2) -> Column:
 def concat_vectors(cols: Sequence[str | Column]) -> Column:
     """Append numeric array blocks into one array (for ``array_to_vector`` or assemblers)."""
     return F.concat(*[_c(c).cast("array<double>") for c in cols])
+
+
+def volume_tiers(df, key: str, value: str, n: int = 10):
+    """Per-key totals of ``value`` cut into ``n`` equal-width tiers numbered from 0.
+
+    A key's tier is the least i with total <= lo + (i + 1)(hi - lo)/n, lo and
+    hi being the least and greatest totals (tier 0 when they are equal). The
+    totals are one grouped aggregate; lo and hi are two numbers.
+    """
+    totals = df.groupBy(key).agg(F.sum(value).alias("total"))
+    lo, hi = totals.agg(F.min("total"), F.max("total")).first()
+    if lo is None or hi == lo:
+        return totals.withColumn("tier", F.lit(0))
+    width = (float(hi) - float(lo)) / n
+    tier = F.greatest(F.lit(0), F.ceil((F.col("total") - F.lit(float(lo))) / F.lit(width)) - 1)
+    return totals.withColumn("tier", F.least(tier, F.lit(n - 1)).cast("int"))

@@ -558,3 +558,58 @@ def residual_diagnostics(df: DataFrame, keys: Sequence[str], ts: str, resid: str
     return out.select(*keys, "n", "mean", "std", "skew", "kurtosis", "ljung_box", "lb_lags",
                       tail(F.col("ljung_box"), F.col("lb_lags")).alias("lb_p_value"),
                       "jarque_bera", F.exp(-F.col("jarque_bera") / 2.0).alias("jb_p_value"))
+
+
+# ------------------------------------------------------- multi-step forecasts
+
+
+def forecast_next_step(df: DataFrame, keys: Sequence[str], ts: str, features: Sequence[str],
+                       y: str, lookback: int, make_regressor, train_rows: Column):
+    """Predict each series' next value from the last ``lookback`` rows of ``features``.
+
+    Samples are built by window lags (no collect), one regressor is fitted
+    over all series on ``train_rows``, and every row gets ``prediction`` for
+    its next value. Returns (scored rows, fitted model).
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    keys = list(keys)
+    w = _w(keys, ts)
+    lagged = {f"_{f}_{i}": F.lag(f, i).over(w) for f in features for i in range(lookback)}
+    samples = df.withColumns(lagged).withColumn("_target", F.lead(y, 1).over(w))
+    names = list(lagged)
+    complete = F.lit(True)
+    for n in names:
+        complete = complete & F.col(n).isNotNull()
+    samples = samples.where(complete)
+    asm = VectorAssembler(inputCols=names, outputCol="_x")
+    data = asm.transform(samples)
+    model = make_regressor("_x", "_target").fit(data.where(train_rows & F.col("_target").isNotNull()))
+    return model.transform(data).drop("_x", *names), model
+
+
+def forecast_recursive(state: DataFrame, keys: Sequence[str], window: str, coef: Sequence[float],
+                       intercept: float, horizon: int) -> DataFrame:
+    """Roll a linear autoregression forward ``horizon`` steps per series.
+
+    ``window`` holds each series' last len(coef) values, oldest first; each
+    step predicts intercept + coef . window, appends the prediction and
+    drops the oldest value. The loop is a SQL ``aggregate`` over
+    ``sequence(1, horizon)``, so it runs per row inside the JVM.
+    """
+    keys = list(keys)
+    p = len(coef)
+    coefs = F.array(*[F.lit(float(c)) for c in coef])
+
+    def step(acc, _):
+        win = acc["win"]
+        dot = F.aggregate(F.zip_with(win, coefs, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+        pred = F.lit(float(intercept)) + dot
+        return F.struct(F.slice(F.concat(win, F.array(pred)), 2, p).alias("win"),
+                        F.concat(acc["out"], F.array(pred)).alias("out"))
+
+    init = F.struct(F.col(window).cast("array<double>").alias("win"),
+                    F.array().cast("array<double>").alias("out"))
+    rolled = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step)
+    return state.select(*keys, F.posexplode(rolled["out"]).alias("_i", "forecast")).select(
+        *keys, (F.col("_i") + 1).alias("step"), "forecast")

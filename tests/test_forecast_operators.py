@@ -188,3 +188,36 @@ def test_residual_diagnostics(spark, walk):
     assert math.isclose(got["ljung_box"], lb, rel_tol=1e-9)
     assert math.isclose(got["jarque_bera"], n / 6 * (skew ** 2 + kurt ** 2 / 4), rel_tol=1e-9)
     assert math.isclose(got["lb_p_value"], fc.chi2_sf(lb, 10), rel_tol=1e-12)
+
+
+def test_forecast_recursive_matches_python_loop(spark):
+    state = spark.createDataFrame([("a", [1.0, 2.0, 4.0]), ("b", [0.0, 0.0, 1.0])],
+                                  "k string, win array<double>")
+    coef, icpt = [0.2, -0.1, 0.7], 0.5
+    got = fc.forecast_recursive(state, ["k"], "win", coef, icpt, 4).orderBy("k", "step").toPandas()
+    for k, start in (("a", [1.0, 2.0, 4.0]), ("b", [0.0, 0.0, 1.0])):
+        win, exp = list(start), []
+        for _ in range(4):
+            nxt = icpt + sum(c * v for c, v in zip(coef, win))
+            exp.append(nxt)
+            win = win[1:] + [nxt]
+        np.testing.assert_allclose(got[got.k == k]["forecast"], exp)
+        assert list(got[got.k == k]["step"]) == [1, 2, 3, 4]
+
+
+def test_forecast_next_step_learns_a_linear_rule(spark):
+    from pyspark.ml.regression import LinearRegression
+
+    rows = []
+    for k, base in (("a", 1.0), ("b", 5.0)):
+        v = [base, base + 1.0]
+        for _ in range(40):
+            v.append(0.5 * v[-1] + 0.3 * v[-2] + 1.0)
+        rows += [(k, D0 + dt.timedelta(days=i), x) for i, x in enumerate(v)]
+    df = spark.createDataFrame(rows, "k string, d date, y double")
+    scored, model = fc.forecast_next_step(
+        df, ["k"], "d", ["y"], "y", 2, lambda x, t: LinearRegression(featuresCol=x, labelCol=t),
+        F.lit(True))
+    pdf = scored.where(F.col("_target").isNotNull()).toPandas()
+    np.testing.assert_allclose(pdf["prediction"], pdf["_target"], atol=1e-6)
+    np.testing.assert_allclose(sorted(model.coefficients), [0.3, 0.5], atol=1e-6)

@@ -221,3 +221,28 @@ def test_scalar_functions(spark):
     assert r[0]["row_sum"] == 5.0 and r[1]["row_mean"] == 0.5 and r[1]["row_min"] == -1.0
     assert math.isclose(r[0]["lg"], math.log(3.0)) and r[1]["lg"] is None
     assert r[1]["v"] == [-1.0, 2.0, None]
+
+
+def test_volume_tiers_match_brute_force(spark):
+    rows = [("s1", 1), ("s1", 2), ("s2", 10), ("s3", 0), ("s4", 5), ("s4", 5), ("s5", 7)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = dict((r["k"], r["tier"]) for r in core.volume_tiers(df, "k", "v", 4).collect())
+    totals = {"s1": 3, "s2": 10, "s3": 0, "s4": 10, "s5": 7}
+    lo, hi = 0, 10
+    exp = {k: min(i for i in range(4) if t <= lo + (i + 1) * (hi - lo) / 4) for k, t in totals.items()}
+    assert got == exp
+
+
+def test_indicator_series_and_labelled_files(spark, tmp_path):
+    from stratum.sources.files import indicator_series, read_labelled_files
+
+    report = spark.createDataFrame([("passengers", 1.0, 2.0, 3.0), ("cargo", 9.0, 8.0, 7.0)],
+                                   "name string, m1 double, m2 double, m3 double")
+    s = indicator_series(report, "name", "cargo", "2021-01-01").orderBy("ds").collect()
+    assert [(r["ds"], r["y"]) for r in s] == [(dt.date(2021, 1, 31), 9.0), (dt.date(2021, 2, 28), 8.0),
+                                              (dt.date(2021, 3, 31), 7.0)]
+    for label, name in (("cat", "a.bin"), ("cat", "b.bin"), ("dog", "c.bin")):
+        (tmp_path / label).mkdir(exist_ok=True)
+        (tmp_path / label / name).write_bytes(b"xyz")
+    files = read_labelled_files(spark, str(tmp_path), "*.bin")
+    assert sorted((r["label"], r["length"]) for r in files.collect()) == [("cat", 3), ("cat", 3), ("dog", 3)]
