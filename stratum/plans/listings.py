@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -224,13 +226,19 @@ def _fit_price_model(spark: SparkSession, data_dir: str):
     unit price.
     """
     rows = _model_rows(spark, data_dir).checkpoint()
-    train = rows.where(~F.col("is_test"))
+    return rows, fit_price_model(rows.where(~F.col("is_test")))
+
+
+def fit_price_model(train: DataFrame, max_depth: int = 3, max_iter: int = 50,
+                    step: float = 0.05) -> PipelineModel:
+    """The fitted unit-price model: regional-median step, boosted trees on the log ratio to
+    it, and the step turning the ratio back into a unit price (``unit_pred``)."""
     offset = region_unit_stage(train)
-    inner = price_pipeline().fit(
+    inner = price_pipeline(max_depth, max_iter, step).fit(
         offset.transform(train).withColumn("ratio", F.log(F.col("unit") / F.col("region_unit"))))
     back = SQLTransformer(
         statement="SELECT *, exp(ratio_pred) * region_unit AS unit_pred FROM __THIS__")
-    return rows, PipelineModel(stages=[offset, *inner.stages, back])
+    return PipelineModel(stages=[offset, *inner.stages, back])
 
 
 def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -358,32 +366,44 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(2, 10)) -
     return spark.createDataFrame(rows, "k int, wss double, silhouette double")
 
 
+GRID = [(3, 0.1), (3, 0.3), (5, 0.1), (5, 0.3)]
+
+
 def grid_search(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """Cross-validated RMSE of the unit-price model per setting; the best is refit on all rows.
 
     Folds come from a seeded hash of listing_id, so they do not depend on
-    partitioning. Returns one row per setting with mean and std of fold RMSE
-    and a flag for the refit setting.
+    partitioning. Every fold fits the whole model, regional medians
+    included, on the other folds only, so no held-out price leaks into its
+    own prediction. Returns one row per (max_depth, step_size) setting with
+    mean and sample std of fold RMSE, the refit model's training RMSE for the
+    best setting, and a flag for it.
     """
-    from pyspark.ml.evaluation import RegressionEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-
     rows = _model_rows(spark, data_dir).withColumn(
         "fold", F.pmod(hash_bucket(11, "listing_id"), F.lit(folds)).cast("int")).checkpoint()
-    pipe = price_pipeline(max_iter=30)
-    gbt = pipe.getStages()[-1]
-    grid = ParamGridBuilder().addGrid(gbt.maxDepth, [3, 5]).addGrid(gbt.stepSize, [0.1, 0.3]).build()
-    ev = RegressionEvaluator(labelCol="unit", predictionCol="unit_pred", metricName="rmse")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ev, foldCol="fold",
-                        parallelism=2, seed=42)
-    model = cv.fit(rows)
-    best = min(range(len(grid)), key=lambda i: model.avgMetrics[i])
-    out = []
-    for i, params in enumerate(grid):
-        out.append((int(params[gbt.maxDepth]), float(params[gbt.stepSize]),
-                    float(model.avgMetrics[i]), float(model.stdMetrics[i]), i == best))
+    results = []
+    for depth, step in GRID:
+        scores = []
+        for f in range(folds):
+            model = fit_price_model(rows.where(F.col("fold") != f), depth, 30, step)
+            held = model.transform(rows.where(F.col("fold") == f))
+            rmse = held.agg(F.sqrt(F.avg((F.col("unit_pred") - F.col("unit")) ** 2))).first()[0]
+            if rmse is not None:
+                scores.append(float(rmse))
+        mean = sum(scores) / len(scores) if scores else None
+        sd = (math.sqrt(sum((v - mean) ** 2 for v in scores) / (len(scores) - 1))
+              if len(scores) > 1 else None)
+        results.append((depth, step, mean, sd))
+    ranked = [r for r in results if r[2] is not None]
+    best = min(ranked, key=lambda r: (r[2], r[0], r[1])) if ranked else None
+    refit_rmse = None
+    if best is not None:
+        refit = fit_price_model(rows, best[0], 30, best[1]).transform(rows)
+        refit_rmse = float(refit.agg(F.sqrt(F.avg((F.col("unit_pred") - F.col("unit")) ** 2))).first()[0])
+    out = [(d, s_, m, sd, refit_rmse if (d, s_) == (best[0], best[1]) else None,
+            best is not None and (d, s_) == (best[0], best[1])) for d, s_, m, sd in results]
     return spark.createDataFrame(out, "max_depth int, step_size double, mean_rmse double, "
-                                      "std_rmse double, is_best boolean")
+                                      "std_rmse double, refit_rmse double, is_best boolean")
 
 
 # Reference SQL (DuckDB dialect) over the raw apartment_listings view, used by
