@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stratum.functions.core import elapsed_hour
 from stratum.operators.clean import first_per_key
 from stratum.operators.metrics import roc_auc
+from stratum.operators.models import fit_concurrently
 from stratum.operators.sampling import stratified_folds as deal_folds
 from stratum.sources.tables import load
 
@@ -109,16 +110,19 @@ def fraud_scoring(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
                                                  seed=42)],
         "boosted_trees": [GBTClassifier(featuresCol="raw", maxIter=40, maxDepth=4, seed=42)],
     }
-    out = []
-    for name, stages in models.items():
-        for f in range(k):
-            train, held = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
-            pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="raw")] + stages)
-            scored = pipe.fit(train).transform(held).select(
-                "class", F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(2)),
-                         F.lit(0.0)).alias("p"))
-            out.append(roc_auc(scored, "class", "p").select(
-                F.lit(name).alias("model"), F.lit(f).alias("fold"), "auc"))
+    tasks = [(name, f) for name in models for f in range(k)]
+
+    def fit_and_score(name: str, f: int) -> DataFrame:
+        train, held = rows.where(F.col("fold") != f), rows.where(F.col("fold") == f)
+        pipe = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="raw")] + models[name])
+        scored = pipe.fit(train).transform(held).select(
+            "class", F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(2)),
+                     F.lit(0.0)).alias("p"))
+        return roc_auc(scored, "class", "p").select(
+            F.lit(name).alias("model"), F.lit(f).alias("fold"), "auc")
+
+    # Fold fits are independent: they run as concurrent Spark jobs.
+    out = fit_concurrently([lambda t=t: fit_and_score(*t) for t in tasks])
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)

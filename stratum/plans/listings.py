@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stratum.functions.core import hash_bucket, hash_unit
 from stratum.operators.clean import duplicate_rows, first_per_key
 from stratum.operators.features import standard_scale
+from stratum.operators.models import fit_concurrently
 from stratum.operators.neighbours import knn_blocked
 from stratum.operators.profile import correlation_matrix, describe, equal_width_bin, null_profile
 from stratum.session import run_folder
@@ -357,12 +358,15 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, ks: range = range(2, 10)) -
     feats = scaled.select(array_to_vector(F.array(*[F.col(f"{c}_z") for c in
                                                     COMPARABLE_FEATURES])).alias("features"))
     feats = feats.checkpoint()
-    rows = []
     evaluator = ClusteringEvaluator(distanceMeasure="squaredEuclidean")
-    for k in ks:
+
+    def fit(k: int) -> tuple[int, float, float]:
         model = KMeans(k=k, seed=42, featuresCol="features").fit(feats)
         sil = evaluator.evaluate(model.transform(feats))
-        rows.append((k, float(model.summary.trainingCost), float(sil)))
+        return k, float(model.summary.trainingCost), float(sil)
+
+    # One independent fit per k, run as concurrent Spark jobs.
+    rows = fit_concurrently([lambda k=k: fit(k) for k in ks])
     return spark.createDataFrame(rows, "k int, wss double, silhouette double")
 
 
@@ -381,15 +385,18 @@ def grid_search(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame
     """
     rows = _model_rows(spark, data_dir).withColumn(
         "fold", F.pmod(hash_bucket(11, "listing_id"), F.lit(folds)).cast("int")).checkpoint()
+    def fold_rmse(depth: int, step: float, f: int):
+        model = fit_price_model(rows.where(F.col("fold") != f), depth, 30, step)
+        held = model.transform(rows.where(F.col("fold") == f))
+        return held.agg(F.sqrt(F.avg((F.col("unit_pred") - F.col("unit")) ** 2))).first()[0]
+
+    # Every (setting, fold) fit is independent: they run as concurrent Spark jobs.
+    tasks = [(d, s_, f) for d, s_ in GRID for f in range(folds)]
+    rmses = dict(zip(tasks, fit_concurrently([lambda t=t: fold_rmse(*t) for t in tasks])))
     results = []
     for depth, step in GRID:
-        scores = []
-        for f in range(folds):
-            model = fit_price_model(rows.where(F.col("fold") != f), depth, 30, step)
-            held = model.transform(rows.where(F.col("fold") == f))
-            rmse = held.agg(F.sqrt(F.avg((F.col("unit_pred") - F.col("unit")) ** 2))).first()[0]
-            if rmse is not None:
-                scores.append(float(rmse))
+        scores = [float(rmses[(depth, step, f)]) for f in range(folds)
+                  if rmses[(depth, step, f)] is not None]
         mean = sum(scores) / len(scores) if scores else None
         sd = (math.sqrt(sum((v - mean) ** 2 for v in scores) / (len(scores) - 1))
               if len(scores) > 1 else None)
