@@ -613,3 +613,46 @@ def forecast_recursive(state: DataFrame, keys: Sequence[str], window: str, coef:
     rolled = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step)
     return state.select(*keys, F.posexplode(rolled["out"]).alias("_i", "forecast")).select(
         *keys, (F.col("_i") + 1).alias("step"), "forecast")
+
+
+# ----------------------------------------------------------------- outlook
+
+
+def indicator_outlook(df: DataFrame, keys: Sequence[str], ts: str, y: str, period: int = 5,
+                      horizon: int = 12, order: tuple[int, int, int] = (0, 1, 1),
+                      k: float = 1.5) -> DataFrame:
+    """One report row per series: unit-root test, trend-season fit quality, anomalies and
+    the ARIMA outlook ``horizon`` steps ahead.
+
+    Columns: keys, n, last value, ADF statistic and p-value of log(y) (the
+    level when any value is non-positive), the share of rows whose
+    trend-season error lies strictly outside mean +- k sample std, the
+    ARIMA forecast at step 1 and at ``horizon`` with the 95% interval at
+    ``horizon``. Each part is a per-series job of this module; they meet
+    in joins on the keys.
+    """
+    from stratum.operators.timeseries import stationarity_report
+
+    keys = list(keys)
+    base = df.select(*keys, ts, F.col(y).cast("double").alias(y)).where(F.col(y).isNotNull())
+    positive = F.min(F.col(y)).over(Window.partitionBy(*keys)) > 0
+    logged = base.withColumn("_ly", F.when(positive, F.log(y)).otherwise(F.col(y)))
+    adf = stationarity_report(logged, keys, ts, "_ly").select(
+        *keys, F.col("adf_stat"), F.col("p_value").alias("adf_p_value"))
+    fit = forecast_trend_season(base, keys, ts, y, period, 1).where(~F.col("is_future"))
+    err = fit.withColumn("_e", F.col("yhat") - F.col(y))
+    w = Window.partitionBy(*keys)
+    m, s = F.avg("_e").over(w), F.stddev_samp("_e").over(w)
+    flagged = err.withColumn("_out", ((F.col("_e") < m - k * s) | (F.col("_e") > m + k * s)))
+    quality = flagged.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.max_by(F.col(y), F.col(ts)).alias("last"),
+        F.avg(F.coalesce(F.col("_out"), F.lit(False)).cast("double")).alias("anomaly_share"))
+    fc = forecast_arima(base, keys, ts, y, order, horizon)
+    ahead = fc.groupBy(*keys).agg(
+        F.max(F.when(F.col("step") == 1, F.col("forecast"))).alias("forecast_1"),
+        F.max(F.when(F.col("step") == horizon, F.col("forecast"))).alias("forecast_h"),
+        F.max(F.when(F.col("step") == horizon, F.col("lower"))).alias("lower_h"),
+        F.max(F.when(F.col("step") == horizon, F.col("upper"))).alias("upper_h"))
+    return (quality.join(adf, keys, "left").join(ahead, keys, "left")
+            .select(*keys, "n", "last", "adf_stat", "adf_p_value", "anomaly_share",
+                    "forecast_1", "forecast_h", "lower_h", "upper_h"))

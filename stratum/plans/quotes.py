@@ -211,3 +211,13 @@ def quote_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     q = daily_quotes(load(spark, data_dir, "share_quotes"))
     fc = forecast_arima(q, ["ticker"], "trade_date", "close", ARIMA_ORDER, FORECAST_STEPS)
     return fc.select("ticker", "step", "forecast", "lower", "upper")
+
+
+def quote_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: ADF test of the log close, the share of days outside the trend plus
+    weekday-of-trading-week band, and the ARIMA(0,1,1) close 1 and 12 trading days ahead."""
+    from stratum.operators.forecast import indicator_outlook
+
+    q = daily_quotes(load(spark, data_dir, "share_quotes"))
+    return indicator_outlook(q, ["ticker"], "trade_date", "close", period=5,
+                             horizon=FORECAST_STEPS, order=ARIMA_ORDER)

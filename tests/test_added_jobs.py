@@ -11,6 +11,7 @@ import pytest
 import regex
 
 from stratum.plans import fraud, quotes, texts
+from tests.oracle import assert_same
 
 
 @pytest.fixture(scope="module", params=["sf001", "odd"])
@@ -117,3 +118,41 @@ def test_text_difficult_sounds(spark, folder):
         th = len(regex.findall("th", s))
         assert tuple(got.loc[r.text_id, ["vowel_runs", "consonant_runs", "th_count", "difficult_sounds"]]) == \
             (v, c, th, v + c + th)
+
+
+def test_text_difficult_sounds_matches_reference_sql(spark, folder):
+    assert_same(texts.text_difficult_sounds(spark, folder), texts.TEXT_DIFFICULT_SOUNDS_SQL, folder)
+
+
+def test_text_token_sequences_matches_reference_sql(spark, folder):
+    assert_same(texts.text_token_sequences(spark, folder), texts.TEXT_TOKEN_SEQUENCES_SQL, folder)
+
+
+def test_quote_outlook_composes_its_parts(spark, folder):
+    from stratum.operators.timeseries import adf_test
+
+    got = quotes.quote_outlook(spark, folder).toPandas().set_index("ticker")
+    fc = quotes.quote_arima_forecast(spark, folder).toPandas()
+    daily = quotes.daily_quotes(quotes.load(spark, folder, "share_quotes")).toPandas()
+    for tick, g in daily.groupby("ticker"):
+        y = g.sort_values("trade_date")["close"].to_numpy(dtype=float)
+        row = got.loc[tick]
+        assert row["n"] == len(y) and row["last"] == y[-1]
+        ly = np.log(y) if (y > 0).all() else y
+        adf = adf_test(ly)
+        if adf["adf_stat"] is None:
+            assert pd.isna(row["adf_stat"])
+        else:
+            assert math.isclose(row["adf_stat"], adf["adf_stat"], rel_tol=1e-9)
+        t = np.arange(len(y), dtype=float)
+        phase = (t % 5).astype(int)
+        x = np.column_stack([np.ones(len(y)), t] + [(phase == p).astype(float) for p in range(1, 5)])
+        beta = np.linalg.lstsq(x, y, rcond=None)[0]
+        e = x @ beta - y
+        if len(y) > 2 and e.std(ddof=1) > 1e-9:
+            out = (e < e.mean() - 1.5 * e.std(ddof=1)) | (e > e.mean() + 1.5 * e.std(ddof=1))
+            assert math.isclose(row["anomaly_share"], out.mean(), abs_tol=1e-9)
+        mine = fc[fc.ticker == tick].set_index("step")
+        if not mine.empty:
+            assert math.isclose(row["forecast_1"], mine.loc[1, "forecast"], rel_tol=1e-9)
+            assert math.isclose(row["upper_h"], mine.loc[quotes.FORECAST_STEPS, "upper"], rel_tol=1e-9)
