@@ -208,3 +208,19 @@ def test_text_operators(spark):
          ("lunch at noon", "ham")] * 5)], "id int, text string, label string")
     scored, _ = tx.classify_text(lab, lab, "text", "label", model="nb")
     assert scored.where(F.col("prediction") != F.col("_label")).count() == 0
+
+
+def test_embedding_head_on_frozen_vectors(spark):
+    rng = np.random.default_rng(7)
+    a, b = rng.normal(0, 0.3, (40, 3)) + [1, 0, 0], rng.normal(0, 0.3, (40, 3)) + [0, 1, 0]
+    rows = [(i, [float(v) for v in x], 0.0) for i, x in enumerate(a)] + \
+           [(100 + i, [float(v) for v in x], 1.0) for i, x in enumerate(b)] + [(999, None, 1.0)]
+    df = spark.createDataFrame(rows, "id int, emb array<double>, label double")
+    score = ml.embedding_head(df, "emb", "label")
+    scored = score(df)
+    acc = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    assert acc > 0.95
+    counts = df.where("emb is not null").withColumn("y", F.col("emb")[0] * 2.0 + 1.0)
+    reg = ml.embedding_head(counts, "emb", "y", task="regression", reg=0.0)
+    pred = reg(counts).select(F.max(F.abs(F.col("prediction") - F.col("y")))).first()[0]
+    assert pred < 1e-6
