@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratum.operators.neighbours import knn_blocked
+from stratum.operators.neighbours import divide_elements, knn_blocked
 
 
 def ivf_knn(vectors: DataFrame, k: int = 10, n_probe: int = 8, cells: int | None = None,
@@ -32,7 +32,7 @@ def ivf_knn(vectors: DataFrame, k: int = 10, n_probe: int = 8, cells: int | None
     norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
     unit = (vectors.select(F.col(id_col).alias("id"), vec.alias("v"), norm.alias("n"))
             .where(F.col("v").isNotNull() & (F.col("n") > 0))
-            .select("id", F.transform("v", lambda x: x / F.col("n")).alias("vec"))).checkpoint()
+            .select("id", divide_elements("v", "n").alias("vec"))).checkpoint()
     n = unit.count()
     if n == 0:
         return knn_blocked(unit, unit, k=k)

@@ -17,13 +17,24 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCORE_DIGITS = 12
 
 
+def divide_elements(arr: str, divisor: str) -> Column:
+    """Every element of ``arr`` divided by the row's ``divisor``.
+
+    The divisor enters through ``array_repeat`` rather than inside the
+    lambda: when Catalyst collapses projections it inlines a derived column
+    into its uses, and inside a lambda the (per-row) norm would then be
+    recomputed for every element, turning O(d) per row into O(d^2).
+    """
+    return F.zip_with(arr, F.array_repeat(F.col(divisor), F.size(arr)), lambda x, n: x / n)
+
+
 def _prepare(df: DataFrame, id_col: str, vec_col: str, by: Sequence[str], metric: str) -> DataFrame:
     vec = F.col(vec_col).cast("array<double>")
     norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
@@ -31,8 +42,7 @@ def _prepare(df: DataFrame, id_col: str, vec_col: str, by: Sequence[str], metric
                     norm.alias("_n")).where(
         F.col("_v").isNotNull())
     if metric == "cosine":
-        out = out.where(F.col("_n") > 0).withColumn(
-            "_v", F.transform("_v", lambda x: x / F.col("_n")))
+        out = out.where(F.col("_n") > 0).withColumn("_v", divide_elements("_v", "_n"))
     return out.drop("_n")
 
 
