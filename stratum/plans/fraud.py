@@ -61,20 +61,22 @@ def fraud_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explained variance ratios of the principal components of standardised features.
 
     The covariance of standardised columns is their correlation matrix: one
-    aggregate pass of pairwise correlations (29 x 29 numbers) reaches the
-    driver, where NumPy takes its eigenvalues.
+    pass of MLlib's correlation (29 x 29 numbers) reaches the driver, where
+    NumPy takes its eigenvalues. Constant columns are left out.
     """
-    p = distinct_payments(_raw(spark, data_dir))
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    p = distinct_payments(_raw(spark, data_dir)).checkpoint()
     cols = COMPONENTS + ["amount"]
     sds = p.agg(*[F.stddev_pop(c).alias(c) for c in cols]).first()
     keep = [c for c in cols if sds[c]]
-    aggs = [F.corr(a, b).alias(f"{i}_{j}") for i, a in enumerate(keep)
-            for j, b in enumerate(keep) if j > i]
-    row = p.agg(*aggs).first() if aggs else None
-    m = np.eye(len(keep))
-    for i in range(len(keep)):
-        for j in range(i + 1, len(keep)):
-            m[i, j] = m[j, i] = row[f"{i}_{j}"]
+    if keep:
+        # One pass of BLAS outer products (MLlib's row matrix), not one aggregate per pair.
+        vec = VectorAssembler(inputCols=keep, outputCol="_f").transform(p.select(*keep))
+        m = Correlation.corr(vec, "_f").first()[0].toArray()
+    else:
+        m = np.eye(0)
     eig = np.sort(np.clip(np.linalg.eigvalsh(m), 0.0, None))[::-1]
     ratio = eig / eig.sum()
     rows = [(k + 1, float(r), float(c)) for k, (r, c) in enumerate(zip(ratio, np.cumsum(ratio)))]
@@ -199,12 +201,13 @@ def fraud_naive_bayes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     rows = _raw(spark, data_dir).distinct().withColumn("hour", elapsed_hour("time").cast("double"))
     rows = deal_folds(rows, "txn_id", "class", k=k).checkpoint()
     feats = COMPONENTS + ["amount", "hour"]
-    out = []
-    for f in range(k):
+    def fold_auc(f: int) -> DataFrame:
         score = gaussian_nb(rows.where(F.col("fold") != f), feats, "class")
         scored = score(rows.where(F.col("fold") == f)).select(
             "class", F.element_at("probability", -1).alias("p"))
-        out.append(roc_auc(scored, "class", "p").select(F.lit(f).alias("fold"), "auc"))
+        return roc_auc(scored, "class", "p").select(F.lit(f).alias("fold"), "auc")
+
+    out = fit_concurrently([lambda f=f: fold_auc(f) for f in range(k)])
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)
