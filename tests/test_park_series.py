@@ -84,3 +84,17 @@ def test_residual_diagnostics(spark, daily):
             lb = n * (n + 2) * np.sum(acf[1:] ** 2 / (n - np.arange(1, lags + 1)))
             assert math.isclose(row["ljung_box"], lb, rel_tol=1e-7)
             assert math.isclose(row["lb_p_value"], fc.chi2_sf(lb, lags), rel_tol=1e-7, abs_tol=1e-12)
+
+
+def test_seasonal_forecast(spark, daily):
+    folder, series = daily
+    got = parks.park_seasonal_forecast(spark, folder).toPandas()
+    for park, y in series.items():
+        g = got[got.system_code_number == park].sort_values("step")
+        fit = fc.sarima_fit_forecast(y, parks.SEASONAL_ORDER, parks.SEASONAL_TERMS, parks.FORECAST_DAYS)
+        if fit is None:
+            assert g.empty
+            continue
+        assert list(g["step"]) == list(range(1, parks.FORECAST_DAYS + 1))
+        np.testing.assert_allclose(g["forecast"], fit["forecast"], rtol=1e-9, atol=1e-12)
+        np.testing.assert_allclose(g["upper"], fit["upper"], rtol=1e-9, atol=1e-12)
