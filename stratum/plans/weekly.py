@@ -72,13 +72,12 @@ def weekly_unpivot_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("z.c").cast("long").alias("cum_units"))
 
 
-def assortment_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Cluster products by standardised weekly profile; report cluster sizes and mean units.
+def weekly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product: standardised weekly units as a vector, and mean weekly units.
 
     Weeks are standardised across products (population std, constant weeks
-    give 0), clustered with k-means, and summarised per cluster.
+    give 0); missing weeks count as 0.
     """
-    from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     from stratum.operators.features import standard_scale
@@ -87,9 +86,20 @@ def assortment_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     cols = [f"w{i}" for i in range(WEEKS)]
     z = standard_scale(w.withColumns({c: F.col(c).cast("double") for c in cols}), cols,
                        suffix="_z")
-    feats = z.select("product_code", array_to_vector(F.array(
+    return z.select("product_code", array_to_vector(F.array(
         *[F.coalesce(F.col(f"{c}_z"), F.lit(0.0)) for c in cols])).alias("features"),
         _mean([F.coalesce(F.col(c), F.lit(0.0)) for c in cols]).alias("mean_units"))
+
+
+def assortment_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Cluster products by standardised weekly profile; report cluster sizes and mean units.
+
+    Weeks are standardised across products (population std, constant weeks
+    give 0), clustered with k-means, and summarised per cluster.
+    """
+    from pyspark.ml.clustering import KMeans
+
+    feats = weekly_profiles(spark, data_dir)
     n = feats.count()
     model = KMeans(k=max(1, min(k, n)), seed=42).fit(feats)
     assigned = model.transform(feats)
@@ -134,3 +144,52 @@ SELECT product_code, week, units,
     AS cum_units
 FROM long
 """
+
+
+def assortment_hierarchy(spark: SparkSession, data_dir: str, k: int = 5, micro: int = 20) -> DataFrame:
+    """Products segmented two ways on their standardised weekly profiles, with sizes and spread.
+
+    ``bisecting``: top-down nested segments (bisecting k-means), the
+    distributed stand-in for Ward linkage. ``two_stage``: products are first
+    summarised into ``micro`` small k-means clusters, whose centres are then
+    grouped into k by size-weighted k-means, the stand-in for a BIRCH tree.
+    Per method and cluster: products, share, mean weekly units and the
+    within-cluster sum of squared distances to the cluster mean.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    from stratum.operators.models import hierarchical_clusters, two_stage_clusters
+
+    from pyspark.ml.functions import array_to_vector
+
+    # Standardised profiles average exactly zero, and bisecting k-means seeds each split
+    # with noise scaled by the norm of the cluster centre, so a zero centre never splits.
+    # A shift by one in every week moves the centre off zero and leaves every distance,
+    # and so every clustering and sum of squares, unchanged.
+    feats = weekly_profiles(spark, data_dir).withColumn(
+        "features", array_to_vector(F.transform(vector_to_array("features"), lambda v: v + 1.0))
+    ).checkpoint()
+    n = feats.count()
+    if n == 0:
+        return spark.createDataFrame([], "method string, cluster int, n_products long, share double, "
+                                         "mean_weekly_units double, wss double")
+    kk = max(1, min(k, n))
+    parts = {"bisecting": hierarchical_clusters(feats, "features", kk),
+             "two_stage": two_stage_clusters(feats, "features", kk, micro=max(kk, min(micro, n)))}
+    out = None
+    for method, assigned in parts.items():
+        x = assigned.select(F.col("cluster").cast("int").alias("cluster"), "mean_units",
+                            vector_to_array("features").alias("_x"))
+        dims = len(feats.first()["features"])
+        sums = x.groupBy("cluster").agg(
+            F.count(F.lit(1)).alias("n_products"), F.avg("mean_units").alias("mean_weekly_units"),
+            *[F.sum(F.col("_x")[i]).alias(f"_s{i}") for i in range(dims)],
+            F.sum(F.aggregate("_x", F.lit(0.0), lambda acc, v: acc + v * v)).alias("_ss"))
+        # Sum of squares about the mean: sum |x|^2 - |sum x|^2 / n, per cluster.
+        centre_sq = sum(F.col(f"_s{i}") * F.col(f"_s{i}") for i in range(dims)) / F.col("n_products")
+        rows = sums.select(F.lit(method).alias("method"), "cluster", "n_products",
+                           (F.col("n_products") / F.lit(float(n))).alias("share"),
+                           "mean_weekly_units",
+                           F.greatest(F.col("_ss") - centre_sq, F.lit(0.0)).alias("wss"))
+        out = rows if out is None else out.unionByName(rows)
+    return out

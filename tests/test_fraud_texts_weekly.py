@@ -131,3 +131,22 @@ def test_term_tfidf_brute_force(spark, sf0001):
             for term, v in w.items():
                 assert math.isclose(mine.loc[(tid, term)], v / norm, rel_tol=1e-9)
             assert len(mine.loc[tid]) == len(w) if w else tid not in mine.index
+
+
+def test_assortment_hierarchy_totals_match_numpy(spark, sf001, odd):
+    for folder in (sf001, odd):
+        got = weekly.assortment_hierarchy(spark, folder).toPandas()
+        prof = weekly.weekly_profiles(spark, folder).toPandas()
+        x = np.vstack(prof["features"].map(lambda v: v.toArray()))
+        n = len(x)
+        total_ss = float(((x - x.mean(axis=0)) ** 2).sum())
+        overall_mean = float(prof["mean_units"].mean())
+        assert set(got["method"]) == {"bisecting", "two_stage"}
+        for _, g in got.groupby("method"):
+            assert g["n_products"].sum() == n and len(g) <= 5
+            assert math.isclose(g["share"].sum(), 1.0)
+            assert (g["wss"] >= 0).all() and g["wss"].sum() <= total_ss * (1 + 1e-9)
+            weighted = float((g["n_products"] * g["mean_weekly_units"]).sum() / n)
+            assert math.isclose(weighted, overall_mean, rel_tol=1e-9)
+            if n >= 5 and len(g) > 1:
+                assert g["wss"].sum() < total_ss
