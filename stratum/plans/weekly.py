@@ -160,15 +160,7 @@ def assortment_hierarchy(spark: SparkSession, data_dir: str, k: int = 5, micro:
 
     from stratum.operators.models import hierarchical_clusters, two_stage_clusters
 
-    from pyspark.ml.functions import array_to_vector
-
-    # Standardised profiles average exactly zero, and bisecting k-means seeds each split
-    # with noise scaled by the norm of the cluster centre, so a zero centre never splits.
-    # A shift by one in every week moves the centre off zero and leaves every distance,
-    # and so every clustering and sum of squares, unchanged.
-    feats = weekly_profiles(spark, data_dir).withColumn(
-        "features", array_to_vector(F.transform(vector_to_array("features"), lambda v: v + 1.0))
-    ).checkpoint()
+    feats = weekly_profiles(spark, data_dir).checkpoint()
     n = feats.count()
     if n == 0:
         return spark.createDataFrame([], "method string, cluster int, n_products long, share double, "
