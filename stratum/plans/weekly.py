@@ -158,7 +158,7 @@ def assortment_hierarchy(spark: SparkSession, data_dir: str, k: int = 5, micro:
     """
     from pyspark.ml.functions import vector_to_array
 
-    from stratum.operators.models import hierarchical_clusters, two_stage_clusters
+    from stratum.operators.models import fit_concurrently, hierarchical_clusters, two_stage_clusters
 
     feats = weekly_profiles(spark, data_dir).checkpoint()
     n = feats.count()
@@ -166,8 +166,11 @@ def assortment_hierarchy(spark: SparkSession, data_dir: str, k: int = 5, micro:
         return spark.createDataFrame([], "method string, cluster int, n_products long, share double, "
                                          "mean_weekly_units double, wss double")
     kk = max(1, min(k, n))
-    parts = {"bisecting": hierarchical_clusters(feats, "features", kk),
-             "two_stage": two_stage_clusters(feats, "features", kk, micro=max(kk, min(micro, n)))}
+    # The two clusterings are independent fits: they run as concurrent Spark jobs.
+    fitted = fit_concurrently([
+        lambda: hierarchical_clusters(feats, "features", kk),
+        lambda: two_stage_clusters(feats, "features", kk, micro=max(kk, min(micro, n)))])
+    parts = dict(zip(["bisecting", "two_stage"], fitted))
     out = None
     for method, assigned in parts.items():
         x = assigned.select(F.col("cluster").cast("int").alias("cluster"), "mean_units",
