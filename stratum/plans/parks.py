@@ -204,7 +204,7 @@ def park_occupancy_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "system_code_number", "slot", "rate", F.col("capacity").cast("double").alias("cap"),
         F.weekday("slot").cast("double").alias("weekday"),
         (F.hour("slot") * 60 + F.minute("slot")).cast("double").alias("minute_of_day"),
-        (F.pmod(F.weekofyear("slot"), F.lit(4)) == 0).alias("is_valid"))
+        (F.pmod(F.weekofyear("slot"), F.lit(4)) == 0).alias("is_valid")).checkpoint()
     n_parks = rows.select("system_code_number").distinct().count()
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="system_code_number", outputCol="park", handleInvalid="keep"),
