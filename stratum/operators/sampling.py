@@ -20,6 +20,8 @@ def global_rank(df: DataFrame, order: str, tiebreak: str, part: Sequence[str] =
     row counts (partitions x buckets numbers) reach the driver as offsets, and
     each range is ranked by its own window. Unlike
     ``row_number().over(Window.orderBy(...))``, no single task holds all rows.
+    ``part`` is meant for low-cardinality strata such as class labels: the
+    offsets table holds one row per (stratum, range) and is broadcast.
     """
     part = list(part)
     width = max(1, (hi - lo + buckets - 1) // buckets)
@@ -31,13 +33,18 @@ def global_rank(df: DataFrame, order: str, tiebreak: str, part: Sequence[str] =
         key = tuple(r[p] for p in part)
         offsets[key + (r["_rb"],)] = running.get(key, 0)
         running[key] = running.get(key, 0) + r["_n"]
+    names = [f"_part{i}" for i in range(len(part))]
     offs = df.sparkSession.createDataFrame(
         [tuple(list(k) + [o]) for k, o in offsets.items()],
-        ", ".join([f"{p} {df.schema[p].dataType.simpleString()}" for p in part]
-                  + ["_rb int", "_off long"]))
+        ", ".join([f"{n} {df.schema[p].dataType.simpleString()}" for n, p in zip(names, part)]
+                  + ["_rb_off int", "_off long"]))
+    # Null-safe keys: rows with a null stratum or order value are ranked, never dropped.
+    cond = [F.col(p).eqNullSafe(F.col(n)) for p, n in zip(part, names)]
+    cond.append(F.col("_rb").eqNullSafe(F.col("_rb_off")))
     w = Window.partitionBy(*part, "_rb").orderBy(order, tiebreak)
-    return (tagged.join(F.broadcast(offs), [*part, "_rb"])
-            .withColumn(out, F.col("_off") + F.row_number().over(w) - 1).drop("_rb", "_off"))
+    return (tagged.join(F.broadcast(offs), cond)
+            .withColumn(out, F.col("_off") + F.row_number().over(w) - 1)
+            .drop("_rb", "_off", "_rb_off", *names))
 
 
 def stratified_folds(df: DataFrame, id_col: str, strata: str, k: int = 5, seed: int = 42,

@@ -246,3 +246,15 @@ def test_indicator_series_and_labelled_files(spark, tmp_path):
         (tmp_path / label / name).write_bytes(b"xyz")
     files = read_labelled_files(spark, str(tmp_path), "*.bin")
     assert sorted((r["label"], r["length"]) for r in files.collect()) == [("cat", 3), ("cat", 3), ("dog", 3)]
+
+
+def test_global_rank_keeps_null_strata(spark):
+    rows = [(i, None if i % 7 == 0 else ("a" if i % 2 else "b")) for i in range(1, 50)]
+    df = spark.createDataFrame(rows, "id int, label string").withColumn("_h", core.hash_bucket(3, "id"))
+    ranked = sampling.global_rank(df, "_h", "id", part=["label"]).toPandas()
+    assert len(ranked) == 49
+    for _, g in ranked.groupby(ranked["label"].fillna("<null>")):
+        assert sorted(g["_rank"]) == list(range(len(g)))
+        assert list(g.sort_values(["_h", "id"])["_rank"]) == list(range(len(g)))
+    folds = sampling.stratified_folds(df.drop("_h"), "id", "label", k=3).toPandas()
+    assert len(folds) == 49 and folds["fold"].notna().all()
