@@ -76,7 +76,13 @@ def complete_grid(df: DataFrame, keys: Sequence[str], day_col: str, start: dt.da
     """
     days = F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day")))
     grid = df.select(*keys).distinct().select(*keys, days.alias(day_col))
-    out = grid.join(df, [*keys, day_col], "left")
+    # Null-safe on the keys, so a null key gets its observed days too.
+    obs = df.select(*[F.col(k).alias(f"_obs_{k}") for k in keys],
+                    F.col(day_col).alias(f"_obs_{day_col}"),
+                    *[c for c in df.columns if c not in set(keys) | {day_col}])
+    cond = [F.col(k).eqNullSafe(F.col(f"_obs_{k}")) for k in keys]
+    cond.append(F.col(day_col) == F.col(f"_obs_{day_col}"))
+    out = grid.join(obs, cond, "left").drop(*[f"_obs_{k}" for k in [*keys, day_col]])
     return out.fillna(fill) if fill else out
 
 

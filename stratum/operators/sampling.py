@@ -117,7 +117,9 @@ def stratified_split(df: DataFrame, id_col: str, strata: str, fractions: Sequenc
     cum = np.cumsum(list(fractions))
     for name, c in reversed(list(zip(names[:-1], cum[:-1]))):
         label = F.when(F.col("_rank") < F.floor(F.lit(float(c)) * F.col("_n")), F.lit(name)).otherwise(label)
-    return ranked.join(sizes, strata).withColumn(out, label).drop("_h", "_rank", "_n")
+    sizes = sizes.withColumnRenamed(strata, "_stratum")
+    return (ranked.join(sizes, F.col(strata).eqNullSafe(F.col("_stratum")))
+            .withColumn(out, label).drop("_h", "_rank", "_n", "_stratum"))
 
 
 def temporal_split(df: DataFrame, keys: Sequence[str], ts: str, n_valid: int = 70,

@@ -258,3 +258,17 @@ def test_global_rank_keeps_null_strata(spark):
         assert list(g.sort_values(["_h", "id"])["_rank"]) == list(range(len(g)))
     folds = sampling.stratified_folds(df.drop("_h"), "id", "label", k=3).toPandas()
     assert len(folds) == 49 and folds["fold"].notna().all()
+
+
+def test_null_keys_are_kept_by_grids_and_splits(spark):
+    obs = spark.createDataFrame([(None, dt.date(2024, 1, 2), 5), ("s", dt.date(2024, 1, 1), 1)],
+                                "k string, d date, n int")
+    grid = joins.complete_grid(obs, ["k"], "d", dt.date(2024, 1, 1), dt.date(2024, 1, 2), {"n": 0})
+    got = sorted(((r["k"] or "<null>"), r["d"].day, r["n"]) for r in grid.collect())
+    assert got == [("<null>", 1, 0), ("<null>", 2, 5), ("s", 1, 1), ("s", 2, 0)]
+    rows = [(i, None if i % 5 == 0 else "x") for i in range(1, 41)]
+    split = sampling.stratified_split(spark.createDataFrame(rows, "id int, g string"), "id", "g",
+                                      [0.5, 0.25, 0.25]).toPandas()
+    assert len(split) == 40
+    nulls = split[split.g.isna()]["split"].value_counts()
+    assert nulls["train"] == 4 and nulls["train"] + nulls["valid"] == 6
