@@ -49,3 +49,21 @@ def test_station_day_counts_aggregate_partially_before_exchange(spark, sf001):
     tree = plan.split("\n\n")[0]
     assert tree.count("Exchange") == 2
     assert tree.count("HashAggregate") >= 2
+
+
+def test_small_lookup_is_broadcast(spark, sf001):
+    from stratum.operators.joins import join_lookup
+
+    trips = load(spark, sf001, "bike_trips").select("ride_id", "member_casual")
+    kinds = spark.createDataFrame([("member", 1), ("casual", 2)], "member_casual string, code int")
+    assert "BroadcastExchange" in _plan(join_lookup(trips, kinds, "member_casual", max_rows=10))
+
+
+def test_row_normalisation_divides_each_element_once(spark):
+    from stratum.operators.neighbours import divide_elements
+
+    df = spark.createDataFrame([([3.0, 4.0], 5.0), ([1.0, 0.0, 2.0], 2.0)], "v array<double>, n double")
+    got = [r[0] for r in df.select(divide_elements("v", "n")).collect()]
+    assert got == [[0.6, 0.8], [0.5, 0.0, 1.0]]
+    plan = _plan(df.select(divide_elements("v", "n")))
+    assert "array_repeat" in plan
