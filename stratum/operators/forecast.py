@@ -116,7 +116,8 @@ def ewma(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: str = "ewma
 
     Adjusted: sum (1-a)^i x[t-i] / sum (1-a)^i; unadjusted: y[t] = (1-a) y[t-1] + a x[t]
     seeded by the first value. The recursion runs once per series in
-    ``applyInPandas`` on (keys, ts, col) only; a series is one row per period.
+    ``applyInPandas`` on (keys, ts, col) only; a series is one row per period,
+    so (keys, ts) must be unique: the result is joined back on it.
     """
     a = ewm_alpha(span, com, halflife, alpha)
     keys = list(keys)
