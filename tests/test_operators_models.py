@@ -223,3 +223,15 @@ def test_embedding_head_on_frozen_vectors(spark):
     reg = ml.embedding_head(counts, "emb", "y", task="regression", reg=0.0)
     pred = reg(counts).select(F.max(F.abs(F.col("prediction") - F.col("y")))).first()[0]
     assert pred < 1e-6
+
+
+def test_fit_concurrently_keeps_order_and_raises(spark):
+    df = spark.range(100)
+    fits = [lambda m=m: df.where(F.col("id") % m == 0).count() for m in (1, 2, 5, 10)]
+    assert ml.fit_concurrently(fits, max_workers=3) == [100, 50, 20, 10]
+
+    def broken():
+        raise ValueError("boom")
+
+    with pytest.raises(ValueError):
+        ml.fit_concurrently([fits[0], broken])
