@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.wordhash import ALPHANUMERIC, word_hashes
@@ -25,8 +25,9 @@ SHARD_WORDS = 500_000
 #: Benchmark characters searched in one pass; a larger benchmark takes further passes.
 BLOCK_CHARS = 32_000_000
 
-MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())]))
-SCHEMA = "doc_id long, text string, n_words long, matches array<struct<item_id: long, start: long, length: long>>"
+FOUND = pa.struct([("n_words", pa.int64()),
+                   ("matches", pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())])))])
+FOUND_SCHEMA = "struct<n_words: long, matches: array<struct<item_id: long, start: long, length: long>>>"
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
@@ -120,51 +121,53 @@ class Benchmark:
         return found
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Verbatim matches of ``window`` words or more between documents and benchmark texts.
-
-    Returns ``doc_id``, ``n_words`` and ``matches``: for each longest match the ``item_id``, the
-    first word's position in the document and the number of words. Words are runs
-    of letters, digits and non-ASCII characters, with A-Z lower-cased. A benchmark
-    text of fewer words matches as a whole; one without words never does. A null
-    text has no words. Rows that share an id are searched each for itself.
+def find_matches(spark: SparkSession, text: str, items: list[tuple], window: int) -> Column:
+    """Number of words of each text in column ``text``, and its longest matches with ``items``."""
+    shared = spark.sparkContext.broadcast(items)
+
+    @F.arrow_udf(FOUND_SCHEMA)
+    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        suffixes = Benchmark(shared.value, window)
+        for texts in batches:
+            counts, matches, shard, held = [], [], [], 0
+            for text in texts:
+                shard.append(word_hashes(text.as_py(), ALPHANUMERIC))
+                counts.append(len(shard[-1]))
+                held += counts[-1]
+                if held >= SHARD_WORDS:
+                    matches += suffixes.matches(shard, window)
+                    shard, held = [], 0
+            matches += suffixes.matches(shard, window)
+            yield pa.array([{"n_words": n, "matches": m} for n, m in zip(counts, matches)], FOUND)
+
+    # Called non-deterministic so that a filter on the matches does not search twice.
+    return match.asNondeterministic()(text)
+
+
+def with_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """Every row of ``docs`` as a struct ``row``, beside the verbatim matches of its text.
+
+    ``n_words`` counts the words of the text, and ``matches`` holds for each longest match of ``window``
+    words or more the ``item_id``, the first word's position in the document (``start``) and the
+    number of words (``length``). Words are runs of letters, digits and non-ASCII characters,
+    with A-Z lower-cased. A benchmark text of fewer words matches as a whole; one
+    without words never does. A null text has no words.
     """
     spark = docs.sparkSession
     ship_code(spark)
-    found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.lit(0).cast("long").alias("n_words"),
-                        F.array().cast("array<struct<item_id: long, start: long, length: long>>").alias("matches"))
-
-    def searched(block: list[tuple], last: bool) -> DataFrame:
-        shared = spark.sparkContext.broadcast(block)
-
-        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            suffixes = Benchmark(shared.value, window)
-            for batch in batches:
-                counts, matches, shard, held = [], [], [], 0
-                for text in batch.column("text"):
-                    shard.append(word_hashes(text.as_py(), ALPHANUMERIC))
-                    counts.append(len(shard[-1]))
-                    held += counts[-1]
-                    if held >= SHARD_WORDS:
-                        matches += suffixes.matches(shard, window)
-                        shard, held = [], 0
-                matches += suffixes.matches(shard, window)
-                matches = [old + new for old, new in zip(batch.column("matches").to_pylist(), matches)]
-                text = pa.nulls(len(counts), pa.string()) if last else batch.column("text")
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), text, pa.array(counts, pa.int64()), pa.array(matches, MATCHES)],
-                    names=["doc_id", "text", "n_words", "matches"])
-
-        return found.mapInArrow(match, SCHEMA)
-
-    # The benchmark arrives in blocks of bounded size, one broadcast and one pass over the stream of documents each.
-    block, held = [], 0
+    # The benchmark arrives in blocks of bounded size, one broadcast and one search each.
+    found, block, held = [], [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator():
         block.append(tuple(row))
         held += len(row.text or "")
         if held >= BLOCK_CHARS:
-            found, block, held = searched(block, last=False), [], 0
-    return searched(block, last=True).drop("text")
+            found.append(find_matches(spark, "text", block, window))
+            block, held = [], 0
+    found.append(find_matches(spark, "text", block, window))
+    names = [f"found_{i}" for i in range(len(found))]
+    return (docs.select(F.struct(*docs.columns).alias("row"), "text")
+            .select("row", *[column.alias(name) for name, column in zip(names, found)])
+            .select("row", F.col("found_0.n_words").alias("n_words"), F.concat(*[F.col(f"{name}.matches") for name in names]).alias("matches")))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -181,16 +184,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
         lambda seen: seen["n"])
     items = F.array_sort(F.array_distinct(F.transform(F.filter("matches", lambda m: m["item_id"].isNotNull()),
                                                       lambda m: m["item_id"].cast("string"))))
-    return (benchmark_matches(docs, benchmark, window)
-            .select("doc_id", "n_words", covered.alias("n_hit"), items.alias("items"))
+    return (with_matches(docs.select("doc_id", "text"), benchmark, window)
+            .select(F.col("row.doc_id").cast("long").alias("doc_id"), "n_words", covered.alias("n_hit"), items.alias("items"))
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), "items",
                     (F.col("n_hit") > 0).alias("contaminated")))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Rows of ``docs`` that hold no benchmark passage.
-
-    An id goes if any of its texts holds one. Rows without an id stay, as no result can name them.
-    """
-    affected = contamination(docs, benchmark, window).filter("contaminated").select("doc_id").distinct()
-    return docs.join(affected, "doc_id", "left_anti").select(*docs.columns)
+    """Rows of ``docs`` whose text holds no benchmark passage."""
+    return with_matches(docs, benchmark, window).filter(F.size("matches") == 0).select("row.*")

@@ -37,7 +37,7 @@ HAS_ID, WIDE = 1, 2
 MASK_DELTA = 0xA282EAD8
 
 #: Pieces whose ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 150_000
 
 INDEX_SCHEMA = "part int, file string, doc_id long, offset long, length long, n_tokens long"
 INDEX_TYPES = {"part": pa.int32(), "file": pa.string(), "doc_id": pa.int64(), "offset": pa.int64(),
@@ -116,9 +116,9 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Packed ids of each text, in order."""
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
         for text in texts:
+            if len(self.known) > REMEMBERED_PIECES:
+                self.known.clear()
             if not text:
                 yield b""
             elif not self.cuts or self.whole.search(text):
@@ -133,7 +133,7 @@ class TextEncoder:
                 yield self._encode([first])[0] + b"".join(map(self.known.__getitem__, pieces))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json)
 
@@ -203,9 +203,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                             rows = []
                 yield to_batch(rows, READ_TYPES)
 
-    table = spark.createDataFrame([(row.file, int(start)) for row, start in zip(files, starts)],
-                                  "file string, start long")
-    return table.repartition(len(files)).mapInArrow(read, schema)
+    table = spark.createDataFrame(pa.table({"file": [row.file for row in files], "start": starts[:-1]}))
+    return table.coalesce(1).repartition(len(files)).mapInArrow(read, schema)
 
 
 def token_records(spark: SparkSession, docs: DataFrame, tokenizer_file: str) -> DataFrame:

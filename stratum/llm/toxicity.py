@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from stratum.llm.store import to_batch
 from stratum.session import ensure_checkpoint_dir, ship_code
@@ -115,21 +116,19 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = 5_000, surprise: float
     return {row.term: row.odds for row in top}
 
 
-def text_features(docs: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """``docs`` with its text replaced by the vector ``features``; other columns must be plain."""
-    ship_code(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-    others = [c for c in docs.columns if c != "text"]
+def text_features(spark: SparkSession, text: str, weights: dict[str, float]) -> Column:
+    """The feature vector of each whole text in column ``text``."""
+    ship_code(spark)
+    shared = spark.sparkContext.broadcast(weights)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = Lexicon(shared.value)
-        for batch in batches:
-            values = pa.array([features(text.as_py(), lexicon) for text in batch.column("text")], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), values], names=[*others, "values"])
+        for texts in batches:
+            yield pa.array([features(x.as_py(), lexicon) for x in texts], pa.list_(pa.float64()))
 
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in docs.select(*others).dtypes)
-    found = docs.select(*others, "text").mapInArrow(describe, f"{schema}, values array<double>")
-    return found.select(*others, array_to_vector("values").alias("features"))
+    # Called non-deterministic so that a filter on the score does not compute the features twice.
+    return array_to_vector(describe.asNondeterministic()(text))
 
 
 @dataclass
@@ -158,8 +157,8 @@ def fit_toxicity(labelled: DataFrame, most_documents: int = 16_000) -> ToxicityM
     sample = usable.filter(place < int(share * (1 << 30))).checkpoint()
     weights = learn_lexicon(sample)
     # The features of a bounded sample are small: a few partitions keep the many short passes of boosting cheap.
-    rows = (text_features(sample.withColumn("calibrates", F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(5)) == 0), weights)
-            .withColumn("label", F.col("label").cast("double")).repartition(4).checkpoint())
+    rows = (sample.select((F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(5)) == 0).alias("calibrates"), F.col("label").cast("double").alias("label"),
+                          text_features(spark, "text", weights).alias("features")).repartition(4).checkpoint())
     labels = {(row.calibrates, row.label) for row in rows.select("calibrates", "label").distinct().collect()}
     if len(labels) < 4:
         present = {label for _, label in labels}
@@ -171,21 +170,22 @@ def fit_toxicity(labelled: DataFrame, most_documents: int = 16_000) -> ToxicityM
     return ToxicityModel(weights, 0.0, trees, IsotonicRegression(featuresCol="raw", predictionCol="score").fit(scored))
 
 
+def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Every row of ``docs`` as a struct ``row``, beside the ``score`` of its text."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    if model.trees is None:
+        return rows.select("row", F.lit(float(model.constant)).alias("score"))
+    rows = rows.select("row", text_features(docs.sparkSession, "text", model.weights).alias("features"))
+    raw = model.trees.transform(rows).select("row", vector_to_array("probability")[1].alias("raw"))
+    return model.calibration.transform(raw).select("row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score and decision for every whole text: ``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on)."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    if model.trees is None:
-        scored = texts.select("doc_id", F.lit(float(model.constant)).alias("score"))
-    else:
-        raw = model.trees.transform(text_features(texts, model.weights)).select("doc_id", vector_to_array("probability")[1].alias("raw"))
-        scored = model.calibration.transform(raw).select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return (with_scores(docs.select("doc_id", "text"), model)
+            .select(F.col("row.doc_id").cast("long").alias("doc_id"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 
 
 def civil_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Rows of ``docs`` that the model does not reject.
-
-    An id goes if any of its texts is rejected. Rows without an id stay, as no result can name them.
-    """
-    rejected = score_toxicity(docs, model).filter("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """Rows of ``docs`` that the model does not reject, each judged by its own text."""
+    return with_scores(docs, model).filter("score < 0.5").select("row.*")

@@ -176,7 +176,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                             rows = []
                 yield to_batch(rows, READ_TYPES)
 
-    return spark.createDataFrame([(row.file,) for row in files], "file string").repartition(len(files)).mapInArrow(read, READ_SCHEMA)
+    table = spark.createDataFrame(pa.table({"file": [row.file for row in files]}))
+    return table.coalesce(1).repartition(len(files)).mapInArrow(read, READ_SCHEMA)
 
 
 def frame_rows(data: bytes) -> list[tuple]:

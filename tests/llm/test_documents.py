@@ -241,10 +241,10 @@ def test_contamination_in_blocks_and_shards(spark, monkeypatch):
         found = decontaminate.contamination(docs, benchmark).collect()
         got = [(r.doc_id, r.n_words, r.n_hit, r.n_items, r.contaminated, hashlib.sha256(",".join(r["items"]).encode()).hexdigest()) for r in found]
         assert sorted(got, key=str) == expected
-    longest = {m.item_id: m.length for m in decontaminate.benchmark_matches(docs, benchmark).filter("doc_id = 8 and n_words > 1").first().matches}
+    longest = {m.item_id: m.length for m in decontaminate.with_matches(docs, benchmark).filter("row.doc_id = 8 and n_words > 1").first().matches}
     assert longest == {1: 12, 5: 12}
     clean = decontaminate.clean_documents(docs, benchmark)
     assert clean.columns == docs.columns
-    assert sorted(r.doc_id for r in clean.collect() if r.doc_id) == [3, 4, 5, 7]
+    assert sorted(r.doc_id for r in clean.collect() if r.doc_id) == [3, 4, 5, 7, 8]
     assert decontaminate.contamination(docs, benchmark.limit(0)).filter("contaminated").count() == 0
     assert decontaminate.contamination(docs.limit(0), benchmark).count() == 0
