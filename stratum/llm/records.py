@@ -16,6 +16,7 @@ that a shuffled reader can fetch single documents.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 import zlib
@@ -37,7 +38,10 @@ HAS_ID, WIDE = 1, 2
 MASK_DELTA = 0xA282EAD8
 
 #: Pieces whose ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_PIECES = 150_000
+REMEMBERED_PIECES = 700_000
+
+#: Marks that end a piece and are encoded apart from the word before them.
+MARKS = ".,;:!?"
 
 INDEX_SCHEMA = "part int, file string, doc_id long, offset long, length long, n_tokens long"
 INDEX_TYPES = {"part": pa.int32(), "file": pa.string(), "doc_id": pa.int64(), "offset": pa.int64(),
@@ -87,50 +91,79 @@ def read_frames(stream) -> Iterator[bytes]:
         yield payload
 
 
-class TextEncoder:
+def visible_bytes() -> dict[int, str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if visible, else one from U+0100 on."""
+    hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class DependentPiece(Exception):
+    """A piece of text whose tokens depend on what stands around it."""
+
+
+class TextEncoder(dict):
     """Packed token ids of texts, equal to the tokenizer's own and faster on prose.
 
     A byte-level tokenizer never joins text across a single space or line break
-    between two other characters. Texts without doubled white space are
-    therefore cut there, and each distinct piece is encoded once. All other
-    texts and tokenizers go through the tokenizer whole.
+    between two other characters, nor a word with the marks after it. Texts are
+    therefore cut there, and this dictionary remembers the ids of each distinct
+    piece, with the space or line break before it. Texts with other white space,
+    and other tokenizers, take their texts whole.
     """
 
     def __init__(self, tokenizer_json: str):
+        # Spark runs a task on each core already. The tokenizer reads this setting.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model, self.visible = self.tokenizer.model, visible_bytes()
         config = json.loads(tokenizer_json)
         before = config.get("pre_tokenizer") or {}
-        self.cuts = (config.get("normalizer") is None and before.get("type") == "ByteLevel"
-                     and before.get("use_regex", True) and not before.get("add_prefix_space", True))
-        added = [re.escape(token["content"]) for token in config.get("added_tokens", [])]
-        self.whole = re.compile("|".join([r"\s\s", r"\A\s", r"\s\Z", r"[^\S \n]", *added]))
+        added = [token["content"] for token in config.get("added_tokens", [])]
+        self.cuts = (config.get("normalizer") is None and before.get("type") == "ByteLevel" and before.get("use_regex", True)
+                     and not before.get("add_prefix_space", True) and not re.search(r"\s", "".join(added)))
+        # Nothing between two white spaces, white space of other kinds, and added tokens.
+        self.dependent = re.compile("|".join([r"\A\n?\Z", r"[^\S\n]", *map(re.escape, added)])).search
         self.wide = self.tokenizer.get_vocab_size(with_added_tokens=True) > 1 << 16
-        self.dtype = np.dtype("<u4" if self.wide else "<u2")
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+        self.width = "I" if self.wide else "H"
+        self.marks = lru_cache(maxsize=10_000)(self.whole)
+
+    def pack(self, ids: list[int]) -> bytes:
+        """Token ids as little-endian integers."""
+        return struct.pack(f"<{len(ids)}{self.width}", *ids)
+
+    def whole(self, text: str) -> bytes:
+        """Ids of a text by the tokenizer itself."""
+        return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids) if text else b""
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.dependent(piece):
+            raise DependentPiece
+        word = piece.rstrip(MARKS)
+        if word != piece and word[-1:].isalnum():
+            ids = self[word] + self.marks(piece[len(word):])
+        elif piece.isalpha():
+            # Letters are one unit for the tokenizer: its model can take them directly.
+            spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.visible)
+            ids = self.pack([token.id for token in self.model.tokenize(self.visible[32] + spelled)])
+        else:
+            ids = self.whole(piece if piece[0] == "\n" else " " + piece)
+        self[piece] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Packed ids of each text, in order."""
         for text in texts:
-            if len(self.known) > REMEMBERED_PIECES:
-                self.known.clear()
-            if not text:
-                yield b""
-            elif not self.cuts or self.whole.search(text):
-                yield self._encode([text])[0]
-            else:
-                # Each piece carries the space or line break before it; the first has none.
-                first, *pieces = text.replace("\n", " \n").split(" ")
-                new = [p for p in set(pieces) if p not in self.known]
-                if new:
-                    spaced = [p if p[0] == "\n" else " " + p for p in new]
-                    self.known.update(zip(new, self._encode(spaced)))
-                yield self._encode([first])[0] + b"".join(map(self.known.__getitem__, pieces))
+            if len(self) > REMEMBERED_PIECES:
+                self.clear()
+            first, *pieces = text.replace("\n", " \n").split(" ") if self.cuts else [""]
+            try:
+                if self.dependent(first):
+                    raise DependentPiece
+                yield self.whole(first) + b"".join(map(self.__getitem__, pieces))
+            except DependentPiece:
+                yield self.whole(text)
 
 
 @lru_cache(maxsize=1)
@@ -156,7 +189,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
-        end = np.array([end_id], encoder.dtype).tobytes()
+        end = encoder.pack([end_id])
         with TaskFile(files, ".rec") as out:
             for batch in batches:
                 rows = []
@@ -164,7 +197,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
                 for doc_id, ids in zip(batch.column("doc_id").to_pylist(), ids_of):
                     record = document_record(doc_id, ids + end, encoder.wide)
                     rows.append((out.part, out.name, doc_id, out.write(record), len(record),
-                                 (len(ids) + len(end)) // encoder.dtype.itemsize))
+                                 len(ids) // len(end) + 1))
                 yield to_batch(rows, INDEX_TYPES)
 
     ordered = (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
