@@ -122,7 +122,8 @@ class TextEncoder(dict):
         before = config.get("pre_tokenizer") or {}
         added = [token["content"] for token in config.get("added_tokens", [])]
         self.cuts = (config.get("normalizer") is None and before.get("type") == "ByteLevel" and before.get("use_regex", True)
-                     and not before.get("add_prefix_space", True) and not re.search(r"\s", "".join(added)))
+                     and not before.get("add_prefix_space", True)
+                     and all(re.search(rf"[^\w\s{MARKS}]", token) and not re.search(r"\s", token) for token in added))
         # Nothing between two white spaces, white space of other kinds, and added tokens.
         self.dependent = re.compile("|".join([r"\A\n?\Z", r"[^\S\n]", *map(re.escape, added)])).search
         self.wide = self.tokenizer.get_vocab_size(with_added_tokens=True) > 1 << 16
@@ -138,15 +139,15 @@ class TextEncoder(dict):
         return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids) if text else b""
 
     def __missing__(self, piece: str) -> bytes:
-        if self.dependent(piece):
-            raise DependentPiece
         word = piece.rstrip(MARKS)
-        if word != piece and word[-1:].isalnum():
-            ids = self[word] + self.marks(piece[len(word):])
-        elif piece.isalpha():
+        if piece.isalpha():
             # Letters are one unit for the tokenizer: its model can take them directly.
             spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.visible)
             ids = self.pack([token.id for token in self.model.tokenize(self.visible[32] + spelled)])
+        elif word != piece and word.isalpha():
+            ids = self[word] + self.marks(piece[len(word):])
+        elif self.dependent(piece):
+            raise DependentPiece
         else:
             ids = self.whole(piece if piece[0] == "\n" else " " + piece)
         self[piece] = ids
