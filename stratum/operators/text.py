@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,34 +105,6 @@ def token_sequences(docs: DataFrame, id_col: str, tokens: str, max_len: int,
                            F.array_repeat(F.lit(0), max_len)).alias("sequence"))
 
 
-def subword_encode(docs: DataFrame, text: str, tokenizer_path: str, max_len: int = 256) -> DataFrame:
-    """Padded subword ids and attention mask per text, with the caller's tokenizer file.
-
-    The tokenizer (a ``tokenizers`` JSON file readable on every executor) is
-    loaded once per Python worker and applied to Arrow batches of texts.
-    """
-    schema = "struct<input_ids:array<int>,attention_mask:array<int>>"
-
-    @F.pandas_udf(schema)
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        from tokenizers import Tokenizer
-
-        tok = _TOKENIZERS.get(tokenizer_path)
-        if tok is None:
-            tok = _TOKENIZERS[tokenizer_path] = Tokenizer.from_file(tokenizer_path)
-        ids, masks = [], []
-        for t in texts.fillna(""):
-            e = tok.encode(t).ids[:max_len]
-            ids.append(e + [0] * (max_len - len(e)))
-            masks.append([1] * len(e) + [0] * (max_len - len(e)))
-        return pd.DataFrame({"input_ids": ids, "attention_mask": masks})
-
-    return docs.withColumn("encoded", encode(F.col(text)))
-
-
-_TOKENIZERS: dict = {}
-
-
 def pooled_text_vectors(docs: DataFrame, tokens: str, dim: int = 16, seed: int = 42,
                         out: str = "text_vec"):
     """Mean of learned word vectors per text (Word2Vec averages its words' vectors).

@@ -195,21 +195,27 @@ def price_pipeline(max_depth: int = 3, max_iter: int = 50, step: float = 0.05) -
                             stringOrderType="alphabetAsc")
     inputs = ["region_idx" if c == "region" else c for c in MODEL_FEATURES] + ["region_unit"]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+    # Leaves of fewer adverts than this would follow noise.
     gbt = GBTRegressor(featuresCol="features", labelCol="ratio", predictionCol="ratio_pred",
                        maxDepth=max_depth, maxIter=max_iter, stepSize=step, seed=42,
-                       subsamplingRate=0.8, maxBins=64)
+                       subsamplingRate=0.8, maxBins=64, minInstancesPerNode=100, lossType="absolute", weightCol="ratio_weight")
     return Pipeline(stages=[indexer, assembler, gbt])
 
 
 def region_unit_stage(train: DataFrame) -> SQLTransformer:
     """A fitted step adding each row's regional median unit price from the training rows.
 
+    The median is weighted by 1 / unit price, which makes its percentage error least.
+
     Regions form a small code list, so the medians are written into the
     step's SQL as a literal map; regions unseen in training get the overall
     training median. Saved with the pipeline, the step scores new rows alone.
     """
-    meds = train.groupBy("region").agg(F.percentile("unit", F.lit(0.5)).alias("m")).collect()
-    overall = train.agg(F.percentile("unit", F.lit(0.5))).first()[0]
+    # Weights must be whole numbers: with this unit they keep four digits or more.
+    weight = F.greatest(F.round(F.lit(1e10) / F.col("unit")).cast("long"), F.lit(1))
+    median = F.percentile("unit", F.lit(0.5), weight).alias("m")
+    meds = train.groupBy("region").agg(median).collect()
+    overall = train.agg(median).first()[0]
     pairs = ", ".join(f"{int(r['region'])}, {float(r['m'])!r}" for r in meds
                       if r["region"] is not None)
     lookup = f"element_at(map({pairs}), region)" if pairs else "CAST(NULL AS DOUBLE)"
@@ -221,8 +227,8 @@ def region_unit_stage(train: DataFrame) -> SQLTransformer:
 def _fit_price_model(spark: SparkSession, data_dir: str):
     """Fit the unit-price pipeline on training rows; returns (all rows, fitted model).
 
-    The trees learn the log ratio of a listing's unit price to its regional
-    training median, so the regional median is the starting point and the
+    The trees learn the ratio of a listing's unit price to its regional
+    training median, for the least percentage error, so the regional median is the starting point and the
     other features correct it; the last step turns the ratio back into a
     unit price.
     """
@@ -232,13 +238,14 @@ def _fit_price_model(spark: SparkSession, data_dir: str):
 
 def fit_price_model(train: DataFrame, max_depth: int = 3, max_iter: int = 50,
                     step: float = 0.05) -> PipelineModel:
-    """The fitted unit-price model: regional-median step, boosted trees on the log ratio to
+    """The fitted unit-price model: regional-median step, boosted trees on the ratio to
     it, and the step turning the ratio back into a unit price (``unit_pred``)."""
     offset = region_unit_stage(train)
     inner = price_pipeline(max_depth, max_iter, step).fit(
-        offset.transform(train).withColumn("ratio", F.log(F.col("unit") / F.col("region_unit"))))
+        offset.transform(train).withColumn("ratio", F.col("unit") / F.col("region_unit"))
+        .withColumn("ratio_weight", 1 / F.col("ratio")))
     back = SQLTransformer(
-        statement="SELECT *, exp(ratio_pred) * region_unit AS unit_pred FROM __THIS__")
+        statement="SELECT *, ratio_pred * region_unit AS unit_pred FROM __THIS__")
     return PipelineModel(stages=[offset, *inner.stages, back])
 
 

@@ -120,9 +120,10 @@ def quote_next_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     Prices (closes, Bollinger bands, target) are min-max scaled per ticker by
     the training rows' close range, volumes by their training range, MACD
     lines by the close range too; the scaling statistics come from training
-    rows only and reach the rows through a join on the ticker. The model fits
-    the scaled move from today's close, and predictions are unscaled back to
-    price units.
+    rows only and reach the rows through a join on the ticker. A ticker without
+    training rows takes the mean range of all others, relative to its own last
+    close and volume. The model fits the scaled move from today's close, and
+    predictions are unscaled back to price units.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
@@ -138,14 +139,16 @@ def quote_next_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.array_min("closes")).alias("c_lo"), F.max(F.array_max("closes")).alias("c_hi"),
         F.min(F.array_min("vols")).alias("v_lo"), F.max(F.array_max("vols")).alias("v_hi"),
         F.avg(F.col("target") - last).alias("_drift"))
-    rng_c = F.greatest(F.col("c_hi") - F.col("c_lo"), F.lit(1e-9))
-    rng_v = F.greatest((F.col("v_hi") - F.col("v_lo")).cast("double"), F.lit(1.0))
+    last_vol = F.element_at("vols", -1)
+    usual = scale.agg(F.avg(F.try_divide(F.col("c_hi") - F.col("c_lo"), F.col("c_hi"))).alias("close"),
+                      F.avg(F.try_divide(F.col("v_hi") - F.col("v_lo"), F.col("v_hi"))).alias("vol")).first()
+    rng_c = F.greatest(F.coalesce(F.col("c_hi") - F.col("c_lo"), last * F.lit(usual.close)), F.lit(1e-9))
+    rng_v = F.greatest(F.coalesce((F.col("v_hi") - F.col("v_lo")).cast("double"), last_vol * F.lit(usual.vol)), F.lit(1.0))
 
     def sc(c):
-        return (c - F.col("c_lo")) / rng_c
+        return (c - F.coalesce("c_lo", F.lit(0.0))) / rng_c
 
     feats = {f"c{i}": sc(F.col("closes")[i]) - sc(last) for i in range(LOOKBACK - 1)}
-    last_vol = F.element_at("vols", -1)
     feats.update({f"v{i}": (F.col("vols")[i] - last_vol) / rng_v for i in range(LOOKBACK - 1)})
     feats.update({
         "rsi_f": F.coalesce(F.col("rsi") / 100.0 - 0.5, F.lit(0.0)),
@@ -153,12 +156,11 @@ def quote_next_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         "bb_w": F.coalesce((F.col("bb_up") - F.col("bb_low")) / rng_c, F.lit(0.0)),
         "dif_f": F.coalesce(F.col("dif") / rng_c, F.lit(0.0)),
         "sig_f": F.coalesce(F.col("signal") / rng_c, F.lit(0.0)),
-        "drift": F.col("_drift") / rng_c})
-    data = rows.join(scale, "ticker").select(
+        "drift": F.coalesce("_drift", F.lit(0.0)) / rng_c})
+    data = rows.join(scale, "ticker", "left").select(
         "ticker", "trade_date", "target", "is_test", last.alias("today"),
-        "c_lo", rng_c.alias("rng"), *[e.alias(n) for n, e in feats.items()],
+        rng_c.alias("rng"), *[e.alias(n) for n, e in feats.items()],
         (sc(F.col("target")) - sc(last)).alias("move"))
-    data = data.where(F.col("c_lo").isNotNull())
     asm = VectorAssembler(inputCols=list(feats), outputCol="features", handleInvalid="keep")
     model = LinearRegression(labelCol="move", regParam=0.01, elasticNetParam=0.5).fit(
         asm.transform(data.where(~F.col("is_test"))))

@@ -94,9 +94,9 @@ def _tokens(t: str) -> list[str]:
 
 
 def test_text_token_sequences(spark, folder):
-    got = texts.text_token_sequences(spark, folder).toPandas().set_index("text_id")["sequence"]
+    got = texts.text_token_sequences(spark, folder).toPandas().set_index(["corpus", "text_id"])["sequence"]
     one = texts._one_per_id(texts._texts(spark, folder)).toPandas()
-    toks = {r.text_id: _tokens(r.text) for r in one.itertuples()}
+    toks = {(r.corpus, r.text_id): _tokens(r.text) for r in one.itertuples()}
     lengths = np.array([len(v) for v in toks.values()], dtype=float)
     cap = max(1, int(math.floor(lengths.mean() + 2 * lengths.std(ddof=1))))
     freq = pd.Series([w for v in toks.values() for w in v]).value_counts()

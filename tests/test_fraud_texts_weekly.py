@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from stratum.plans import fraud, texts, weekly
 from tests.oracle import assert_same, duckdb_frame
@@ -108,13 +109,14 @@ def test_weekly_unpivot_cumulative_matches_sql(spark, odd):
                 weekly.WEEKLY_UNPIVOT_CUMULATIVE_SQL, odd)
 
 
-def test_term_tfidf_brute_force(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_term_tfidf_brute_force(spark, folder, request):
     import re
     from collections import Counter
 
-    got = texts.term_tfidf(spark, sf0001).toPandas()
-    t = duckdb_frame("SELECT text_id, arg_min(corpus, text) AS corpus, min(text) AS text "
-                     "FROM labelled_texts GROUP BY text_id", sf0001)
+    folder = request.getfixturevalue(folder)
+    got = texts.term_tfidf(spark, folder).toPandas()
+    t = duckdb_frame("SELECT corpus, text_id, min(text) AS text FROM labelled_texts GROUP BY ALL", folder)
     for corpus, docs in t.groupby("corpus"):
         counts = {}
         for tid, text in zip(docs.text_id, docs.text):

@@ -63,6 +63,14 @@ def test_next_step_forecast_beats_persistence(spark, sf001):
     assert (m.prediction - m.target).abs().mean() < (today - m.target).abs().mean()
 
 
+def test_next_step_forecast_covers_every_test_day(spark, sf01):
+    """Also those of shares without any training row."""
+    got = quotes.quote_next_step_forecast(spark, sf01).toPandas()
+    days = quotes.market_features(spark, sf01).where("is_test").select("ticker", "trade_date")
+    want = quotes.quote_lookback_windows(spark, sf01).join(days, ["ticker", "trade_date"]).count()
+    assert len(got) == want and got.prediction.notna().all()
+
+
 def test_stationarity_flags_constant_and_short_series(spark, sf001):
     got = quotes.quote_stationarity(spark, sf001).toPandas()
     assert got.ticker.is_unique
