@@ -185,7 +185,7 @@ def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("price_abs") / F.col("area")).alias("unit"), _is_test().alias("is_test"))
 
 
-def price_pipeline(max_depth: int = 3, max_iter: int = 50, step: float = 0.05) -> Pipeline:
+def price_pipeline(max_depth: int = 3, max_iter: int = 50, step: float = 0.05, loss: str = "absolute") -> Pipeline:
     """Region index, assembler and boosted trees predicting price per m2.
 
     The region is indexed as a category (unseen regions get their own slot).
@@ -198,21 +198,21 @@ def price_pipeline(max_depth: int = 3, max_iter: int = 50, step: float = 0.05) -
     # Leaves of fewer adverts than this would follow noise.
     gbt = GBTRegressor(featuresCol="features", labelCol="ratio", predictionCol="ratio_pred",
                        maxDepth=max_depth, maxIter=max_iter, stepSize=step, seed=42,
-                       subsamplingRate=0.8, maxBins=64, minInstancesPerNode=100, lossType="absolute", weightCol="ratio_weight")
+                       subsamplingRate=0.8, maxBins=64, minInstancesPerNode=100, lossType=loss, weightCol="ratio_weight")
     return Pipeline(stages=[indexer, assembler, gbt])
 
 
-def region_unit_stage(train: DataFrame) -> SQLTransformer:
+def region_unit_stage(train: DataFrame, percentage: bool = True) -> SQLTransformer:
     """A fitted step adding each row's regional median unit price from the training rows.
 
-    The median is weighted by 1 / unit price, which makes its percentage error least.
+    With ``percentage`` the median is weighted by 1 / unit price, which makes its percentage error least.
 
     Regions form a small code list, so the medians are written into the
     step's SQL as a literal map; regions unseen in training get the overall
     training median. Saved with the pipeline, the step scores new rows alone.
     """
     # Weights must be whole numbers: with this unit they keep four digits or more.
-    weight = F.greatest(F.round(F.lit(1e10) / F.col("unit")).cast("long"), F.lit(1))
+    weight = F.greatest(F.round(F.lit(1e10) / F.col("unit")).cast("long"), F.lit(1)) if percentage else F.lit(1)
     median = F.percentile("unit", F.lit(0.5), weight).alias("m")
     meds = train.groupBy("region").agg(median).collect()
     overall = train.agg(median).first()[0]
@@ -237,13 +237,17 @@ def _fit_price_model(spark: SparkSession, data_dir: str):
 
 
 def fit_price_model(train: DataFrame, max_depth: int = 3, max_iter: int = 50,
-                    step: float = 0.05) -> PipelineModel:
+                    step: float = 0.05, percentage: bool = True) -> PipelineModel:
     """The fitted unit-price model: regional-median step, boosted trees on the ratio to
-    it, and the step turning the ratio back into a unit price (``unit_pred``)."""
-    offset = region_unit_stage(train)
-    inner = price_pipeline(max_depth, max_iter, step).fit(
-        offset.transform(train).withColumn("ratio", F.col("unit") / F.col("region_unit"))
-        .withColumn("ratio_weight", 1 / F.col("ratio")))
+    it, and the step turning the ratio back into a unit price (``unit_pred``).
+
+    It aims at the least percentage error, or without ``percentage`` at the least squared error.
+    """
+    offset = region_unit_stage(train, percentage)
+    ratio = F.col("unit") / F.col("region_unit")
+    inner = price_pipeline(max_depth, max_iter, step, "absolute" if percentage else "squared").fit(
+        offset.transform(train).withColumn("ratio", ratio)
+        .withColumn("ratio_weight", 1 / ratio if percentage else F.lit(1.0)))
     back = SQLTransformer(
         statement="SELECT *, ratio_pred * region_unit AS unit_pred FROM __THIS__")
     return PipelineModel(stages=[offset, *inner.stages, back])
@@ -393,7 +397,7 @@ def grid_search(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame
     rows = _model_rows(spark, data_dir).withColumn(
         "fold", F.pmod(hash_bucket(11, "listing_id"), F.lit(folds)).cast("int")).checkpoint()
     def fold_rmse(depth: int, step: float, f: int):
-        model = fit_price_model(rows.where(F.col("fold") != f), depth, 30, step)
+        model = fit_price_model(rows.where(F.col("fold") != f), depth, 30, step, percentage=False)
         held = model.transform(rows.where(F.col("fold") == f))
         return held.agg(F.sqrt(F.avg((F.col("unit_pred") - F.col("unit")) ** 2))).first()[0]
 
@@ -412,7 +416,7 @@ def grid_search(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame
     best = min(ranked, key=lambda r: (r[2], r[0], r[1])) if ranked else None
     refit_rmse = None
     if best is not None:
-        refit = fit_price_model(rows, best[0], 30, best[1]).transform(rows)
+        refit = fit_price_model(rows, best[0], 30, best[1], percentage=False).transform(rows)
         refit_rmse = float(refit.agg(F.sqrt(F.avg((F.col("unit_pred") - F.col("unit")) ** 2))).first()[0])
     out = [(d, s_, m, sd, refit_rmse if (d, s_) == (best[0], best[1]) else None,
             best is not None and (d, s_) == (best[0], best[1])) for d, s_, m, sd in results]
