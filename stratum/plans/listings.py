@@ -74,21 +74,28 @@ def clean_listings(raw: DataFrame) -> DataFrame:
 
 
 def removed_listings(raw: DataFrame) -> DataFrame:
-    """Rows the cleaning drops, with a reason: repeat copies and out-of-range adverts."""
-    kept_copy = latest_copy(raw)
-    full = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_c"))
-    cond = [full[c].eqNullSafe(kept_copy[c]) for c in raw.columns]
-    repeats = (full.join(kept_copy.withColumn("_kept", F.lit(True)), cond, "left")
-               .select(*[full[c] for c in raw.columns],
-                       (full["_c"] - F.when(F.col("_kept"), 1).otherwise(0)).alias("n_removed"))
-               .where(F.col("n_removed") > 0).withColumn("reason", F.lit("repeat")))
-    rows = kept_copy.withColumn("price_abs", F.abs("price"))
-    unit = F.col("price_abs") / F.col("area")
-    reason = (F.when(~F.col("area").between(*AREA_RANGE), "area")
-              .when(~F.col("price_abs").between(*PRICE_RANGE), "price")
-              .when(~unit.between(*UNIT_PRICE_RANGE), "unit_price"))
-    out_of_range = rows.where(~_in_range(rows)).select(
-        *raw.columns, F.lit(1).cast("long").alias("n_removed"), reason.alias("reason"))
+    """Every stored row that cleaning drops, one row each, with the first reason that applies.
+
+    ``repeat`` marks all copies of an advert but the preferred one. A preferred copy goes for
+    its ``area``, ``price`` or ``unit_price``; a missing value counts as out of range.
+    """
+    preferred = latest_copy(raw)
+    stored = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    same = [stored[c].eqNullSafe(preferred[c]) for c in raw.columns]
+    spare = (F.col("_n") - F.when(F.col("_preferred"), 1).otherwise(0)).cast("int")
+    repeats = (stored.join(preferred.withColumn("_preferred", F.lit(True)), same, "left")
+               .select(*[stored[c] for c in raw.columns], F.lit("repeat").alias("reason"),
+                       F.explode(F.array_repeat(F.lit(1), spare)).alias("_copy")).drop("_copy"))
+    price = F.abs("price")
+
+    def outside(value: Column, bounds: tuple[int, int]) -> Column:
+        return ~F.coalesce(value.between(*bounds), F.lit(False))
+
+    reason = (F.when(outside(F.col("area"), AREA_RANGE), "area")
+              .when(outside(price, PRICE_RANGE), "price")
+              .when(outside(price / F.col("area"), UNIT_PRICE_RANGE), "unit_price"))
+    out_of_range = preferred.select(*raw.columns, reason.alias("reason")).where(
+        F.col("reason").isNotNull())
     return repeats.unionByName(out_of_range)
 
 
@@ -107,6 +114,14 @@ def listing_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
 
 
+def listing_removed_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw advert rows that cleaning removed, each with its reason; written as a table."""
+    out = f"{run_folder(spark, 'listing_removed_reasons')}/removed"
+    write_table(removed_listings(load(spark, data_dir, "apartment_listings")).select(
+        "listing_id", "date", "time", "area", "price", "reason"), out)
+    return spark.read.parquet(out)
+
+
 def listing_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of every numeric listing column."""
     return describe(load(spark, data_dir, "apartment_listings"), NUMERIC_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -104,6 +105,12 @@ def table_folder(spark: SparkSession, job: str, name: str) -> str:
     return f"{output_root(spark).rstrip('/')}/{job}/{name}"
 
 
+def input_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """A stable folder per job and input location, so reruns resume and merge."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return table_folder(spark, job, f"input-{tag}")
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so the path can be used with os functions."""
     return path[5:] if path.startswith("file:") else path
@@ -118,4 +125,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = ["build_session", "ensure_checkpoint_dir", "ship_code", "output_root", "run_folder",
-           "table_folder", "path_exists", "local_path"]
+           "table_folder", "input_folder", "path_exists", "local_path"]

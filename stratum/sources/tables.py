@@ -17,6 +17,8 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
 SCHEMAS: dict[str, T.StructType] = {
     "bike_trips": _struct(
         ("ride_id", _S), ("rideable_type", _S), ("started_at", _TS), ("ended_at", _TS),
@@ -53,6 +55,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "labelled_texts": _struct(
         ("text_id", _L), ("corpus", _S), ("text", _S), ("label", _S), ("source", _S),
         ("target", _D), ("standard_error", _D)),
+    "rental_hours": _struct(
+        ("city_code", _S), ("date", T.DateType()), ("hour", _I), ("n_bikes", _I),
+        ("temperature", _D), ("humidity", _I), ("windspeed", _D), ("visibility", _D),
+        ("dew_point_temp", _D), ("solar_radiation", _D), ("rainfall", _D), ("snowfall", _D),
+        ("season", _S), ("holiday", _S), ("func_day", _S)),
+    "vehicle_adverts": _struct(
+        ("advert_id", _L), ("brand", _S), ("model", _S), ("fuel", _S), ("model_year", _S),
+        ("automatic", T.BooleanType()), ("price", _D)),
+    "traffic_reports": _struct(
+        ("carrier_code", _S), ("indicator", _S), ("unit", _S), ("report_year", _I),
+        ("published", T.DateType()), *[(m, _D) for m in MONTHS]),
 }
 
 
