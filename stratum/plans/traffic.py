@@ -1,7 +1,9 @@
-"""Carriers' yearly traffic reports turned into monthly series."""
+"""Carriers' yearly traffic reports turned into monthly series, and their forecast."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,80 @@ def traffic_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+HORIZON = 12
+# Half-width of an 80% interval in standard deviations.
+INTERVAL = 1.2816
+
+
+def trend_and_season(months: np.ndarray, y: np.ndarray, ahead: np.ndarray,
+                     stiffness: float = 3.0) -> np.ndarray:
+    """A trend that may bend every half year times a yearly season, evaluated at ``ahead``.
+
+    Both parts are fitted in turn by least squares. ``stiffness`` holds back changes of slope,
+    and months far off the fit, such as a collapse, weigh less. With under two years of values
+    the trend stands alone.
+    """
+    scale = np.abs(y).mean() or 1.0
+    bends = np.arange(months[0] + 6, months[-1] - 5, 6)
+
+    def design(t: np.ndarray) -> np.ndarray:
+        years = (t - months[0])[:, None] / 12
+        return np.hstack([np.ones_like(years), years,
+                          np.maximum(years - (bends - months[0]) / 12, 0)])
+
+    x, target = design(months), y / scale
+    penalty = np.diag([1e-6, 1e-2, *[stiffness] * len(bends)])
+    season, weight = np.ones(12), np.ones(len(y))
+    for _ in range(10):
+        sx = x * season[months % 12][:, None]
+        trend = np.linalg.solve(sx.T @ (sx * weight[:, None]) + penalty, sx.T @ (weight * target))
+        level = x @ trend
+        if months[-1] - months[0] >= 23:
+            # Half a month's weight at 1 keeps the factor of a rarely seen month near the trend.
+            for m in range(12):
+                at = months % 12 == m
+                w = weight[at] * level[at]
+                season[m] = (w @ target[at] + 0.1) / (w @ level[at] + 0.1)
+            season /= season.mean() or 1.0
+        miss = np.abs(target - level * season[months % 12])
+        weight = 1 / np.maximum(miss, max(1.5 * np.median(miss), 1e-6))
+        weight /= weight.max()
+    return design(ahead) @ trend * season[ahead % 12] * scale
+
+
+def forecast_series(group: pd.DataFrame) -> pd.DataFrame:
+    """One series from its first value to a year past its last, with forecast, band and anomalies."""
+    group = group.sort_values("month")
+    date = pd.to_datetime(group["month"])
+    months, y = (date.dt.year * 12 + date.dt.month - 1).to_numpy(), group["y"].to_numpy(float)
+    span = np.arange(months[0], months[-1] + HORIZON + 1)
+    forecast = trend_and_season(months, y, span)
+    actual = np.full(len(span), np.nan)
+    actual[months - months[0]] = y
+    spread = INTERVAL * np.sqrt(np.mean((forecast[months - months[0]] - y) ** 2))
+    reach = spread * np.sqrt(1 + np.maximum(span - months[-1], 0) / HORIZON)
+    error = pd.Series(np.where(actual == 0, np.nan, forecast / np.where(actual == 0, 1, actual) - 1))
+    anomaly = (error - error.mean()).abs() > 1.5 * error.std()
+    ends = [(pd.Timestamp(m // 12, m % 12 + 1, 1) + pd.offsets.MonthEnd(0)).date() for m in span]
+    return pd.DataFrame({
+        "carrier_code": group["carrier_code"].iloc[0], "indicator": group["indicator"].iloc[0],
+        "month": ends, "y": actual, "forecast": forecast, "lower": forecast - reach,
+        "upper": forecast + reach, "error_rel": error, "anomaly": anomaly})
+
+
+def forecast_traffic(series: DataFrame) -> DataFrame:
+    """Forecast every series a year ahead; a group holds one series, a row per month."""
+    out = series.groupBy("carrier_code", "indicator").applyInPandas(
+        forecast_series, "carrier_code string, indicator string, month date, y double, "
+        "forecast double, lower double, upper double, error_rel double, anomaly boolean")
+    return out.withColumns({c: F.nanvl(c, F.lit(None).cast("double")) for c in ("y", "error_rel")})
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's monthly traffic with a year's forecast and its anomalous months."""
+    return forecast_traffic(monthly_values(load(spark, data_dir, "traffic_reports")))
+
+
 # Reference SQL (DuckDB dialect) over the raw traffic_reports view.
 TRAFFIC_MONTHLY_SERIES_SQL = r"""
 WITH t AS (SELECT * REPLACE (regexp_replace(indicator, '^\s+|\s+$', '', 'g') AS indicator)
