@@ -11,6 +11,7 @@ from stratum.operators.clean import first_per_key
 from stratum.operators.metrics import roc_auc
 from stratum.operators.models import fit_concurrently
 from stratum.operators.sampling import stratified_folds as deal_folds
+from stratum.session import input_folder, run_folder
 from stratum.sources.tables import load
 
 COMPONENTS = [f"v{i}" for i in range(1, 29)]
@@ -214,3 +215,18 @@ def fraud_naive_bayes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     res = res.checkpoint()
     mean = res.agg(F.lit(-1).alias("fold"), F.avg("auc").alias("auc"))
     return res.unionByName(mean).select(F.col("fold").cast("int"), "auc")
+
+
+def fraud_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud scores of the payments after the first day, read as a stream; writes the alerts.
+
+    Model, scores and checkpoint stay in one folder per input, so a rerun goes on where the last
+    one stopped.
+    """
+    from stratum.streaming.payments import first_day_model, run_scoring
+
+    folder = input_folder(spark, "fraud_stream_scoring", data_dir)
+    model = first_day_model(_raw(spark, data_dir), f"{folder}/model")
+    scored = run_scoring(spark, data_dir, "card_transactions.parquet", model, folder)
+    scored.where("alert").write.parquet(f"{run_folder(spark, 'fraud_stream_scoring')}/alerts")
+    return scored
