@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from stratum.plans import fraud, rentals, rides, traffic, vehicles
+from stratum.plans import fraud, rentals, rides, texts, traffic, vehicles
 from stratum.sources.tables import SCHEMAS, load
 from stratum.streaming import payments
 
@@ -126,3 +126,12 @@ def test_earlier_copy_of_a_payment_takes_its_place(spark, tmp_path):
         payments.score_batch(batch((1, 89000.0, 7.0), (2, 91000.0, 8.0)), 1, None, table)
     got = {(r.txn_id, r.time, r.batch_id) for r in spark.read.parquet(table).collect()}
     assert got == {(1, 90000.0, 0), (2, 90000.0, 0), (1, 89000.0, 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "sf01"])
+def test_readability_model_does_not_fit_noise(spark, request, folder):
+    # The excerpts' features say almost nothing about their target: the mean is hard to beat.
+    got = texts.readability_model(spark, request.getfixturevalue(folder)).toPandas()
+    assert got.text_id.is_unique and got.prediction.notna().all()
+    rmse = ((got.prediction - got.target) ** 2).mean() ** 0.5
+    assert rmse < 1.02 * got.target.std()
