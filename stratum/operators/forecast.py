@@ -271,20 +271,25 @@ def partial_autocorrelation(df: DataFrame, keys: Sequence[str], ts: str, y: str,
 # ------------------------------------------------------------ ARIMA-family fits
 
 
-def _differenced(df: DataFrame, keys: list[str], ts: str, y: str, d: int) -> DataFrame:
-    """Series with its d-times differenced value ``_x`` (null on the first d rows)."""
+def _differenced(df: DataFrame, keys: list[str], ts: str, y: str, d: int, season: int = 0) -> DataFrame:
+    """Series with its value ``_x``, differenced over ``season`` rows (if any) and then d times
+    (null on the first rows)."""
     w = _w(keys, ts)
     out = df.select(*keys, ts, F.col(y).cast("double").alias("_y")).withColumn("_x", F.col("_y"))
+    if season:
+        out = out.withColumn("_x", F.col("_x") - F.lag("_x", season).over(w))
     for _ in range(d):
         out = out.withColumn("_x", F.col("_x") - F.lag("_x", 1).over(w))
     return out
 
 
-def _psi_weights(ar: np.ndarray, ma: np.ndarray, d: int, h: int) -> np.ndarray:
+def _psi_weights(ar: np.ndarray, ma: np.ndarray, d: int, h: int, season: int = 0) -> np.ndarray:
     """MA(infinity) weights of an ARIMA model, differencing folded into the AR side."""
     poly = np.array([1.0] + [-c for c in ar])
     for _ in range(d):
         poly = np.convolve(poly, [1.0, -1.0])
+    if season:
+        poly = np.convolve(poly, [1.0, *[0.0] * (season - 1), -1.0])
     phi = -poly[1:]
     psi = np.zeros(h)
     psi[0] = 1.0
@@ -319,7 +324,8 @@ def _roll_forward(levels: np.ndarray, const: float, ar: np.ndarray, ma: float,
 
 
 def forecast_arima(df: DataFrame, keys: Sequence[str], ts: str, y: str,
-                   order: tuple[int, int, int] = (2, 1, 0), horizon: int = 12) -> DataFrame:
+                   order: tuple[int, int, int] = (2, 1, 0), horizon: int = 12,
+                   seasonal: tuple[int, int, int] = (0, 0, 0)) -> DataFrame:
     """Forecast each series ``horizon`` steps with an ARIMA(p, d, q) fit, q in {0, 1}.
 
     Output: keys, ``step`` 1..horizon, ``forecast`` and the 95% interval
@@ -328,24 +334,32 @@ def forecast_arima(df: DataFrame, keys: Sequence[str], ts: str, y: str,
     q = 0: conditional least squares of x_t on (1, x_{t-1}, ..., x_{t-p}) on
     the d-times differenced series. The normal equations are summed per
     series by one grouped aggregate; pandas only solves them.
+    ``seasonal`` = (P, D, s) with D in {0, 1} takes the difference over s rows
+    and adds the lags of P seasons, together with their neighbours up to p
+    rows before; each lag has a coefficient of its own.
     q = 1 (p = 0): the MA(1) coefficient minimises the conditional sum of
     squares, found per series in pandas by a grid over (-0.99, 0.99) refined
     by golden-section search.
     """
     p, d, q = order
+    seasons, seasonal_d, s = seasonal
+    if seasonal_d not in (0, 1) or (q == 1 and seasonal != (0, 0, 0)):
+        raise ValueError("seasonal terms need q = 0 and at most one seasonal difference")
     if q not in (0, 1) or (q == 1 and p != 0):
         raise ValueError("supported orders are (p, d, 0) and (0, d, 1)")
     keys = list(keys)
-    tail = p + d + 1
+    lagged = sorted({i + j * s for i in range(p + 1) for j in range(seasons + 1)} - {0})
+    season = s * seasonal_d
+    tail = max([0, *lagged]) + d + season + 1
     w = _w(keys, ts)
-    series = _differenced(df, keys, ts, y, d)
+    series = _differenced(df, keys, ts, y, d, season)
     out_schema = T.StructType([*_key_fields(df, keys), T.StructField("step", T.IntegerType()),
                                T.StructField("forecast", T.DoubleType()),
                                T.StructField("lower", T.DoubleType()),
                                T.StructField("upper", T.DoubleType())])
     if q == 0:
-        lags = series.withColumns({f"_x{i}": F.lag("_x", i).over(w) for i in range(1, p + 1)})
-        regs = ["_one"] + [f"_x{i}" for i in range(1, p + 1)]
+        lags = series.withColumns({f"_x{i}": F.lag("_x", i).over(w) for i in lagged})
+        regs = ["_one"] + [f"_x{i}" for i in lagged]
         lags = lags.withColumn("_one", F.lit(1.0))
         complete = F.lit(True)
         for c in ["_x", *regs]:
@@ -356,7 +370,7 @@ def forecast_arima(df: DataFrame, keys: Sequence[str], ts: str, y: str,
               for i, a in enumerate(regs) for j, b in enumerate(regs) if j >= i],
             *[F.sum(F.col(a) * F.col("_x")).alias(f"_r_{i}") for i, a in enumerate(regs)],
             F.sum(F.col("_x") * F.col("_x")).alias("_yy"))
-        # The last p + d levels of each series seed the recursion.
+        # The last levels of each series seed the recursion.
         pos_from_end = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(ts)))
         tails = (series.withColumn("_e", pos_from_end).where(F.col("_e") <= tail)
                  .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(ts, "_y"))).alias("_tail")))
@@ -378,11 +392,19 @@ def forecast_arima(df: DataFrame, keys: Sequence[str], ts: str, y: str,
                 sse = max(r["_yy"] - coef @ xty, 0.0)
                 sigma = math.sqrt(sse / max(n - m, 1))
                 levels = np.array([e["_y"] for e in r["_tail"]], dtype=np.float64)
-                fc = _roll_forward(levels, coef[0], coef[1:], 0.0, 0.0, d, horizon)
-                se = sigma * np.sqrt(np.cumsum(_psi_weights(coef[1:], np.zeros(0), d, horizon) ** 2))
-                for s in range(horizon):
-                    out.append({**{k: r[k] for k in keys}, "step": s + 1, "forecast": fc[s],
-                                "lower": fc[s] - Z_95 * se[s], "upper": fc[s] + Z_95 * se[s]})
+                ar = np.zeros(max([0, *lagged]))
+                ar[[i - 1 for i in lagged]] = coef[1:]
+                base = levels[season:] - levels[:-season] if season else levels
+                fc = _roll_forward(base, coef[0], ar, 0.0, 0.0, d, horizon)
+                if season:
+                    path = list(levels)
+                    for change in fc:
+                        path.append(path[-season] + change)
+                    fc = np.array(path[len(levels):])
+                se = sigma * np.sqrt(np.cumsum(_psi_weights(ar, np.zeros(0), d, horizon, season) ** 2))
+                for h in range(horizon):
+                    out.append({**{k: r[k] for k in keys}, "step": h + 1, "forecast": fc[h],
+                                "lower": fc[h] - Z_95 * se[h], "upper": fc[h] + Z_95 * se[h]})
             return pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
 
         return state.groupBy(*keys).applyInPandas(solve, out_schema)
@@ -657,164 +679,3 @@ def indicator_outlook(df: DataFrame, keys: Sequence[str], ts: str, y: str, perio
     return (quality.join(adf, keys, "left").join(ahead, keys, "left")
             .select(*keys, "n", "last", "adf_stat", "adf_p_value", "anomaly_share",
                     "forecast_1", "forecast_h", "lower_h", "upper_h"))
-
-
-# --------------------------------------------------------------- seasonal ARIMA
-
-
-def _lag_poly(coefs: np.ndarray, step: int, sign: float) -> np.ndarray:
-    """1 + sign * (c1 B^step + c2 B^(2 step) + ...) as a coefficient array."""
-    poly = np.zeros(len(coefs) * step + 1)
-    poly[0] = 1.0
-    for i, c in enumerate(coefs):
-        poly[(i + 1) * step] = sign * c
-    return poly
-
-
-def _sarima_polys(params: np.ndarray, p: int, q: int, sp: int, sq: int, s: int):
-    phi, sphi = params[:p], params[p:p + sp]
-    theta, stheta = params[p + sp:p + sp + q], params[p + sp + q:]
-    ar = np.convolve(_lag_poly(phi, 1, -1.0), _lag_poly(sphi, s, -1.0))
-    ma = np.convolve(_lag_poly(theta, 1, 1.0), _lag_poly(stheta, s, 1.0))
-    return ar, ma
-
-
-def _css_residuals(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """e_t = sum_i ar_i w_{t-i} - sum_{j>=1} ma_j e_{t-j}, from the first t with a full AR history."""
-    start = len(ar) - 1
-    e = np.zeros(len(w))
-    rev_ar = ar[::-1]
-    for t in range(start, len(w)):
-        v = float(rev_ar @ w[t - start:t + 1])
-        for j in range(1, len(ma)):
-            if ma[j] != 0.0 and t - j >= start:
-                v -= ma[j] * e[t - j]
-        e[t] = v
-    return e[start:]
-
-
-def _nelder_mead(f, x0: np.ndarray, steps: int = 400, tol: float = 1e-10) -> np.ndarray:
-    """Minimise ``f`` from ``x0`` with the Nelder-Mead simplex (no derivatives needed)."""
-    n = len(x0)
-    if n == 0:
-        return x0
-    simplex = [x0] + [x0 + np.eye(n)[i] * 0.1 for i in range(n)]
-    vals = [f(x) for x in simplex]
-    for _ in range(steps):
-        order = np.argsort(vals)
-        simplex, vals = [simplex[i] for i in order], [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (1.0 + abs(vals[0])):
-            break
-        centre = np.mean(simplex[:-1], axis=0)
-        refl = centre + (centre - simplex[-1])
-        fr = f(refl)
-        if fr < vals[0]:
-            exp_ = centre + 2.0 * (centre - simplex[-1])
-            fe = f(exp_)
-            simplex[-1], vals[-1] = (exp_, fe) if fe < fr else (refl, fr)
-        elif fr < vals[-2]:
-            simplex[-1], vals[-1] = refl, fr
-        else:
-            con = centre + 0.5 * (simplex[-1] - centre)
-            fc_ = f(con)
-            if fc_ < vals[-1]:
-                simplex[-1], vals[-1] = con, fc_
-            else:
-                simplex = [simplex[0]] + [simplex[0] + 0.5 * (x - simplex[0]) for x in simplex[1:]]
-                vals = [vals[0]] + [f(x) for x in simplex[1:]]
-    return simplex[int(np.argmin(vals))]
-
-
-def sarima_fit_forecast(y: np.ndarray, order: tuple[int, int, int],
-                        seasonal: tuple[int, int, int, int], horizon: int) -> dict | None:
-    """Conditional-sum-of-squares SARIMA fit of one series and its forecast with 95% bounds.
-
-    The series is differenced by (1-B)^d (1-B^s)^D and centred on its mean;
-    AR and MA coefficients (regular and seasonal, multiplied as polynomials)
-    minimise the sum of squared one-step errors, each coefficient kept
-    inside (-0.99, 0.99). Returns coefficients, sigma and the forecast.
-    """
-    p, d, q = order
-    sp, sd, sq, s = seasonal
-    y = np.asarray(y, dtype=np.float64)
-    diff = np.ones(1)
-    for _ in range(d):
-        diff = np.convolve(diff, [1.0, -1.0])
-    for _ in range(sd):
-        seas = np.zeros(s + 1)
-        seas[0], seas[s] = 1.0, -1.0
-        diff = np.convolve(diff, seas)
-    nd = len(diff) - 1
-    if len(y) <= nd + 2:
-        return None
-    w = np.array([diff[::-1] @ y[t - nd:t + 1] for t in range(nd, len(y))])
-    mu = float(w.mean())
-    wc = w - mu
-    k = p + sp + q + sq
-    if len(wc) <= (p + sp * s) + k + 1:
-        return None
-
-    def css(x: np.ndarray) -> float:
-        if np.any(np.abs(x) >= 0.99):
-            return 1e300
-        ar, ma = _sarima_polys(x, p, q, sp, sq, s)
-        e = _css_residuals(wc, ar, ma)
-        return float(e @ e)
-
-    params = _nelder_mead(css, np.zeros(k))
-    ar, ma = _sarima_polys(params, p, q, sp, sq, s)
-    e = _css_residuals(wc, ar, ma)
-    sigma = math.sqrt(float(e @ e) / max(len(e) - k - 1, 1))
-    # Roll the centred differenced series forward with future errors at zero.
-    hist_w = list(wc)
-    hist_e = list(np.zeros(len(ar) - 1)) + list(e)
-    for _ in range(horizon):
-        t = len(hist_w)
-        v = -sum(ar[i] * hist_w[t - i] for i in range(1, len(ar)) if t - i >= 0)
-        v += sum(ma[j] * hist_e[t - j] for j in range(1, len(ma)) if t - j >= 0)
-        hist_w.append(v)
-        hist_e.append(0.0)
-    future_w = np.array(hist_w[len(wc):]) + mu
-    levels = list(y)
-    for wv in future_w:
-        t = len(levels)
-        levels.append(wv - sum(diff[i] * levels[t - i] for i in range(1, len(diff))))
-    fc_ = np.array(levels[len(y):])
-    full_ar = np.convolve(ar, diff)
-    psi = _psi_weights(-full_ar[1:], ma[1:], 0, horizon)
-    se = sigma * np.sqrt(np.cumsum(psi ** 2))
-    return {"params": params, "mu": mu, "sigma": sigma, "forecast": fc_,
-            "lower": fc_ - Z_95 * se, "upper": fc_ + Z_95 * se}
-
-
-def forecast_seasonal_arima(df: DataFrame, keys: Sequence[str], ts: str, y: str,
-                            order: tuple[int, int, int] = (1, 0, 0),
-                            seasonal: tuple[int, int, int, int] = (1, 1, 0, 7),
-                            horizon: int = 12) -> DataFrame:
-    """SARIMA(p,d,q)(P,D,Q,s) forecast per series by conditional sum of squares.
-
-    One series is one ``applyInPandas`` group (a series has one row per
-    period, so its size is bounded by its calendar). Output: keys, ``step``
-    1..horizon, ``forecast``, ``lower``, ``upper`` (95%). Series too short
-    for the orders are left out.
-    """
-    keys = list(keys)
-    out_schema = T.StructType([*_key_fields(df, keys), T.StructField("step", T.IntegerType()),
-                               T.StructField("forecast", T.DoubleType()),
-                               T.StructField("lower", T.DoubleType()),
-                               T.StructField("upper", T.DoubleType())])
-    cols = [f.name for f in out_schema.fields]
-
-    def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ts)
-        vals = pdf[y].to_numpy(dtype=np.float64)
-        fit = sarima_fit_forecast(vals, order, seasonal, horizon)
-        if fit is None:
-            return pd.DataFrame([], columns=cols)
-        key_vals = {k: pdf[k].iloc[0] for k in keys}
-        return pd.DataFrame([{**key_vals, "step": i + 1, "forecast": fit["forecast"][i],
-                              "lower": fit["lower"][i], "upper": fit["upper"][i]}
-                             for i in range(horizon)], columns=cols)
-
-    return (df.select(*keys, ts, F.col(y).cast("double").alias(y)).where(F.col(y).isNotNull())
-            .groupBy(*keys).applyInPandas(one, out_schema))

@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratum.operators.forecast import (forecast_arima, forecast_seasonal_arima,
-                                       partial_autocorrelation, residual_diagnostics)
+from stratum.operators.forecast import forecast_arima, partial_autocorrelation, residual_diagnostics
 from stratum.operators.timeseries import (autocorrelation, forecast_errors,
                                           residual_anomalies, seasonal_decompose)
 from stratum.session import path_exists, table_folder
@@ -288,19 +287,18 @@ def park_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SEASONAL_ORDER = (1, 0, 0)
-SEASONAL_TERMS = (1, 1, 0, PERIOD)
+SEASONAL_TERMS = (1, 1, PERIOD)
 
 
 def park_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SARIMA(1,0,0)(1,1,0,7) forecast of each park's daily rate for the next 14 days, 95% bounds.
+    """Seasonal autoregression of each park's daily rate for the next 14 days, 95% bounds.
 
-    The weekly difference removes the weekday pattern; a regular and a
-    weekly autoregressive term, multiplied as polynomials, are fitted per
-    park by conditional sum of squares.
+    The weekly difference removes the weekday pattern; what remains depends on
+    its values 1, 7 and 8 days before, fitted by least squares from
+    per-park aggregated moments.
     """
     y = daily_rate(clean_panel(spark, data_dir))
-    fc = forecast_seasonal_arima(y, ["system_code_number"], "day", "y", SEASONAL_ORDER,
-                                 SEASONAL_TERMS, FORECAST_DAYS)
+    fc = forecast_arima(y, ["system_code_number"], "day", "y", SEASONAL_ORDER, FORECAST_DAYS, SEASONAL_TERMS)
     last = y.groupBy("system_code_number").agg(F.max("day").alias("_last"))
     return fc.join(last, "system_code_number").select(
         "system_code_number", "step", F.date_add("_last", F.col("step")).alias("day"),

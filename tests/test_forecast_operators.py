@@ -223,40 +223,19 @@ def test_forecast_next_step_learns_a_linear_rule(spark):
     np.testing.assert_allclose(sorted(model.coefficients), [0.3, 0.5], atol=1e-6)
 
 
-def _seasonal_css(w: np.ndarray, phi: float, sphi: float, s: int) -> np.ndarray:
-    # (1 - phi B)(1 - sphi B^s) w_t = e_t, written out term by term.
-    start = s + 1
-    return np.array([w[t] - phi * w[t - 1] - sphi * w[t - s] + phi * sphi * w[t - s - 1]
-                     for t in range(start, len(w))])
-
-
-def test_seasonal_arima_minimises_css_and_rolls_forward(spark):
+def test_seasonal_arima_continues_an_exact_recursion(spark):
     rng = np.random.default_rng(11)
-    n, s = 300, 7
-    e, x = rng.normal(0, 1, n), np.zeros(n)
-    for t in range(n):
-        x[t] = e[t] + (0.6 * x[t - 1] if t >= 1 else 0) + (-0.4 * x[t - s] if t >= s else 0) \
-            - (-0.24 * x[t - s - 1] if t >= s + 1 else 0)
-    y = 5 + x + 0.02 * np.arange(n)
-    fit = fc.sarima_fit_forecast(y, (1, 0, 0), (1, 1, 0, s), 10)
-    w = y[s:] - y[:-s]
-    wc = w - w.mean()
-    got = float((_seasonal_css(wc, *fit["params"], s) ** 2).sum())
-    grid = min(float((_seasonal_css(wc, a, b, s) ** 2).sum())
-               for a in np.linspace(-0.98, 0.98, 99) for b in np.linspace(-0.98, 0.98, 99))
-    assert got <= grid + 1e-9
-    phi, sphi = fit["params"]
-    hist, levels = list(wc), list(y)
-    for _ in range(10):
-        t = len(hist)
-        nxt = phi * hist[t - 1] + sphi * hist[t - s] - phi * sphi * hist[t - s - 1]
-        hist.append(nxt)
-        levels.append(nxt + w.mean() + levels[len(levels) - s])
-    np.testing.assert_allclose(fit["forecast"], levels[n:], rtol=1e-9)
-    assert (np.diff(fit["upper"] - fit["lower"]) >= -1e-12).all()
-    rows = [("p", D0 + dt.timedelta(days=i), float(v)) for i, v in enumerate(y)] + \
+    n, s, ahead = 70, 7, 10
+    w = list(rng.normal(0, 1, s + 1))
+    while len(w) < n + ahead:
+        w.append(0.02 + 0.5 * w[-1] - 0.6 * w[-s] + 0.3 * w[-s - 1])
+    y = list(rng.normal(5, 1, s))
+    for change in w:
+        y.append(y[-s] + change)
+    known = len(y) - ahead
+    rows = [("p", D0 + dt.timedelta(days=i), float(v)) for i, v in enumerate(y[:known])] + \
            [("short", D0 + dt.timedelta(days=i), 1.0) for i in range(5)]
-    out = fc.forecast_seasonal_arima(spark.createDataFrame(rows, "k string, d date, y double"),
-                                     ["k"], "d", "y", (1, 0, 0), (1, 1, 0, s), 10).toPandas()
-    np.testing.assert_allclose(out[out.k == "p"].sort_values("step")["forecast"], fit["forecast"])
+    out = fc.forecast_arima(spark.createDataFrame(rows, "k string, d date, y double"),
+                            ["k"], "d", "y", (1, 0, 0), ahead, (1, 1, s)).toPandas()
+    np.testing.assert_allclose(out[out.k == "p"].sort_values("step")["forecast"], y[known:], rtol=1e-5)
     assert (out.k == "short").sum() == 0

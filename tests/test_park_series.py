@@ -91,10 +91,17 @@ def test_seasonal_forecast(spark, daily):
     got = parks.park_seasonal_forecast(spark, folder).toPandas()
     for park, y in series.items():
         g = got[got.system_code_number == park].sort_values("step")
-        fit = fc.sarima_fit_forecast(y, parks.SEASONAL_ORDER, parks.SEASONAL_TERMS, parks.FORECAST_DAYS)
-        if fit is None:
+        x = y[7:] - y[:-7]
+        rows = np.arange(8, len(x))
+        if len(rows) <= 4:
             assert g.empty
             continue
-        assert list(g["step"]) == list(range(1, parks.FORECAST_DAYS + 1))
-        np.testing.assert_allclose(g["forecast"], fit["forecast"], rtol=1e-9, atol=1e-12)
-        np.testing.assert_allclose(g["upper"], fit["upper"], rtol=1e-9, atol=1e-12)
+        design = np.column_stack([np.ones(len(rows)), x[rows - 1], x[rows - 7], x[rows - 8]])
+        beta = np.linalg.lstsq(design, x[rows], rcond=None)[0]
+        change, level = list(x), list(y)
+        for _ in range(parks.FORECAST_DAYS):
+            change.append(beta @ [1.0, change[-1], change[-7], change[-8]])
+            level.append(level[-7] + change[-1])
+        np.testing.assert_allclose(g["forecast"], level[len(y):], rtol=1e-6, atol=1e-8)
+        width = (g["upper"] - g["lower"]).to_numpy()
+        assert (width >= 0).all() and (np.diff(width) >= -1e-12).all()
