@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratum.operators.quantiles import table_quantiles
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                   descending: bool = False) -> DataFrame:
@@ -133,11 +135,10 @@ def filter_rows(df: DataFrame, equal: Mapping[str, object] | None = None,
 def trim_quantile(df: DataFrame, col: str, q: float = 0.97, digits: int = 2) -> DataFrame:
     """Keep positive values up to their exact q-quantile rounded to ``digits`` places.
 
-    The quantile is one aggregate over the positive values (a single number
-    reaching the driver); the filter is then a literal comparison.
+    A single number reaches the driver; the filter is then a literal comparison.
     """
     pos = df.where(F.col(col) > 0)
-    cut = pos.agg(F.percentile(F.col(col).cast("double"), F.lit(q))).first()[0]
+    [cut] = table_quantiles(pos, [col], [q])[col]
     if cut is None:
         return pos.limit(0)
     return pos.where(F.col(col) <= F.lit(round(float(cut), digits)))
@@ -221,13 +222,13 @@ def impute(df: DataFrame, cols: Sequence[str], strategy: str = "median", value=N
            fit_on: Column | None = None) -> DataFrame:
     """Fill nulls with a constant, or the median or most frequent value of the fitting rows.
 
-    Statistics are one aggregate (one number per column) applied as literals.
+    Statistics are one number per column, applied as literals.
     """
     if strategy == "constant":
         return df.fillna({c: value for c in cols})
     src = df.where(fit_on) if fit_on is not None else df
     if strategy == "median":
-        row = src.agg(*[F.median(c).alias(c) for c in cols]).first()
+        row = {c: q[0] for c, q in table_quantiles(src, cols, [0.5]).items()}
     elif strategy == "mode":
         row = src.agg(*[F.mode(c, True).alias(c) for c in cols]).first()
     else:
@@ -242,8 +243,9 @@ def impute_by_ratio(df: DataFrame, target: str, basis: str, method: str = "media
     mean(target / basis) rounded to ``digits`` places."""
     src = df.where(fit_on) if fit_on is not None else df
     if method == "median":
-        r = src.agg(F.median(target).alias("t"), F.median(basis).alias("b")).first()
-        ratio = (r["t"] / r["b"]) if r["t"] is not None and r["b"] else None
+        medians = table_quantiles(src, [target, basis], [0.5])
+        [t], [b] = medians[target], medians[basis]
+        ratio = (t / b) if t is not None and b else None
     elif method == "mean_ratio":
         ratio = src.agg(F.avg(F.try_divide(F.col(target), F.col(basis)))).first()[0]
         ratio = round(ratio, digits) if ratio is not None else None

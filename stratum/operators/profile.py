@@ -7,27 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratum.operators.quantiles import exact_quantiles
+
 
 def _stack(n: int, triples: str, cols: str) -> str:
     return f"stack({n}, {triples}) as ({cols})"
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max per column, in one pass."""
+    """count, mean, sample std, min, exact quartiles and max per column."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"),
                  F.stddev_samp(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
                  F.max(x).alias(f"hi{i}")]
     row = df.agg(*aggs)
-    triples = ", ".join(f"'{c}', n{i}, m{i}, s{i}, lo{i}, q{i}[0], q{i}[1], q{i}[2], hi{i}"
-                        for i, c in enumerate(cols))
-    return row.selectExpr(_stack(len(cols), triples,
-                                 "column, count, mean, std, min, q25, q50, q75, max")).select(
-        "column", F.col("count").cast("long"), *[F.col(c).cast("double") for c in
-                                                 ["mean", "std", "min", "q25", "q50", "q75", "max"]])
+    triples = ", ".join(f"'{c}', n{i}, m{i}, s{i}, lo{i}, hi{i}" for i, c in enumerate(cols))
+    stats = row.selectExpr(_stack(len(cols), triples, "column, count, mean, std, min, max"))
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    return stats.join(quartiles, "column", "left").select(
+        "column", F.col("count").cast("long"), "mean", "std", "min",
+        *[F.col("quantiles")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75"])], "max")
 
 
 def null_profile(df: DataFrame) -> DataFrame:

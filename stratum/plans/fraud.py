@@ -10,6 +10,7 @@ from stratum.functions.core import elapsed_hour
 from stratum.operators.clean import first_per_key
 from stratum.operators.metrics import roc_auc
 from stratum.operators.models import fit_concurrently
+from stratum.operators.quantiles import table_quantiles
 from stratum.operators.sampling import stratified_folds as deal_folds
 from stratum.session import input_folder, run_folder
 from stratum.sources.tables import load
@@ -45,15 +46,14 @@ def standard_scale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     p = distinct_payments(_raw(spark, data_dir)).select("txn_id", "amount", "v1", "v2")
     cols = ["amount", "v1", "v2"]
     st = p.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
-               *[F.stddev_pop(c).alias(f"s_{c}") for c in cols],
-               F.percentile("amount", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).first()
+               *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
 
     def z(c):
         s = st[f"s_{c}"]
         return (F.lit(0.0) if not s else (F.col(c) - F.lit(st[f"m_{c}"])) / F.lit(s)).alias(f"z_{c}")
 
-    q25, q50, q75 = st["q"]
-    iqr = q75 - q25
+    q25, q50, q75 = table_quantiles(p, ["amount"], [0.25, 0.5, 0.75])["amount"]
+    iqr = q75 - q25 if q50 is not None else None
     robust = (F.col("amount") - F.lit(q50)) / F.lit(iqr) if iqr else F.lit(None).cast("double")
     return p.select("txn_id", z("amount"), z("v1"), z("v2"), robust.alias("robust_amount"))
 

@@ -16,6 +16,7 @@ from stratum.operators.features import standard_scale
 from stratum.operators.models import fit_concurrently
 from stratum.operators.neighbours import knn_blocked
 from stratum.operators.profile import correlation_matrix, describe, equal_width_bin, null_profile
+from stratum.operators.quantiles import exact_quantiles, table_quantiles
 from stratum.session import run_folder
 from stratum.sources.files import write_table
 from stratum.sources.tables import load
@@ -53,15 +54,14 @@ def clean_listings(raw: DataFrame) -> DataFrame:
 
     kitchen_area is valid when 0 < kitchen_area < area; otherwise it becomes
     area x median(valid kitchen_area) / median(area of the same rows). The two
-    medians are one exact aggregate over the kept rows.
+    medians are exact, over the kept rows.
     """
     rows = latest_copy(raw).withColumn("price_abs", F.abs("price"))
     kept = rows.where(_in_range(rows)).withColumn(
         "rooms", F.when(F.col("rooms") < 0, F.lit(0)).otherwise(F.col("rooms")))
     valid = (F.col("kitchen_area") > 0) & (F.col("kitchen_area") < F.col("area"))
-    med = kept.where(valid).agg(F.percentile("kitchen_area", F.lit(0.5)).alias("k"),
-                                F.percentile("area", F.lit(0.5)).alias("a")).first()
-    ratio = (med["k"] / med["a"]) if med["a"] else None
+    med = table_quantiles(kept.where(valid), ["kitchen_area", "area"], [0.5])
+    ratio = (med["kitchen_area"][0] / med["area"][0]) if med["area"][0] else None
     filled = F.coalesce(valid, F.lit(False))
     return kept.select(
         "*", (~filled).alias("kitchen_filled"),
@@ -337,7 +337,7 @@ def listing_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     cats = ["region", "building_type", "object_type"]
     clean = _clean(spark, data_dir).withColumn("is_test", _is_test())
     train = clean.where(~F.col("is_test"))
-    med = train.agg(*[F.percentile(c, F.lit(0.5)).alias(c) for c in numeric]).first().asDict()
+    med = {c: q[0] for c, q in table_quantiles(train, numeric, [0.5]).items()}
     filled = clean.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(med[c]))
                                 for c in numeric})
     scaled = standard_scale(filled, numeric, fit_on=~F.col("is_test"), suffix="_z")
@@ -355,7 +355,7 @@ def listing_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, MSE, RMSE, R2 and MAPE of the regional median unit price x area, per region and overall."""
     clean = _clean(spark, data_dir).withColumn("unit", F.col("price_abs") / F.col("area"))
-    med = clean.groupBy("region").agg(F.percentile("unit", F.lit(0.5)).alias("_mu"))
+    med = exact_quantiles(clean, ["unit"], [0.5], ["region"]).select("region", F.col("quantiles")[0].alias("_mu"))
     scored = clean.join(F.broadcast(med), "region").select(
         "region", F.col("price_abs").cast("double").alias("y"),
         (F.col("_mu") * F.col("area")).alias("pred"))
