@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stratum.session import ensure_checkpoint_dir
+
 
 def ngrams(tokens: Column, n_max: int) -> Column:
     """All 1..n_max-grams of consecutive tokens, joined by one space.
@@ -80,29 +82,40 @@ def difficult_sounds(text: str | Column) -> dict[str, Column]:
             "difficult_sounds": vowels + consonants + th}
 
 
-def token_sequences(docs: DataFrame, id_col: str, tokens: str, max_len: int,
-                    vocab_size: int = 20000) -> DataFrame:
-    """Tokens as frequency-ranked ids (1 = most frequent, ties by token), words outside the
-    ``vocab_size`` most frequent dropped, cut to ``max_len`` and zero-padded at the end.
+def frequency_ranks(docs: DataFrame, tokens: str) -> DataFrame:
+    """Every distinct token with its ``token_id``: 1 for the most frequent, ties by token.
 
-    The vocabulary is a grouped count cut by ``orderBy().limit()``, which
-    Spark runs as a per-partition top-n and one merge of bounded size; being
-    at most ``vocab_size`` rows it is broadcast. Documents are exploded with
-    their positions, joined to it and regrouped per document.
+    Counts are sorted into ranges by many tasks; each range numbers its own
+    tokens and adds the size of the ranges before it.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    order = [F.desc("_n"), F.asc("token")]
+    counts = docs.select(F.explode(tokens).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_held"))
+    before = sizes.select("_range", (F.sum("_held").over(Window.orderBy("_range")) - F.col("_held")).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.join(before, "_range").select("token", (F.col("_before") + place).alias("token_id"))
+
+
+def token_sequences(docs: DataFrame, id_col: str, tokens: str, max_len: int | None = None,
+                    vocab_size: int | None = None) -> DataFrame:
+    """Tokens as frequency-ranked ids (1 = most frequent, ties by token), in their order.
+
+    All tokens are kept unless ``vocab_size`` asks for the most frequent only. With ``max_len``
+    sequences are cut to that length and zero-padded at the end.
     """
-    counts = docs.select(F.explode(tokens).alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("_n"))
-    top = counts.orderBy(F.desc("_n"), F.asc("token")).limit(vocab_size)
-    vocab = top.withColumn("token_id", F.row_number().over(
-        Window.orderBy(F.desc("_n"), F.asc("token")))).select("token", "token_id")
+    vocab = frequency_ranks(docs, tokens)
+    if vocab_size is not None:
+        vocab = vocab.where(F.col("token_id") <= vocab_size)
     pos = docs.select(id_col, F.posexplode(tokens).alias("_pos", "token"))
-    ids = (pos.join(F.broadcast(vocab), "token")
+    ids = (pos.join(vocab, "token")
            .groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("_pos", "token_id"))).alias("_s")))
-    seq = F.slice(F.transform("_s", lambda s: s["token_id"]), 1, max_len)
-    padded = F.concat(seq, F.array_repeat(F.lit(0), F.greatest(F.lit(0), F.lit(max_len) - F.size(seq))))
-    return docs.select(id_col).join(ids, id_col, "left").select(
-        id_col, F.coalesce(padded.cast("array<int>"),
-                           F.array_repeat(F.lit(0), max_len)).alias("sequence"))
+    seq = F.coalesce(F.transform("_s", lambda s: s["token_id"].cast("int")), F.array().cast("array<int>"))
+    if max_len is not None:
+        seq = F.slice(seq, 1, max_len)
+        seq = F.concat(seq, F.array_repeat(F.lit(0), F.greatest(F.lit(0), F.lit(max_len) - F.size(seq))))
+    return docs.select(id_col).join(ids, id_col, "left").select(id_col, seq.alias("sequence"))
 
 
 def pooled_text_vectors(docs: DataFrame, tokens: str, dim: int = 16, seed: int = 42,

@@ -97,14 +97,11 @@ def test_text_token_sequences(spark, folder):
     got = texts.text_token_sequences(spark, folder).toPandas().set_index(["corpus", "text_id"])["sequence"]
     one = texts._one_per_id(texts._texts(spark, folder)).toPandas()
     toks = {(r.corpus, r.text_id): _tokens(r.text) for r in one.itertuples()}
-    lengths = np.array([len(v) for v in toks.values()], dtype=float)
-    cap = max(1, int(math.floor(lengths.mean() + 2 * lengths.std(ddof=1))))
     freq = pd.Series([w for v in toks.values() for w in v]).value_counts()
-    order = sorted(freq.items(), key=lambda kv: (-kv[1], kv[0]))[: texts.MAX_VOCABULARY]
+    order = sorted(freq.items(), key=lambda kv: (-kv[1], kv[0]))
     ids = {w: i + 1 for i, (w, _) in enumerate(order)}
     for tid, words in toks.items():
-        seq = [ids[w] for w in words if w in ids][:cap]
-        assert list(got[tid]) == seq + [0] * (cap - len(seq)), tid
+        assert list(got[tid]) == [ids[w] for w in words], tid
 
 
 def test_text_difficult_sounds(spark, folder):
