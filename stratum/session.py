@@ -42,13 +42,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir``. Only when that setting is
-    missing (a local session, as in tests) is a fresh folder created here.
+    missing in a local session, as in tests, is a fresh folder created here; on a
+    cluster that is an error, since executors could not read the folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         current = tempfile.mkdtemp(prefix="stratum-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not (hasattr(sc, "getCheckpointDir") and sc.getCheckpointDir()):
