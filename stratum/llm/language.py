@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.session import ship_code
@@ -71,11 +71,15 @@ class Evidence(dict):
         return self.rows[rows].sum(axis=0)
 
 
-def log_frequencies(counts: DataFrame, most: int) -> dict[str, np.ndarray]:
-    """Smoothed log frequency per language of the ``most`` frequent terms, from rows of ``term``, ``lang``, ``n``."""
-    per_term = counts.groupBy("term").agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    top = per_term.orderBy(F.desc("all"), "term").limit(most).select("term", "by_lang").collect()
-    languages = sorted({lang for row in top for lang in row.by_lang})
+def log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, np.ndarray]:
+    """Smoothed log frequency in each of ``languages`` of ``most`` terms, from rows of ``term``, ``lang``, ``n``.
+
+    Every language in turn adds its next most frequent term, so a rare one has as many as any other.
+    """
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "term")))
+    per_term = ranked.groupBy("term").agg(F.min("rank").alias("rank"), F.sum("n").alias("all"),
+                                          F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
+    top = per_term.orderBy("rank", F.desc("all"), "term").limit(most).select("term", "by_lang").collect()
     table = np.array([[row.by_lang.get(lang, 0) for lang in languages] for row in top], float)
     # Half a count for each unseen pair keeps a rare word from ruling a language out.
     table = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
@@ -85,16 +89,19 @@ def log_frequencies(counts: DataFrame, most: int) -> dict[str, np.ndarray]:
 def fit_language_model(labelled: DataFrame, most_documents: int = 5_000, most_terms: int = 60_000) -> LanguageModel:
     """Learn from the whole texts of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    Two documented bounds keep the model small: about ``most_documents`` documents,
-    chosen by a hash of their id, are read, and the ``most_terms`` most frequent
-    words and as many n-grams are kept. Rows without text or language teach nothing.
+    Two documented bounds keep the model small: about ``most_documents`` documents
+    of each language, but at least one, are read, chosen by a hash, and ``most_terms``
+    words and as many n-grams are kept, the most frequent of each language. Rows
+    without language or without a letter teach nothing.
     """
-    usable = labelled.filter("text is not null and lang is not null")
-    languages = [row.lang for row in usable.select("lang").distinct().orderBy("lang").collect()]
+    usable = (labelled.select("text", "lang", F.pmod(F.xxhash64("doc_id", "text", F.lit(11)), F.lit(1 << 30)).alias("place"))
+              .filter(F.col("lang").isNotNull() & F.col("text").rlike(SPARK_LETTERS)))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("documents"), F.min("place").alias("least")).checkpoint()
+    languages = sorted(row.lang for row in sizes.select("lang").collect())
     if not languages:
         return LanguageModel([], {}, {})
-    share = min(1.0, most_documents / usable.count())
-    sample = usable.filter(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = (usable.join(F.broadcast(sizes), "lang")
+              .filter((F.col("place") < F.lit(most_documents) / F.col("documents") * (1 << 30)) | (F.col("place") == F.col("least"))))
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(SPARK_LETTERS), F.lit(0))).alias("term"))
              .groupBy("lang", "term").agg(F.count("*").alias("n")).checkpoint())
     marked = F.concat(F.lit("^"), "term", F.lit("$"))
@@ -104,8 +111,8 @@ def fit_language_model(labelled: DataFrame, most_documents: int = 5_000, most_te
         for n in GRAMS])
     parts = (words.select("lang", "n", F.explode(pieces).alias("term"))
              .groupBy("lang", "term").agg(F.sum("n").alias("n")).checkpoint())
-    by_length = [log_frequencies(parts.filter(F.length("term") == n), most_terms // len(GRAMS)) for n in GRAMS]
-    return LanguageModel(languages, log_frequencies(words, most_terms), {g: v for level in by_length for g, v in level.items()})
+    by_length = [log_frequencies(parts.filter(F.length("term") == n), languages, most_terms // len(GRAMS)) for n in GRAMS]
+    return LanguageModel(languages, log_frequencies(words, languages, most_terms), {g: v for level in by_length for g, v in level.items()})
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

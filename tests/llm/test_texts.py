@@ -109,6 +109,19 @@ def test_language_backs_off_and_takes_odd_rows(spark):
     assert language.identify_language(docs.limit(0), model).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    """Made-up languages: one has a single document, one few and only rare words, one no letters at all."""
+    rng = random.Random(12)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(5))
+    rows = [(i, " ".join(word("abcde") for _ in range(40)), "aa") for i in range(400)]
+    rows += [(1000, " ".join(word("vwxyz") for _ in range(40)), "bb"), *((None, " ".join(word("klmno") for _ in range(40)), "cc") for _ in range(3)), (1001, "12 34", "dd")]
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_documents=20, most_terms=200)
+    assert model.languages == ["aa", "bb", "cc"]
+    assert {len(x) for x in [*model.known.values(), *model.grams.values()]} == {3}
+    docs = documents(spark, [(1, "abcde ebcda"), (2, "vwxyz zxywv"), (3, "klmno onmlk")])
+    assert {r.doc_id: r.lang_pred for r in language.identify_language(docs, model).collect()} == {1: "aa", 2: "bb", 3: "cc"}
+
+
 def test_toxicity_of_held_out_documents(spark, sf01):
     labels = jobs.read(spark, sf01, "labels")
     found = jobs.document_toxicity(spark, sf01).join(labels, "doc_id").filter("held_out")
