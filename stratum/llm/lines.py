@@ -5,11 +5,16 @@ left alone. Of all blocks within each run of ``GUARANTEE`` words, the one with t
 smallest hash is a fingerprint. Two documents that share such a run therefore share
 a fingerprint. Every fingerprint is compared with its first occurrence in the
 corpus, the match is extended line by line both ways, and the later one goes.
+
+That first occurrence may lie in a document that holds only part of a passage. So each
+fingerprint also carries the hashes of the runs that selected it, and a run goes if any
+earlier document holds all of it. Runs start at every line and end at every line:
+together they cover each repeated passage of ``GUARANTEE`` words to its last line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stratum.session import ensure_checkpoint_dir, run_folder
@@ -30,7 +35,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     ``place`` orders them over the corpus: rows without an id last, then by ``doc_id``, ``text_key`` and ``line``, the
     index among the lines that hold words. ``before`` and ``after`` are hashes of the lines around:
-    upward from the block, and downward from its first line on.
+    upward from the block, and downward from its first line on. ``runs`` holds ``run``, the hash of each whole run that
+    selected the block, and its first and last line, ``start`` and ``end``.
     """
     lines = F.filter(F.transform(text_lines("text"), lambda x: F.struct(F.xxhash64(F.trim(x)).alias("h"), F.regexp_count(x, F.lit(WORD)).alias("n"))),
                      lambda x: x["n"] > 0)
@@ -40,28 +46,37 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", "text_key", F.posexplode("lines").alias("line", "of")).select("doc_id", "text_key", "line", "of.h", "of.n")
     document = Window.partitionBy("doc_id", "text_key")
     so_far = F.coalesce(F.sum("n").over(document.orderBy("line").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    by_word = document.orderBy("at")  # every line holds a word, so no two start at the same
+    by_word, by_end = document.orderBy("at"), document.orderBy("until")  # every line holds a word, so no two start or end at the same
 
     def within(first: int, last: int):
         return by_word.rangeBetween(first, last)
 
+    def run(frame: WindowSpec, run_end: Column, words: Column) -> Column:
+        """The run that a frame spans, with the line of the smallest hash among the blocks inside; no hash if it is cut short."""
+        inside = F.filter(F.collect_list(F.struct("block", "line", "block_end")).over(frame), lambda b: b["block"].isNotNull() & (b["block_end"] <= run_end))
+        return F.struct(F.array_min(inside)["line"].alias("chosen"), F.when(words >= GUARANTEE, F.xxhash64(F.collect_list("h").over(frame))).alias("run"),
+                        F.min("line").over(frame).alias("start"), F.max("line").over(frame).alias("end"))
+
     end = F.col("at") + F.col("n")
-    blocks = (rows.withColumn("at", so_far)
+    blocks = (rows.withColumn("at", so_far).withColumn("until", end)
               .withColumn("block", F.xxhash64(F.collect_list("h").over(within(0, NOISE - 1))))
               .withColumn("block_end", F.max(end).over(within(0, NOISE - 1)))
               .withColumn("run_end", F.max(end).over(within(0, GUARANTEE - 1)))
               .withColumn("block", F.when(F.col("block_end") - F.col("at") >= NOISE, F.col("block"))))
-    # The smallest hash among the blocks inside the run that starts here. A run that
-    # the end of the document cuts short still has its own: it may begin in a longer one.
-    inside = F.filter(F.collect_list(F.struct("block", "line", "block_end")).over(within(0, GUARANTEE - 1)),
-                      lambda b: b["block"].isNotNull() & (b["block_end"] <= F.col("run_end")))
-    chosen = (blocks.withColumn("chosen", F.array_min(inside)["line"])
-              .withColumn("picked", F.collect_set("chosen").over(within(1 - GUARANTEE, 0)))
+    # A run that the end of the document cuts short still has its fingerprint: it may begin in a longer one.
+    ending = by_end.rangeBetween(1 - GUARANTEE, 0)
+    words = F.col("until") - F.min("at").over(ending)
+    chosen = (blocks.withColumn("starting", run(within(0, GUARANTEE - 1), F.col("run_end"), F.col("run_end") - F.col("at")))
               .withColumn("before", F.reverse(F.collect_list("h").over(within(-GUARANTEE, -1))))
-              .withColumn("after", F.collect_list("h").over(within(0, NOISE + GUARANTEE))))
+              .withColumn("after", F.collect_list("h").over(within(0, NOISE + GUARANTEE)))
+              .withColumn("started", F.collect_list("starting").over(within(1 - GUARANTEE, 0)))
+              .withColumn("ending", F.when(words >= GUARANTEE, run(ending, F.col("until"), words)))
+              .withColumn("ended", F.collect_list("ending").over(by_end.rangeBetween(0, GUARANTEE - 1)))
+              .withColumn("selected_by", F.filter(F.array_union("started", "ended"), lambda r: r["chosen"] == F.col("line"))))
+    runs = F.transform(F.filter("selected_by", lambda r: r["run"].isNotNull()), lambda r: F.struct(r["run"].alias("run"), r["start"].alias("start"), r["end"].alias("end")))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "line")
-    return (chosen.filter(F.array_contains("picked", F.col("line")))
-            .select("block", place.alias("place"), "before", "after"))
+    return (chosen.filter(F.size("selected_by") > 0)
+            .select("block", place.alias("place"), "before", "after", runs.alias("runs")))
 
 
 def equal_start(a: str, b: str) -> Column:
@@ -84,7 +99,13 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     matches = found.join(origin, "block").filter(F.col("place") > F.col("first"))
     line = F.col("place.line")
     run = F.struct((line - equal_start("before", "first_before")).alias("start"), (line + equal_start("after", "first_after") - 1).alias("end"))
-    return (matches.select("place.doc_id", "place.text_key", run.alias("run")).filter("run.end >= run.start")
+    extended = matches.select("place.doc_id", "place.text_key", run.alias("run")).filter("run.end >= run.start")
+    # A run can only repeat where its block does.
+    runs = found.join(first.select("block"), "block").select("block", "place", F.inline("runs"))
+    holder = runs.groupBy("block", "run").agg(F.min("place").alias("first"), F.count("*").alias("times")).filter("times > 1").drop("times")
+    whole = (runs.join(holder, ["block", "run"]).filter(F.col("place") > F.col("first"))
+             .select("place.doc_id", "place.text_key", F.struct("start", "end").alias("run")))
+    return (extended.unionByName(whole)
             .groupBy("doc_id", "text_key").agg(F.collect_set("run").alias("runs")))
 
 

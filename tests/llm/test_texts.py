@@ -73,6 +73,22 @@ def test_passages_of_any_layout(spark):
     assert found[6].text == "\n".join([*rows[5][1][:3], "", " ", *rows[5][1][8:]])
 
 
+def test_passage_after_partial_copies(spark):
+    """A passage goes whole although the first documents hold only its beginning or its end."""
+    rng = random.Random(14)
+    rows, n = [], 0
+    for sizes in [[5] * 15, [10, 3, 20, 7, 15, 5, 12], [30, 2, 2, 30, 1, 1, 1], [49, 1, 1, 1, 1, 20], [1, 1, 40, 1, 30, 2]] * 4:
+        whole = [passage(rng, 1, k)[0] if k > 1 else "".join(rng.choice("abcdefgh") for _ in range(12)) for k in sizes]
+        cut = rng.randint(1, len(whole) - 1)
+        own = lambda: passage(rng, 3, 12)
+        for part in (whole[:cut], whole[cut:], whole[:-1], whole, whole):
+            rows.append((n, "\n".join([*own(), *part, *own()]), part))
+            n += 1
+    found = {r.doc_id: r for r in lines.without_repeated_lines(documents(spark, [(i, t) for i, t, _ in rows])).collect()}
+    assert all(found[i].n_removed == len(part) for i, _, part in rows if i % 5 == 4)
+    assert all(len(found[i].text.split("\n")) >= 6 for i in found)
+
+
 def test_lines_of_odd_rows(spark):
     rng = random.Random(6)
     long = "\n".join(passage(rng, 3000, 9))
