@@ -89,6 +89,21 @@ def test_passage_after_partial_copies(spark):
     assert all(len(found[i].text.split("\n")) >= 6 for i in found)
 
 
+def test_passages_of_very_uneven_lines(spark):
+    """The last lines of a long passage go too, however far they lie from its last long line."""
+    rng = random.Random(15)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(8))
+    rows = {}
+    for i in range(2000):
+        sizes = []
+        while sum(sizes) < 100:
+            sizes.append(rng.choice([1, 1, 1, 2, 30, 40, 49]))
+        rows[i] = rows[i + 2000] = "\n".join(" ".join(word() for _ in range(n)) for n in sizes)
+        rows[i + 2000] += "\n" + " ".join(word() for _ in range(60))
+    found = lines.without_repeated_lines(documents(spark, rows.items())).collect()
+    assert all(r.n_removed == (r.n_lines - 1 if r.doc_id >= 2000 else 0) for r in found)
+
+
 def test_lines_of_odd_rows(spark):
     rng = random.Random(6)
     long = "\n".join(passage(rng, 3000, 9))
