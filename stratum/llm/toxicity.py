@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -141,23 +141,31 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
 
-def fit_toxicity(labelled: DataFrame, most_documents: int = 16_000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, most_documents: int = 16_000, least_documents: int = 1_000) -> ToxicityModel:
     """Learn from ``doc_id``, ``text`` and ``label`` (0 or 1; other rows teach nothing).
 
-    At most about ``most_documents`` documents, chosen by a hash of their id, are
-    used: four fifths fit the trees, the rest calibrates them. If only one label
+    About ``most_documents`` documents, chosen by a hash of their id, are used: four
+    fifths fit the trees, the rest calibrates them. A label too rare to have
+    ``least_documents`` among them gets that many, or all it has, and weights restore
+    its true share. If only one label
     occurs, the model scores it for every text; without any labels the score is 0.
     """
     spark = labelled.sparkSession
     ensure_checkpoint_dir(spark)
     ship_code(spark)
     usable = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).filter("label in (0, 1)")
-    share = min(1.0, most_documents / max(1, usable.count()))
+    sizes = {row.label: row["count"] for row in usable.groupBy("label").count().collect()}
+    share = min(1.0, most_documents / max(1, sum(sizes.values())))
+    shares = {label: min(1.0, max(share, least_documents / n)) for label, n in sizes.items()}
+
+    def of_label(value: Callable[[float], float]) -> Column:
+        return F.when(F.col("label") == 1, value(shares.get(1, share))).otherwise(value(shares.get(0, share)))
+
     place = F.pmod(F.xxhash64("doc_id", F.lit(13)), F.lit(1 << 30))
-    sample = usable.filter(place < int(share * (1 << 30))).checkpoint()
+    sample = usable.filter(place < of_label(lambda x: int(x * (1 << 30)))).withColumn("weight", of_label(lambda x: share / x)).checkpoint()
     weights = learn_lexicon(sample)
     # The features of a bounded sample are small: a few partitions keep the many short passes of boosting cheap.
-    rows = (sample.select((F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(5)) == 0).alias("calibrates"), F.col("label").cast("double").alias("label"),
+    rows = (sample.select((F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(5)) == 0).alias("calibrates"), F.col("label").cast("double").alias("label"), "weight",
                           text_features(spark, "text", weights).alias("features")).repartition(4).checkpoint())
     labels = {(row.calibrates, row.label) for row in rows.select("calibrates", "label").distinct().collect()}
     if len(labels) < 4:
@@ -165,9 +173,9 @@ def fit_toxicity(labelled: DataFrame, most_documents: int = 16_000) -> ToxicityM
         if len(present) < 2:
             return ToxicityModel(weights, present.pop() if present else 0.0)
         rows = rows.withColumn("calibrates", F.lit(None).cast("boolean"))  # too few labels to set some aside
-    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=5).fit(rows.filter("calibrates is not true"))
-    scored = trees.transform(rows.filter("calibrates is not false")).select("label", vector_to_array("probability")[1].alias("raw"))
-    return ToxicityModel(weights, 0.0, trees, IsotonicRegression(featuresCol="raw", predictionCol="score").fit(scored))
+    trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=5, weightCol="weight").fit(rows.filter("calibrates is not true"))
+    scored = trees.transform(rows.filter("calibrates is not false")).select("label", "weight", vector_to_array("probability")[1].alias("raw"))
+    return ToxicityModel(weights, 0.0, trees, IsotonicRegression(featuresCol="raw", predictionCol="score", weightCol="weight").fit(scored))
 
 
 def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

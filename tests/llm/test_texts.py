@@ -178,3 +178,13 @@ def test_toxicity_of_odd_rows(spark):
         only = toxicity.fit_toxicity(labelled.filter(F.col("label") == label))
         assert {r.predicted for r in toxicity.score_toxicity(docs, only).collect()} == {label}
     assert toxicity.fit_toxicity(labelled.limit(0)).constant == 0
+
+
+def test_toxicity_of_a_rare_label(spark):
+    """Made-up texts: one in a hundred is toxic, and the sample would hold hardly any."""
+    rng = random.Random(16)
+    text = lambda toxic: " ".join(rng.choice(["grumblot"] if toxic and rng.random() < 0.2 else ["plain", "words", "here", "and", "there"]) for _ in range(40))
+    labelled = spark.createDataFrame([(i, text(i % 100 == 0), int(i % 100 == 0)) for i in range(4000)], "doc_id long, text string, label int")
+    model = toxicity.fit_toxicity(labelled, most_documents=60)
+    docs = documents(spark, [(1, text(True) + " grumblot"), (2, text(False))])
+    assert {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, model).collect()} == {1: 1, 2: 0}
