@@ -1,28 +1,40 @@
-"""Exact nearest-neighbour and radius joins over dense vectors, blocked for Spark.
-
-Both sides are hashed into blocks of about ``block_rows`` rows. Every
-(query block, corpus block) pair meets in one ``cogroup`` task, where NumPy
-multiplies the two blocks and keeps only each query's local top k (or the
-pairs within the radius). A final ``row_number`` merges the per-block
-candidates. Memory per task is bounded by two blocks, whatever the table
-size; the shuffle carries each row once per block of the other side, which
-is the price of an exact answer. For large tables use the approximate
-search in ``stratum.operators.approx``.
+"""Exact nearest-neighbour and radius joins over dense vectors, with bounds that spare most blocks.
+
+The corpus is cut into blocks of vectors that see a few reference points at
+similar distances. Each block's least and greatest distance to every reference
+point bound, by the triangle inequality, how near a query can be to anything in
+it. A query first meets the block that looks most like it; its k-th best
+distance there then decides which other blocks it has to meet at all. Blocks
+meet their visitors in tasks of bounded size.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratum.session import ensure_checkpoint_dir, ship_code
+
 SCORE_DIGITS = 12
 
+#: Reference points, and the sample from which they are chosen far apart.
+REFERENCES, SAMPLE = 16, 1_024
+
+#: Blocks an index has at most, so that its table of bounds stays under 20 MB; larger corpora get larger blocks.
+MOST_BLOCKS = 65_536
+
+#: Rows of a block, and visitors that meet it in one task.
+BLOCK_ROWS, VISITORS = 16_384, 4_096
+
+#: Room for rounding in distances and bounds.
+SLACK = 1e-6
+
 
 def divide_elements(arr: str, divisor: str) -> Column:
     """Every element of ``arr`` divided by the row's ``divisor``.
@@ -36,61 +48,188 @@ def divide_elements(arr: str, divisor: str) -> Column:
 
 
 def _prepare(df: DataFrame, id_col: str, vec_col: str, by: Sequence[str], metric: str) -> DataFrame:
+    """Group number, id and vector of each row; unit vectors for the cosine, so that distances rank alike."""
     vec = F.col(vec_col).cast("array<double>")
     norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
-    out = df.select(*[F.col(b).alias(b) for b in by], F.col(id_col).alias("_id"), vec.alias("_v"),
-                    norm.alias("_n")).where(
+    group = F.xxhash64(*by) if by else F.lit(0).cast("long")
+    out = df.select(*by, group.alias("_group"), F.col(id_col).alias("_id"), vec.alias("_v"), norm.alias("_n")).where(
         F.col("_v").isNotNull())
     if metric == "cosine":
         out = out.where(F.col("_n") > 0).withColumn("_v", divide_elements("_v", "_n"))
     return out.drop("_n")
 
 
-def _blocks(df: DataFrame, by: Sequence[str], block_rows: int) -> DataFrame:
-    """Rows per group and the number of blocks each group is cut into (one row per group)."""
-    keys = list(by) if by else []
-    counts = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")) if keys
-              else df.agg(F.count(F.lit(1)).alias("_rows")))
-    return counts.withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_rows") / block_rows))
-                             .cast("int"))
-
-
-def _with_blocks(side: DataFrame, other_blocks: DataFrame, own_blocks: DataFrame,
-                 by: Sequence[str], own: str, other: str) -> DataFrame:
-    """Tag each row with its own block and replicate it to every block of the other side."""
-    keys = list(by)
-    own_nb = own_blocks.select(*keys, F.col("_nb").alias("_own_nb"))
-    oth_nb = other_blocks.select(*keys, F.col("_nb").alias("_oth_nb"))
-    if keys:
-        tagged = side.join(F.broadcast(own_nb), keys).join(F.broadcast(oth_nb), keys)
-    else:
-        tagged = side.join(F.broadcast(own_nb)).join(F.broadcast(oth_nb))
-    return tagged.select(
-        *keys, "_id", "_v",
-        F.pmod(F.xxhash64("_id"), F.col("_own_nb")).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.col("_oth_nb") - 1)).alias(other))
-
-
-def _stack(vals: pd.Series) -> np.ndarray:
-    if len(vals) == 0:
-        return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=np.float64) for v in vals])
-
-
-def _scores(q: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
-    """Similarity (higher is nearer) of every query row to every corpus row."""
-    if metric == "cosine" or metric == "dot":
-        return q @ c.T
-    if q.shape[1] <= 32:
-        d2 = ((q[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
-    else:
-        d2 = np.maximum((q * q).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2 * q @ c.T, 0.0)
-    return -np.sqrt(d2)
+def matrix(vectors: pa.Array) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1) if len(vectors) else np.zeros((0, 1))
+
+
+def spread_out(points: np.ndarray, count: int) -> np.ndarray:
+    """``count`` of the points, each as far as possible from those before it."""
+    chosen = [0]
+    distance = np.linalg.norm(points - points[0], axis=1)
+    while len(chosen) < min(count, len(points)):
+        chosen.append(int(distance.argmax()))
+        distance = np.minimum(distance, np.linalg.norm(points - points[chosen[-1]], axis=1))
+    return points[chosen]
+
+
+@dataclass
+class BlockBounds:
+    """The reference points, and each block's number and range of groups and distances."""
+
+    references: np.ndarray
+    numbers: np.ndarray
+    groups: np.ndarray  # least and greatest group number of each block
+    least: np.ndarray  # distances to the reference points: blocks x references
+    most: np.ndarray
+
+    def home(self) -> Callable[..., Column]:
+        """The block of a row's own group that sees the references most like the row does; -1 without such a group."""
+        middle = (self.least + self.most) / 2
+
+        @F.arrow_udf(T.IntegerType())
+        def home(groups: pa.Array, near: pa.Array) -> pa.Array:
+            found = []
+            for group, seen in zip(groups.to_pylist(), matrix(near)):
+                at = np.flatnonzero(self._holding(group))
+                found.append(self.numbers[at[((middle[at] - seen) ** 2).sum(axis=1).argmin()]] if len(at) else -1)
+            return pa.array(found, pa.int32())
+
+        return home
+
+    def within(self) -> Callable[..., Column]:
+        """The blocks that may hold rows of a row's group within a distance, but for the home block."""
+
+        @F.arrow_udf(T.ArrayType(T.IntegerType()))
+        def within(groups: pa.Array, near: pa.Array, limits: pa.Array, homes: pa.Array) -> pa.Array:
+            found = []
+            for group, seen, limit, home in zip(groups.to_pylist(), matrix(near), limits.to_pylist(), homes.to_pylist()):
+                least = np.maximum(self.least - seen, seen - self.most).max(axis=1)
+                near_enough = least <= limit + SLACK * (1 + np.abs(seen).max())
+                found.append(self.numbers[self._holding(group) & near_enough & (self.numbers != home)])
+            return pa.array(found, pa.list_(pa.int32()))
+
+        return within
+
+    def _holding(self, group: int) -> np.ndarray:
+        return (self.groups[:, 0] <= group) & (group <= self.groups[:, 1])
+
+
+def distances_to(references: np.ndarray) -> Callable[..., Column]:
+    """A function that gives each vector's distances to the reference points."""
+
+    @F.arrow_udf(T.ArrayType(T.DoubleType()))
+    def near(vectors: pa.Array) -> pa.Array:
+        v = matrix(vectors)
+        found = np.stack([np.linalg.norm(v - r, axis=1) for r in references], axis=1) if len(v) else np.zeros((0, 1))
+        return pa.array(list(found), pa.list_(pa.float64()))
+
+    return near
+
+
+def build_index(corpus: DataFrame, block_rows: int) -> tuple[DataFrame, BlockBounds | None]:
+    """Prepared rows dealt into blocks, and the blocks' bounds; a single block needs none.
+
+    Rows are ordered by group, by their three nearest reference points, and by
+    the distance to the nearest. Crowded places are cut like any other, since
+    ids break ties.
+    """
+    corpus = corpus.checkpoint()  # read several times below
+    size = corpus.count()
+    if size <= block_rows:
+        return corpus.withColumn("_block", F.lit(0)), None
+    sample = corpus.orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE).select("_v").toArrow()
+    references = spread_out(matrix(sample["_v"]), REFERENCES)
+    ranked = F.array_sort(F.transform("_near", lambda d, i: F.struct(d.alias("d"), i.alias("i"))))
+    rows = (corpus.withColumn("_near", distances_to(references)("_v")).withColumn("_ranked", ranked)
+            .withColumn("_place", F.slice(F.col("_ranked.i"), 1, 3)).withColumn("_first", F.col("_ranked")[0]["d"]).drop("_ranked")
+            .repartitionByRange(min(MOST_BLOCKS, -(-size // block_rows)), "_group", "_place", "_first", "_id")
+            .withColumn("_block", F.spark_partition_id()).drop("_place", "_first").checkpoint())
+    ends = [end(F.col("_near")[i]) for end in (F.min, F.max) for i in range(len(references))]
+    found = rows.groupBy("_block").agg(F.min("_group"), F.max("_group"), *ends).orderBy("_block").collect()
+    bounds = np.array([row[3:] for row in found])
+    return rows, BlockBounds(references, np.array([row[0] for row in found], np.int32), np.array([row[1:3] for row in found], np.int64),
+                             bounds[:, :len(references)], bounds[:, len(references):])
+
+
+def meet(rows: DataFrame, visits: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType | str,
+         block: str = "_block", visitor: str = "_id") -> DataFrame:
+    """Run ``task`` on each block of ``rows`` with the ``visits`` to it.
+
+    A block with many visitors meets them in several tasks, dealt by a hash of ``visitor``.
+    """
+    parts = visits.groupBy(block).agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("_parts"))
+    dealt = visits.join(parts, block).withColumn("_part", F.pmod(F.xxhash64(visitor), "_parts").cast("int")).drop("_parts")
+    copies = rows.join(parts, block).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+    # Fresh names: cogrouping two projections of one source lets the analyzer mix up their columns.
+    left = copies.toDF(*[f"row{c}" for c in copies.columns])
+    return (left.groupBy(f"row{block}", "row_part").cogroup(dealt.groupBy(block, "_part"))
+            .applyInArrow(lambda a, b: task(a.rename_columns([c[3:] for c in a.column_names]), b), schema))
+
+
+def close_pairs(block: pa.Table, visitors: pa.Table, limits: np.ndarray, allowed: Callable[[slice], np.ndarray],
+                k: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of visitors and block rows whose distance may be within the visitors' limits and among its ``k`` least.
+
+    ``allowed`` tells which rows count for some visitors. Rounding never loses a pair, but may add some.
+    """
+    vectors, queries = matrix(block["_v"]), matrix(visitors["_v"])
+    squares, room = (vectors ** 2).sum(axis=1), SLACK * (1 + np.sqrt((queries ** 2).sum(axis=1)))
+    for start in range(0, len(queries) if len(vectors) else 0, 512):
+        part = slice(start, start + 512)
+        apart = squares + (queries[part] ** 2).sum(axis=1)[:, None] - 2 * queries[part] @ vectors.T
+        apart = np.where(allowed(part), np.sqrt(np.maximum(apart, 0)), np.inf)
+        most = limits[part]
+        if k is not None and k < len(vectors):
+            most = np.minimum(most, np.partition(apart, k - 1, axis=1)[:, k - 1])
+        asking, found = np.nonzero((apart <= (most + 2 * room[part])[:, None]) & (apart < np.inf))
+        yield asking + start, found
+
+
+def found_schema(visits: DataFrame, keys: Sequence[str]) -> T.StructType:
+    """The visitors' keys, the row found and its score."""
+    fields = [T.StructField(c, visits.schema[c].dataType) for c in keys]
+    return T.StructType([*fields, T.StructField("_found", visits.schema["_id"].dataType), T.StructField("score", T.DoubleType())])
+
+
+def _nearest(rows: DataFrame, visits: DataFrame, by: Sequence[str], k: int, metric: str, exclude_self: bool) -> DataFrame:
+    """The k best rows of each visited block for every visitor, none farther than its ``_limit``."""
+    keys = [*by, "_group", "_id"]
+
+    def task(block: pa.Table, visitors: pa.Table) -> pa.Table:
+        vectors, queries = matrix(block["_v"]), matrix(visitors["_v"])
+        groups, own = block["_group"].to_numpy(), visitors["_group"].to_numpy()
+        # Numbers in the order of the ids, for ties and to tell a row from itself.
+        ids = np.unique(np.concatenate([block["_id"].to_numpy(), visitors["_id"].to_numpy()]), return_inverse=True)[1]
+        ids, asking_ids = ids[:len(block)], ids[len(block):]
+        best: list[tuple] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+
+        def allowed(part: slice) -> np.ndarray:
+            other = ids != asking_ids[part, None] if exclude_self else True
+            return (groups == own[part, None]) & other
+
+        for asking, found in close_pairs(block, visitors, visitors["_limit"].to_numpy(), allowed, k):
+            if metric == "cosine":
+                score = -(queries[asking] * vectors[found]).sum(axis=1)
+            else:
+                score = np.sqrt(((queries[asking] - vectors[found]) ** 2).sum(axis=1))
+            score = np.round(score, SCORE_DIGITS)  # ties must not depend on the order of summation
+            order = np.lexsort((ids[found], score, asking))
+            asking, found, score = asking[order], found[order], score[order]
+            first = np.arange(len(asking)) - np.searchsorted(asking, asking) < k
+            best.append((asking[first], found[first], score[first]))
+        asking, found, score = map(np.concatenate, zip(*best))
+        return visitors.select(keys).take(asking).append_column("_found", block["_id"].take(found)).append_column("score", pa.array(score))
+
+    return meet(rows, visits, task, found_schema(visits, keys))
 
 
 def knn_blocked(queries: DataFrame, corpus: DataFrame, k: int, metric: str = "cosine",
                 exclude_self: bool = True, by: Sequence[str] = (), id_col: str = "id",
-                vec_col: str = "vec", block_rows: int = 2048) -> DataFrame:
+                vec_col: str = "vec", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Exact k nearest corpus rows for every query row.
 
     ``metric`` is 'cosine' (null or zero vectors are left out) or 'l2'
@@ -100,78 +239,62 @@ def knn_blocked(queries: DataFrame, corpus: DataFrame, k: int, metric: str = "co
     Returns (by..., query_id, rank, neighbour_id, score) where score is the
     cosine or the distance.
     """
-    by = list(by)
-    q = _prepare(queries, id_col, vec_col, by, metric)
-    c = _prepare(corpus, id_col, vec_col, by, metric)
-    qb, cb = _blocks(q, by, block_rows), _blocks(c, by, block_rows)
-    qt = _with_blocks(q, cb, qb, by, "_qb", "_cb")
-    ct = _with_blocks(c, qb, cb, by, "_cb", "_qb")
-    id_type = queries.schema[id_col].dataType
-    by_fields = [queries.schema[b] for b in by]
-    schema = T.StructType(by_fields + [
-        T.StructField("query_id", id_type), T.StructField("neighbour_id", id_type),
-        T.StructField("score", T.DoubleType())])
-
-    def local_topk(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        cols = by + ["query_id", "neighbour_id", "score"]
-        if qdf.empty or cdf.empty:
-            return pd.DataFrame(columns=cols)
-        qv, cv = _stack(qdf["_v"]), _stack(cdf["_v"])
-        s = np.round(_scores(qv, cv, metric), SCORE_DIGITS)
-        qids, cids = qdf["_id"].to_numpy(), cdf["_id"].to_numpy()
-        if exclude_self:
-            s = np.where(qids[:, None] == cids[None, :], -np.inf, s)
-        kk = min(k, len(cids))
-        # Order by score descending, then neighbour id ascending, per query row.
-        cid_order = np.argsort(cids, kind="stable")
-        s_sorted = s[:, cid_order]
-        top = np.argsort(-s_sorted, axis=1, kind="stable")[:, :kk]
-        picked = cid_order[top]
-        sc = np.take_along_axis(s, picked, axis=1)
-        keep = np.isfinite(sc)
-        rows_q = np.repeat(np.arange(len(qids)), kk).reshape(len(qids), kk)[keep]
-        out = pd.DataFrame({"query_id": qids[rows_q], "neighbour_id": cids[picked[keep]],
-                            "score": sc[keep]})
-        for b in by:
-            out[b] = qdf[b].iloc[0]
-        return out[cols]
-
-    cand = (qt.groupBy(*by, "_qb", "_cb").cogroup(ct.groupBy(*by, "_qb", "_cb"))
-            .applyInPandas(local_topk, schema))
-    w = Window.partitionBy(*by, "query_id").orderBy(F.desc("score"), F.asc("neighbour_id"))
-    ranked = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    score = F.col("score") if metric != "l2" else -F.col("score")
-    return ranked.select(*by, "query_id", F.col("rank").cast("int"), "neighbour_id",
-                         score.alias("score"))
+    spark, by = queries.sparkSession, list(by)
+    ensure_checkpoint_dir(spark)
+    ship_code(spark)
+    rows, bounds = build_index(_prepare(corpus, id_col, vec_col, by, metric), block_rows)
+    asked = rows.drop("_block") if queries is corpus else _prepare(queries, id_col, vec_col, by, metric)
+    if bounds is not None:
+        if queries is not corpus:
+            asked = asked.withColumn("_near", distances_to(bounds.references)("_v"))
+        asked = asked.withColumn("_home", bounds.home()("_group", "_near"))
+    rows = rows.select("_id", "_v", "_group", "_block")
+    visits = asked.select(*by, "_id", "_v", "_group", (F.lit(0) if bounds is None else F.col("_home")).alias("_block"), F.lit(float("inf")).alias("_limit"))
+    found = _nearest(rows, visits, by, k, metric, exclude_self)
+    if bounds is not None:
+        found = found.checkpoint()
+        at_home = found.groupBy("_group", "_id").agg(F.count("*").alias("_n"), F.max("score").alias("_worst"))
+        distance = F.sqrt(F.greatest(F.lit(0.0), 2 + 2 * F.col("_worst"))) if metric == "cosine" else F.col("_worst")
+        visits = (asked.join(at_home, ["_group", "_id"], "left")
+                  .withColumn("_limit", F.when(F.col("_n") >= k, distance).otherwise(float("inf")))
+                  .withColumn("_block", F.explode(bounds.within()("_group", "_near", "_limit", "_home")))
+                  .select(*by, "_id", "_v", "_group", "_block", "_limit"))
+        found = found.unionByName(_nearest(rows, visits, by, k, metric, exclude_self))
+    best = Window.partitionBy("_group", "_id").orderBy("score", "_found")
+    ranked = found.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    return ranked.select(*by, F.col("_id").alias("query_id"), "rank", F.col("_found").alias("neighbour_id"),
+                         (-F.col("score") if metric == "cosine" else F.col("score")).alias("score"))
 
 
 def radius_pairs(df: DataFrame, r: float, id_col: str = "id", vec_col: str = "vec",
-                 block_rows: int = 2048) -> DataFrame:
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Unordered pairs (id_a < id_b) within Euclidean distance ``r``; null vectors never pair.
 
-    Only block pairs with qb <= cb are evaluated, so each pair is examined once.
+    A row visits its own block and those after it that may hold rows within
+    ``r``, so each pair is examined once.
     """
-    p = _prepare(df, id_col, vec_col, [], "l2")
-    nb = max(1, math.ceil(p.count() / block_rows))
-    a = p.select("_id", "_v", F.pmod(F.xxhash64("_id"), F.lit(nb)).cast("int").alias("_qb"))
-    left = a.select("_id", "_v", "_qb", F.explode(F.sequence("_qb", F.lit(nb - 1))).alias("_cb"))
-    # The right side gets its own column names: cogrouping two projections of
-    # one source with identical names lets the analyzer mix up their columns.
-    right = a.select(F.col("_id").alias("_rid"), F.col("_v").alias("_rv"),
-                     F.col("_qb").alias("_cb"),
-                     F.explode(F.sequence(F.lit(0), F.col("_qb"))).alias("_qb"))
-    id_type = df.schema[id_col].dataType
-    schema = T.StructType([T.StructField("id_a", id_type), T.StructField("id_b", id_type),
-                           T.StructField("distance", T.DoubleType())])
-
-    def within(ldf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
-        if ldf.empty or rdf.empty:
-            return pd.DataFrame(columns=["id_a", "id_b", "distance"])
-        d = -_scores(_stack(ldf["_v"]), _stack(rdf["_rv"]), "l2")
-        li, ri = ldf["_id"].to_numpy(), rdf["_rid"].to_numpy()
-        mask = (d <= r) & (li[:, None] < ri[None, :])
-        ii, jj = np.nonzero(mask)
-        return pd.DataFrame({"id_a": li[ii], "id_b": ri[jj], "distance": d[ii, jj]})
-
-    return left.groupBy("_qb", "_cb").cogroup(right.groupBy("_qb", "_cb")).applyInPandas(
-        within, schema)
+    ensure_checkpoint_dir(df.sparkSession)
+    ship_code(df.sparkSession)
+    rows, bounds = build_index(_prepare(df, id_col, vec_col, [], "l2"), block_rows)
+    visits = rows.withColumn("_own", F.col("_block"))
+    if bounds is not None:
+        near = bounds.within()("_group", "_near", F.lit(float(r)), F.lit(-1))
+        visits = visits.withColumn("_block", F.explode(near)).where("_block >= _own")
+    visits = visits.select("_id", "_v", "_own", "_block")
+
+    def task(block: pa.Table, visitors: pa.Table) -> pa.Table:
+        vectors, queries = matrix(block["_v"]), matrix(visitors["_v"])
+        ids = np.unique(np.concatenate([block["_id"].to_numpy(), visitors["_id"].to_numpy()]), return_inverse=True)[1]
+        ids, asking_ids = ids[:len(block)], ids[len(block):]
+        elsewhere = visitors["_own"].to_numpy() != visitors["_block"].to_numpy()
+        pairs: list[tuple] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        once = lambda part: (ids > asking_ids[part, None]) | elsewhere[part, None]
+        for asking, found in close_pairs(block, visitors, np.full(len(queries), r), once):
+            apart = np.sqrt(((queries[asking] - vectors[found]) ** 2).sum(axis=1))
+            near = apart <= r
+            pairs.append((asking[near], found[near], apart[near]))
+        asking, found, apart = map(np.concatenate, zip(*pairs))
+        return pa.table([visitors["_id"].take(asking), block["_id"].take(found), pa.array(apart)], names=["_id", "_found", "score"])
+
+    pairs = meet(rows.select("_id", "_v", "_block"), visits, task, found_schema(visits, ["_id"]))
+    return pairs.select(F.least("_id", "_found").alias("id_a"), F.greatest("_id", "_found").alias("id_b"), F.col("score").alias("distance"))
