@@ -7,12 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm import decontaminate, language, lines, mixing, neardup, records, search, toxicity, urls, warc
+from stratum.llm import (copies, decontaminate, language, lines, mixing, neardup, records, search, toxicity, urls, vectors,
+                         warc, whitening)
 
 #: Vocabulary file within the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.json"
 
 
+WHITENED_SCHEMA = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
+                   "identity_error double")
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the corpus tables."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -88,3 +93,29 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without passages that occur in an earlier one."""
     return lines.without_repeated_lines(read(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector along the 8 leading components of all vectors, which are whole 1024ths here.
+
+    One row per vector and component, with the vector's squared distance from the
+    mean times the squared number of vectors; null where that exceeds a long.
+    """
+    fixed = F.transform("embedding", lambda c: F.try_add(F.floor(1024 * c.cast("double")), F.lit(100_000)))
+    table = read(spark, data_dir, "embeddings").filter(vectors.usable("embedding")).select("vec_id", fixed.alias("x"))
+    model = whitening.fit_whitening(table, "x", components=8)
+    if model is None:
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    whitened = whitening.whiten(table, model, "x").filter("whitened is not null")
+    centred = F.zip_with("x", F.lit(model.sums.astype("int64")), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s))
+    deviation = F.aggregate(centred, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.lit(model.variances / (model.total_variance or 1))
+    return (whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    explained[F.col("place")].alias("explained"),
+                    F.lit(whitening.identity_error(whitened, model)).cast("double").alias("identity_error")))
+
+
+def vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vectors of one label that are nearly parallel."""
+    return copies.near_duplicate_vectors(read(spark, data_dir, "embeddings"))
