@@ -13,7 +13,7 @@ from stratum.operators.models import fit_concurrently
 from stratum.operators.quantiles import table_quantiles
 from stratum.operators.sampling import stratified_folds as deal_folds
 from stratum.session import input_folder, run_folder
-from stratum.sources.tables import load
+from stratum.sources.tables import load, load_stream
 
 COMPONENTS = [f"v{i}" for i in range(1, 29)]
 
@@ -227,6 +227,6 @@ def fraud_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     folder = input_folder(spark, "fraud_stream_scoring", data_dir)
     model = first_day_model(_raw(spark, data_dir), f"{folder}/model")
-    scored = run_scoring(spark, data_dir, "card_transactions.parquet", model, folder)
+    scored = run_scoring(spark, load_stream(spark, data_dir, "card_transactions"), model, folder)
     scored.where("alert").write.parquet(f"{run_folder(spark, 'fraud_stream_scoring')}/alerts")
     return scored

@@ -21,7 +21,7 @@ from stratum.operators.forecast import forecast_arima, partial_autocorrelation,
 from stratum.operators.timeseries import (autocorrelation, forecast_errors,
                                           residual_anomalies, seasonal_decompose)
 from stratum.session import path_exists, table_folder
-from stratum.sources.tables import load
+from stratum.sources.tables import load, load_stream
 
 SLOT_MINUTES = 30
 PERIOD = 7
@@ -125,7 +125,7 @@ def park_stream_hourly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     from stratum.streaming.parks import run_hourly_rate
 
     base = _panel_path(spark, data_dir).replace("/panel-", "/hourly-")
-    return run_hourly_rate(spark, data_dir, "park_occupancy.parquet", f"{base}/table",
+    return run_hourly_rate(spark, load_stream(spark, data_dir, "park_occupancy"), f"{base}/table",
                            f"{base}/checkpoint")
 
 

@@ -127,5 +127,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "ship_code", "output_root", "run_folder",
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder, through Hadoop's file system API."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+__all__ = ["is_folder", "build_session", "ensure_checkpoint_dir", "ship_code", "output_root", "run_folder",
            "table_folder", "input_folder", "path_exists", "local_path"]

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from stratum.session import is_folder, ship_code
+
 _S, _D, _L, _I = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType()
 _TS = T.TimestampNTZType()
 
@@ -80,7 +82,20 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Also makes sure the Python workers can import this package, since many
     jobs run pandas UDFs over what they read.
     """
-    from stratum.session import ship_code
-
     ship_code(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def load_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
+    """Read one project table as a file stream with its declared schema.
+
+    The table may be a single file or a folder to which files are added. A batch takes up to ``files_per_batch``
+    new files, oldest first.
+    """
+    ship_code(spark)
+    path = table_path(data_dir, name)
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    folder, file = path.rsplit("/", 1)
+    return stream.option("pathGlobFilter", file).parquet(folder)

@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stratum.session import ship_code
-from stratum.sources.tables import SCHEMAS
 from stratum.streaming.rides import event_time
 from stratum.streaming.sinks import read_upserted, run_to_end, upsert_writer
 
@@ -74,14 +72,9 @@ def hourly_rate(readings: DataFrame, watermark: str = PARK_WATERMARK) -> DataFra
         GroupStateTimeout.EventTimeTimeout)
 
 
-def run_hourly_rate(spark: SparkSession, source_dir: str, file_glob: str, sink_path: str,
-                    checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Process every reading file available now, then return the upserted hourly table."""
-    ship_code(spark)
-    stream = (spark.readStream.schema(SCHEMAS["park_occupancy"])
-              .option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    query = (hourly_rate(stream).writeStream.outputMode("update")
+def run_hourly_rate(spark: SparkSession, readings: DataFrame, sink_path: str, checkpoint: str) -> DataFrame:
+    """Process all that the stream of readings offers now, then return the upserted hourly table."""
+    query = (hourly_rate(readings).writeStream.outputMode("update")
              .foreachBatch(upsert_writer(sink_path))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from stratum.functions.core import elapsed_hour
 from stratum.operators.clean import first_per_key
 from stratum.session import path_exists
-from stratum.sources.tables import SCHEMAS
 from stratum.streaming.sinks import run_to_end, upsert_writer
 
 DAY = 86_400
@@ -66,13 +65,10 @@ def score_batch(batch: DataFrame, batch_id: int, model: PipelineModel | None, ta
     upsert_writer(table)(scored.select("txn_id", "time", "amount", "score").checkpoint(), batch_id)
 
 
-def run_scoring(spark: SparkSession, source_dir: str, file_glob: str, model: PipelineModel | None,
-                folder: str) -> DataFrame:
-    """Score every payment file not yet committed; returns the payments after the first day."""
+def run_scoring(spark: SparkSession, payments: DataFrame, model: PipelineModel | None, folder: str) -> DataFrame:
+    """Score what the payment stream holds beyond the last commit; returns the payments after the first day."""
     table = f"{folder}/scored"
-    stream = (spark.readStream.schema(SCHEMAS["card_transactions"])
-              .option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", 1).parquet(source_dir))
-    run_to_end(stream.writeStream.foreachBatch(
+    run_to_end(payments.writeStream.foreachBatch(
         lambda batch, batch_id: score_batch(batch, batch_id, model, table))
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     if not path_exists(spark, table):

@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.session import ship_code
-from stratum.sources.tables import SCHEMAS
 from stratum.streaming.sinks import read_upserted, run_to_end, upsert_writer
 
 # Late rides arrive up to 10 days behind later ones; one day of margin on top.
@@ -55,18 +53,12 @@ def station_hour_counts(rides: DataFrame, watermark: str = RIDE_WATERMARK) -> Da
         "casual_rides")
 
 
-def run_station_hours(spark: SparkSession, source_dir: str, file_glob: str, sink_path: str,
-                      checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Process every ride file available now, then return the upserted station-hour table.
+def run_station_hours(spark: SparkSession, rides: DataFrame, sink_path: str, checkpoint: str) -> DataFrame:
+    """Process all that the ride stream offers now, then return the upserted station-hour table.
 
-    Files are taken in arrival order, ``files_per_batch`` per micro-batch;
-    rerunning after a stop resumes from ``checkpoint``.
+    Rerunning after a stop resumes from ``checkpoint``.
     """
-    ship_code(spark)
-    stream = (spark.readStream.schema(SCHEMAS["bike_trips"])
-              .option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    query = (station_hour_counts(stream).writeStream.outputMode("update")
+    query = (station_hour_counts(rides).writeStream.outputMode("update")
              .foreachBatch(upsert_writer(sink_path))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
