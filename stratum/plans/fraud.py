@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions.core import elapsed_hour
+from stratum.operators.boosting import boost, boosted_model, draw_settings, halving_search
 from stratum.operators.clean import first_per_key
 from stratum.operators.metrics import roc_auc
 from stratum.operators.models import fit_concurrently
@@ -217,6 +218,31 @@ def fraud_naive_bayes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     return res.unionByName(mean).select(F.col("fold").cast("int"), "auc")
 
 
+def fraud_random_search(spark: SparkSession, data_dir: str, trials: int = 100, seed: int = 42) -> DataFrame:
+    """Random settings of boosted trees, ranked by their AUC on the first fold; refits and saves the best.
+
+    Trials that fall behind stop early. Inputs are v1..v28, amount and the hour of day; a missing value counts as 0.
+    """
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = distinct_payments(_raw(spark, data_dir)).where(F.col("class").isNotNull())
+    folds = deal_folds(rows.select("txn_id", "class"), "txn_id", "class", k=5).select("txn_id", "fold")
+    inputs = COMPONENTS + ["amount", "hour"]
+    rows = (rows.join(folds, "txn_id").withColumn("hour", elapsed_hour("time").cast("double")).fillna(0, inputs)
+            .select(F.col("txn_id").alias("id"), F.col("class").cast("double").alias("label"), "fold", *inputs))
+    rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows).select("id", "label", "fold", "features").checkpoint()
+    found = halving_search(rows.where("fold <> 0"), rows.where("fold = 0"), draw_settings(trials, seed))
+    ranked = sorted(found, key=lambda t: (t.auc is None, -(t.auc or 0), t.setting.trial))
+    best = ranked[0]
+    if best.auc is not None:
+        trees = boost(rows, best.setting, len(best.trees))
+        boosted_model(trees, best.setting.learning_rate).save(f"{run_folder(spark, 'fraud_random_search')}/model")
+    return spark.createDataFrame(
+        [(t.setting.trial, t.setting.max_depth, t.setting.learning_rate, t.setting.subsample, t.auc, t.pruned, rank)
+         for rank, t in enumerate(ranked, 1)],
+        "trial int, max_depth int, learning_rate double, subsample double, auc double, pruned boolean, rank int")
+
+
 def fraud_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud scores of the payments after the first day, read as a stream; writes the alerts.
 
