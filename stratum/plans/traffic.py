@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.operators.seasonal_arima import fit_seasonal, predict_seasonal, shock_diagnostics
 from stratum.session import input_folder, path_exists, run_folder
 from stratum.sources.tables import MONTHS, load
 
@@ -126,6 +127,50 @@ def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_traffic(monthly_values(load(spark, data_dir, "traffic_reports")))
 
 
+SEASONAL_MODEL = ("carrier_code string, indicator string, first_month int, n_months int, near double, seasonal double, sigma double, "
+                  "ljung_box double, p_value double, forecast array<double>, half_width array<double>")
+
+
+def fit_seasonal_series(group: pd.DataFrame) -> pd.DataFrame:
+    """Model and forecast of one series; a series of under three years has neither."""
+    date = pd.to_datetime(group["month"])
+    at = (date.dt.year * 12 + date.dt.month - 1).to_numpy()
+    first, n = int(at.min()), int(at.max() - at.min()) + 1
+    row = dict.fromkeys(c.split()[0] for c in SEASONAL_MODEL.split(", "))
+    row |= {"carrier_code": group["carrier_code"].iloc[0], "indicator": group["indicator"].iloc[0], "first_month": first, "n_months": n}
+    if n >= 36:
+        y = np.full(n, np.nan)
+        y[at - first] = group["y"]
+        model = fit_seasonal(y)
+        forecast, half_width = predict_seasonal(y, model, HORIZON)
+        statistic, p_value = shock_diagnostics(model.shocks)
+        row |= {"near": model.near, "seasonal": model.seasonal, "sigma": model.sigma, "ljung_box": statistic, "p_value": p_value,
+                "forecast": forecast, "half_width": half_width}
+    return pd.DataFrame([row], dtype=object)
+
+
+def seasonal_models(series: DataFrame) -> DataFrame:
+    """Seasonal ARIMA model, its diagnostics and its forecast per series; a group holds one series, a row per month."""
+    return series.groupBy("carrier_code", "indicator").applyInPandas(fit_seasonal_series, SEASONAL_MODEL)
+
+
+def seasonal_forecast(models: DataFrame) -> DataFrame:
+    """The year after each series' last value, with a 95% interval; null for series without a model."""
+    step = F.explode(F.sequence(F.lit(0), F.lit(HORIZON - 1)))
+    month = F.col("first_month") + F.col("n_months") + F.col("step")
+    value, width = F.col("forecast")[F.col("step")], F.col("half_width")[F.col("step")]
+    return models.withColumn("step", step).select(
+        "carrier_code", "indicator", F.last_day(F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1))).alias("month"),
+        value.alias("forecast"), (value - width).alias("lower"), (value + width).alias("upper"))
+
+
+def traffic_sarima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's monthly traffic a year ahead by its own seasonal ARIMA model; the fitted models are written."""
+    models = f"{run_folder(spark, 'traffic_sarima_forecast')}/models"
+    seasonal_models(monthly_values(load(spark, data_dir, "traffic_reports"))).write.parquet(models)
+    return seasonal_forecast(spark.read.parquet(models))
+
+
 # Reference SQL (DuckDB dialect) over the raw traffic_reports view.
 TRAFFIC_MONTHLY_SERIES_SQL = r"""
 WITH t AS (SELECT * REPLACE (regexp_replace(indicator, '^\s+|\s+$', '', 'g') AS indicator)
