@@ -612,12 +612,12 @@ def forecast_next_step(df: DataFrame, keys: Sequence[str], ts: str, features: Se
 
 
 def forecast_recursive(state: DataFrame, keys: Sequence[str], window: str, coef: Sequence[float],
-                       intercept: float, horizon: int) -> DataFrame:
+                       intercept: float, horizon: int, least: float = float("-inf")) -> DataFrame:
     """Roll a linear autoregression forward ``horizon`` steps per series.
 
     ``window`` holds each series' last len(coef) values, oldest first; each
-    step predicts intercept + coef . window, appends the prediction and
-    drops the oldest value. The loop is a SQL ``aggregate`` over
+    step predicts intercept + coef . window, but no less than ``least``, appends
+    the prediction and drops the oldest value. The loop is a SQL ``aggregate`` over
     ``sequence(1, horizon)``, so it runs per row inside the JVM.
     """
     keys = list(keys)
@@ -627,7 +627,7 @@ def forecast_recursive(state: DataFrame, keys: Sequence[str], window: str, coef:
     def step(acc, _):
         win = acc["win"]
         dot = F.aggregate(F.zip_with(win, coefs, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-        pred = F.lit(float(intercept)) + dot
+        pred = F.greatest(F.lit(float(intercept)) + dot, F.lit(least))
         return F.struct(F.slice(F.concat(win, F.array(pred)), 2, p).alias("win"),
                         F.concat(acc["out"], F.array(pred)).alias("out"))
 

@@ -6,9 +6,15 @@ computed row-locally on arrays (no shuffle) wherever possible.
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratum.operators.forecast import forecast_recursive
+from stratum.session import run_folder
 from stratum.sources.tables import load
 
 WEEKS = 52
@@ -91,6 +97,47 @@ def weekly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         _mean([F.coalesce(F.col(c), F.lit(0.0)) for c in cols]).alias("mean_units"))
 
 
+LOOKBACK, HORIZON = 12, 12
+
+
+def demand_samples(products: DataFrame) -> DataFrame:
+    """Every run of ``LOOKBACK`` weeks with the week after it; ``products`` holds ``units``, an array of weeks."""
+    starts = F.sequence(F.lit(1), F.size("units") - LOOKBACK)
+    runs = F.transform(starts, lambda i: F.struct(F.slice("units", i, LOOKBACK).alias("window"), F.get("units", i + LOOKBACK - 1).alias("label")))
+    return products.where(F.size("units") > LOOKBACK).select(F.inline(runs))
+
+
+def fit_demand(products: DataFrame) -> PipelineModel:
+    """One model for all products: next week's units by ridge regression on the standardised weeks before it."""
+    vectors = SQLTransformer(statement="SELECT *, " + ", ".join(f"window[{i}] AS _w{i}" for i in range(LOOKBACK)) + " FROM __THIS__")
+    return Pipeline(stages=[
+        vectors, VectorAssembler(inputCols=[f"_w{i}" for i in range(LOOKBACK)], outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True),
+        LinearRegression(regParam=0.01, elasticNetParam=0.0)]).fit(demand_samples(products))
+
+
+def forecast_demand(products: DataFrame, model: PipelineModel) -> DataFrame:
+    """Units of the ``HORIZON`` weeks after the known ones, each made from the forecasts before it; never below 0."""
+    scaler, line = model.stages[-2], model.stages[-1]
+    spread = scaler.std.toArray()
+    weights = np.divide(line.coefficients.toArray(), spread, out=np.zeros(LOOKBACK), where=spread > 0)
+    start = line.intercept - float(weights @ scaler.mean.toArray())
+    latest = products.select("product_code", F.size("units").alias("known"), F.slice("units", -LOOKBACK, LOOKBACK).alias("window"))
+    rolled = forecast_recursive(latest, ["product_code", "known"], "window", weights.tolist(), start, HORIZON, least=0.0)
+    return rolled.select("product_code", (F.col("known") + F.col("step") - 1).cast("int").alias("week"), "forecast")
+
+
+def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's sales in the next twelve weeks by one shared model, which is saved with its scaling."""
+    units = F.array(*[F.coalesce(F.col(f"w{i}"), F.lit(0)).cast("double") for i in range(WEEKS)])
+    products = _weeks(spark, data_dir).select("product_code", units.alias("units"))
+    if products.isEmpty():
+        return spark.createDataFrame([], "product_code string, week int, forecast double")
+    folder = f"{run_folder(spark, 'weekly_demand_forecast')}/model"
+    fit_demand(products).save(folder)
+    return forecast_demand(products, PipelineModel.load(folder))
+
+
 def assortment_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Cluster products by standardised weekly profile; report cluster sizes and mean units.
 
