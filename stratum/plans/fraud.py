@@ -39,7 +39,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     p = distinct_payments(_raw(spark, data_dir)).select("class")
     counts = p.groupBy("class").agg(F.count(F.lit(1)).alias("n"))
     tot = counts.agg(F.sum("n").alias("t"), F.count(F.lit(1)).alias("c")).first()
-    return counts.withColumn("weight", F.lit(float(tot["t"])) / (F.lit(float(tot["c"])) * F.col("n")))
+    return counts.withColumn("weight", F.lit(float(tot["t"] or 0)) / (F.lit(float(tot["c"])) * F.col("n")))
 
 
 def standard_scale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,11 +107,11 @@ def listing_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned adverts; writes the clean table and the removed rows with their reason."""
     raw = load(spark, data_dir, "apartment_listings")
     out = run_folder(spark, "listing_clean")
-    write_table(clean_listings(raw).select(*CLEAN_COLUMNS, "building_type", "object_type",
-                                           "level", "levels", "geo_lat", "geo_lon", "date"),
-                f"{out}/clean", partition_by=["region"])
+    clean = clean_listings(raw).select(*CLEAN_COLUMNS, "building_type", "object_type",
+                                       "level", "levels", "geo_lat", "geo_lon", "date")
+    write_table(clean, f"{out}/clean", partition_by=["region"])
     write_table(removed_listings(raw), f"{out}/removed")
-    return spark.read.parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(f"{out}/clean").select(*CLEAN_COLUMNS)
 
 
 def listing_removed_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def listing_price_histogram(spark: SparkSession, data_dir: str, bins: int = 20)
     """Equal-width histogram of unit prices per object type, empty bins included."""
     clean = _clean(spark, data_dir).withColumn("unit", F.col("price_abs") / F.col("area"))
     row = clean.agg(F.min("unit").alias("lo"), F.max("unit").alias("hi")).first()
-    lo, hi = float(row["lo"]), float(row["hi"])
+    lo, hi = float(row["lo"] or 0), float(row["hi"] or 0)
     width = (hi - lo) / bins
     counts = clean.groupBy("object_type", equal_width_bin(F.col("unit"), lo, hi, bins)
                            .alias("bin")).agg(F.count(F.lit(1)).alias("n"))

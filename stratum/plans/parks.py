@@ -91,7 +91,7 @@ def merge_panel(spark: SparkSession, panel: DataFrame, path: str) -> DataFrame:
     """
     merged = panel
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*panel.columns)
+        stored = spark.read.schema(panel.schema).parquet(path).select(*panel.columns)
         both = stored.unionByName(panel)
         latest = F.max(F.struct("last_updated", "capacity", "occupancy", "rate", "clamped"))
         merged = both.groupBy("system_code_number", "slot").agg(latest.alias("_r")).select(
@@ -100,7 +100,7 @@ def merge_panel(spark: SparkSession, panel: DataFrame, path: str) -> DataFrame:
         merged = merged.checkpoint()
     (merged.withColumn("slot_date", F.to_date("slot")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("slot_date").parquet(path))
-    return spark.read.parquet(path).select(*panel.columns)
+    return spark.read.schema(panel.schema).parquet(path).select(*panel.columns)
 
 
 def _panel_path(spark: SparkSession, data_dir: str) -> str:

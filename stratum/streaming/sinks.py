@@ -32,7 +32,7 @@ def read_upserted(spark: SparkSession, path: str, keys: Sequence[str],
     """Per key, the values written by the latest batch; empty when nothing was written."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
+    log = spark.read.schema(schema + ", batch_id long").parquet(path)
     latest = F.max(F.struct("batch_id", *values)).alias("_r")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_r.{v}").alias(v)
                                                          for v in values])
