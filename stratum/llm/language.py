@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import regex
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratum.session import ship_code
 
 #: Runs of letters, in Python and in Spark.
-LETTERS, SPARK_LETTERS = re.compile(r"[^\W\d_]+"), r"\p{L}+"
+LETTERS, SPARK_LETTERS = regex.compile(r"\p{L}+"), r"\p{L}+"
 
 UNKNOWN = "und"
 
@@ -33,20 +33,21 @@ def grams(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language of words and n-grams, each an array over ``languages``."""
+    """Log frequencies per language: a table of them, and the row of each known word and n-gram."""
 
     languages: list[str]
-    known: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    known: dict[str, int]
+    grams: dict[str, int]
+    frequencies: np.ndarray
 
     def evidence(self, word: str) -> np.ndarray:
         """Log frequency of a word, or of its longest n-grams that are known."""
         if (found := self.known.get(word)) is not None:
-            return found
+            return self.frequencies[found]
         for n in GRAMS:
             parts = [self.grams[g] for g in grams(word, n) if g in self.grams]
             if parts:
-                return np.mean(parts, axis=0)
+                return self.frequencies[parts].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
@@ -71,35 +72,28 @@ class Evidence(dict):
         return self.rows[rows].sum(axis=0)
 
 
-def log_frequencies(counts: DataFrame, languages: list[str], most: int) -> dict[str, np.ndarray]:
-    """Smoothed log frequency in each of ``languages`` of ``most`` terms, from rows of ``term``, ``lang``, ``n``.
-
-    Every language in turn adds its next most frequent term, so a rare one has as many as any other.
-    """
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "term")))
-    per_term = ranked.groupBy("term").agg(F.min("rank").alias("rank"), F.sum("n").alias("all"),
-                                          F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-    top = per_term.orderBy("rank", F.desc("all"), "term").limit(most).select("term", "by_lang").collect()
-    table = np.array([[row.by_lang.get(lang, 0) for lang in languages] for row in top], float)
+def log_frequencies(counts: DataFrame, languages: list[str]) -> tuple[list[str], np.ndarray]:
+    """Every term of ``counts`` (``term``, ``lang``, ``n``) with its smoothed log frequency in each of ``languages``."""
+    in_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+    found = counts.groupBy("term").agg(*in_language).toArrow()
+    table = np.stack([found[f"n{i}"].to_numpy() for i in range(len(languages))], axis=1).astype(float)
     # Half a count for each unseen pair keeps a rare word from ruling a language out.
-    table = np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
-    return {row.term: values for row, values in zip(top, table)}
+    return found["term"].to_pylist(), np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * len(table)))
 
 
-def fit_language_model(labelled: DataFrame, most_documents: int = 5_000, most_terms: int = 60_000) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, most_documents: int = 5_000) -> LanguageModel:
     """Learn from the whole texts of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    Two documented bounds keep the model small: about ``most_documents`` documents
-    of each language, but at least one, are read, chosen by a hash, and ``most_terms``
-    words and as many n-grams are kept, the most frequent of each language. Rows
-    without language or without a letter teach nothing.
+    One documented bound keeps the model small: about ``most_documents`` documents
+    of each language, but at least one, are read, chosen by a hash. All their words and
+    n-grams are kept. Rows without language or without a letter teach nothing.
     """
     usable = (labelled.select("text", "lang", F.pmod(F.xxhash64("doc_id", "text", F.lit(11)), F.lit(1 << 30)).alias("place"))
               .filter(F.col("lang").isNotNull() & F.col("text").rlike(SPARK_LETTERS)))
     sizes = usable.groupBy("lang").agg(F.count("*").alias("documents"), F.min("place").alias("least")).checkpoint()
     languages = sorted(row.lang for row in sizes.select("lang").collect())
     if not languages:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], {}, {}, np.zeros((0, 0)))
     sample = (usable.join(F.broadcast(sizes), "lang")
               .filter((F.col("place") < F.lit(most_documents) / F.col("documents") * (1 << 30)) | (F.col("place") == F.col("least"))))
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(SPARK_LETTERS), F.lit(0))).alias("term"))
@@ -111,8 +105,15 @@ def fit_language_model(labelled: DataFrame, most_documents: int = 5_000, most_te
         for n in GRAMS])
     parts = (words.select("lang", "n", F.explode(pieces).alias("term"))
              .groupBy("lang", "term").agg(F.sum("n").alias("n")).checkpoint())
-    by_length = [log_frequencies(parts.filter(F.length("term") == n), languages, most_terms // len(GRAMS)) for n in GRAMS]
-    return LanguageModel(languages, log_frequencies(words, languages, most_terms), {g: v for level in by_length for g, v in level.items()})
+    terms, frequencies = log_frequencies(words, languages)
+    known, pieces_known = {term: row for row, term in enumerate(terms)}, {}
+    tables, rows = [frequencies], len(frequencies)
+    for n in GRAMS:
+        terms, frequencies = log_frequencies(parts.filter(F.length("term") == n), languages)
+        pieces_known |= {term: row for row, term in enumerate(terms, rows)}
+        tables.append(frequencies)
+        rows += len(frequencies)
+    return LanguageModel(languages, known, pieces_known, np.concatenate(tables).astype(np.float32))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

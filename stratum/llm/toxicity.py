@@ -84,11 +84,11 @@ def features(text: str | None, lexicon: Lexicon) -> list[float]:
             float(sum(weight > 0 for weight in unmasked)), math.log1p(len(words))]
 
 
-def learn_lexicon(labelled: DataFrame, most_terms: int = 5_000, surprise: float = 20.0) -> dict[str, float]:
+def learn_lexicon(labelled: DataFrame, surprise: float = 20.0) -> dict[str, float]:
     """Log odds of terms that toxic documents hold more often than chance allows.
 
     ``labelled`` holds ``text`` and ``label``. A term enters if its log-likelihood ratio against an even
-    spread exceeds ``surprise``; the ``most_terms`` most surprising are kept.
+    spread exceeds ``surprise``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,8 +111,8 @@ def learn_lexicon(labelled: DataFrame, most_terms: int = 5_000, surprise: float
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     top = (labelled.select("text", "label").mapInArrow(count, "term string, toxic long, clean long")
            .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-           .filter((F.col("toxic") > 0) & (F.col("toxic") > expected)).withColumn("ratio", ratio).filter(F.col("ratio") > surprise)
-           .orderBy(F.desc("ratio"), "term").limit(most_terms).select("term", odds.alias("odds")).collect())
+           .filter((F.col("toxic") > 0) & (F.col("toxic") > expected)).filter(ratio > surprise)
+           .select("term", odds.alias("odds")).collect())
     return {row.term: row.odds for row in top}
 
 
@@ -162,17 +162,19 @@ def fit_toxicity(labelled: DataFrame, most_documents: int = 16_000, least_docume
         return F.when(F.col("label") == 1, value(shares.get(1, share))).otherwise(value(shares.get(0, share)))
 
     place = F.pmod(F.xxhash64("doc_id", F.lit(13)), F.lit(1 << 30))
-    sample = usable.filter(place < of_label(lambda x: int(x * (1 << 30)))).withColumn("weight", of_label(lambda x: share / x)).checkpoint()
-    weights = learn_lexicon(sample)
-    # The features of a bounded sample are small: a few partitions keep the many short passes of boosting cheap.
-    rows = (sample.select((F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(5)) == 0).alias("calibrates"), F.col("label").cast("double").alias("label"), "weight",
-                          text_features(spark, "text", weights).alias("features")).repartition(4).checkpoint())
-    labels = {(row.calibrates, row.label) for row in rows.select("calibrates", "label").distinct().collect()}
+    sample = (usable.filter(place < of_label(lambda x: int(x * (1 << 30))))
+              .withColumns({"weight": of_label(lambda x: share / x), "calibrates": F.pmod(F.xxhash64("doc_id", F.lit(17)), F.lit(5)) == 0}).checkpoint())
+    labels = {(row.calibrates, row.label) for row in sample.select("calibrates", "label").distinct().collect()}
     if len(labels) < 4:
         present = {label for _, label in labels}
         if len(present) < 2:
-            return ToxicityModel(weights, present.pop() if present else 0.0)
-        rows = rows.withColumn("calibrates", F.lit(None).cast("boolean"))  # too few labels to set some aside
+            return ToxicityModel({}, float(present.pop()) if present else 0.0)
+        sample = sample.withColumn("calibrates", F.lit(None).cast("boolean"))  # too few labels to set some aside
+    # The lexicon must not know the rows that calibrate, or their scores would be too good.
+    weights = learn_lexicon(sample.filter("calibrates is not true"))
+    # The features of a bounded sample are small: a few partitions keep the many short passes of boosting cheap.
+    rows = (sample.select("calibrates", F.col("label").cast("double").alias("label"), "weight",
+                          text_features(spark, "text", weights).alias("features")).repartition(4).checkpoint())
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.3, seed=5, weightCol="weight").fit(rows.filter("calibrates is not true"))
     scored = trees.transform(rows.filter("calibrates is not false")).select("label", "weight", vector_to_array("probability")[1].alias("raw"))
     return ToxicityModel(weights, 0.0, trees, IsotonicRegression(featuresCol="raw", predictionCol="score", weightCol="weight").fit(scored))

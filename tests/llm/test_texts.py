@@ -132,9 +132,9 @@ def test_language_backs_off_and_takes_odd_rows(spark):
     rows = [(i, " ".join(word("ung" if i % 2 else "ión") for _ in range(30)), "aa" if i % 2 else "bb") for i in range(60)]
     labelled = spark.createDataFrame([*rows, (99, None, "aa"), (98, "x", None)], "doc_id long, text string, lang string")
     model = language.fit_language_model(labelled)
-    docs = documents(spark, [(1, "zzzung ZZUNG"), (2, "zzzión"), (3, None), (4, ""), (5, "123 !?"), (None, "zión"), (6, "zung " * 50_000), (6, "ж")])
+    docs = documents(spark, [(1, "zzzung ZZUNG"), (2, "zzzión"), (3, None), (4, ""), (5, "123 !?"), (7, "² ½ Ⅷ"), (None, "zión"), (6, "zung " * 50_000), (6, "ж")])
     found = [(r.doc_id, r.lang_pred) for r in language.identify_language(docs, model).collect()]
-    assert sorted(found, key=str) == sorted([(1, "aa"), (2, "bb"), (3, "und"), (4, "und"), (5, "und"), (None, "bb"), (6, "aa"), (6, "aa")], key=str)
+    assert sorted(found, key=str) == sorted([(1, "aa"), (2, "bb"), (3, "und"), (4, "und"), (5, "und"), (7, "und"), (None, "bb"), (6, "aa"), (6, "aa")], key=str)
     nothing = language.fit_language_model(labelled.limit(0))
     assert {r.lang_pred for r in language.identify_language(docs, nothing).collect()} == {"und"}
     assert language.identify_language(docs.limit(0), model).count() == 0
@@ -146,9 +146,10 @@ def test_rare_languages_are_learned(spark):
     word = lambda letters: "".join(rng.choice(letters) for _ in range(5))
     rows = [(i, " ".join(word("abcde") for _ in range(40)), "aa") for i in range(400)]
     rows += [(1000, " ".join(word("vwxyz") for _ in range(40)), "bb"), *((None, " ".join(word("klmno") for _ in range(40)), "cc") for _ in range(3)), (1001, "12 34", "dd")]
-    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_documents=20, most_terms=200)
+    model = language.fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_documents=20)
     assert model.languages == ["aa", "bb", "cc"]
-    assert {len(x) for x in [*model.known.values(), *model.grams.values()]} == {3}
+    assert model.frequencies.shape == (len(model.known) + len(model.grams), 3)
+    assert {"vwxyz"[i] for i in range(5)} < set(model.grams) and sum(word in text.split() for _, text, _ in rows for word in model.known) > 700
     docs = documents(spark, [(1, "abcde ebcda"), (2, "vwxyz zxywv"), (3, "klmno onmlk")])
     assert {r.doc_id: r.lang_pred for r in language.identify_language(docs, model).collect()} == {1: "aa", 2: "bb", 3: "cc"}
 
