@@ -59,12 +59,17 @@ def word_hashes(text: str | None, codes: np.ndarray = SPACED) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, np.uint64)
 
 
-def shingles(words: np.ndarray, n: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of runs of ``n`` words; a shorter text is one run, and no words give none."""
+def shingles_in_order(words: np.ndarray, n: int = 5) -> np.ndarray:
+    """One hash per run of ``n`` words, in order; a shorter text is one run, and no words give none."""
     if not len(words):
         return words
     n = min(n, len(words))
     total = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
         total += words[i:len(words) - n + 1 + i] * np.uint64(pow(BASE, i + 1, 1 << 64))
-    return np.unique(mix(total))
+    return mix(total)
+
+
+def shingles(words: np.ndarray, n: int = 5) -> np.ndarray:
+    """Sorted distinct hashes of the runs of ``n`` words."""
+    return np.unique(shingles_in_order(words, n))

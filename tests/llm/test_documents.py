@@ -235,8 +235,9 @@ def test_contamination_in_blocks_and_shards(spark, monkeypatch):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     docs = documents(spark, [(*r, "a") for r in rows])
     expected = sorted(plain_contamination(rows, items), key=str)
-    for chars, words in ((32_000_000, 500_000), (20, 1)):
-        monkeypatch.setattr(decontaminate, "BLOCK_CHARS", chars)
+    for block, piece, words in ((2_000_000, 20_000, 500_000), (5, 2, 1)):
+        monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block)
+        monkeypatch.setattr(decontaminate, "PIECE_WORDS", piece)
         monkeypatch.setattr(decontaminate, "SHARD_WORDS", words)
         found = decontaminate.contamination(docs, benchmark).collect()
         got = [(r.doc_id, r.n_words, r.n_hit, r.n_items, r.contaminated, hashlib.sha256(",".join(r["items"]).encode()).hexdigest()) for r in found]
@@ -248,3 +249,22 @@ def test_contamination_in_blocks_and_shards(spark, monkeypatch):
     assert sorted(r.doc_id for r in clean.collect() if r.doc_id) == [3, 4, 5, 7, 8]
     assert decontaminate.contamination(docs, benchmark.limit(0)).filter("contaminated").count() == 0
     assert decontaminate.contamination(docs.limit(0), benchmark).count() == 0
+
+
+def test_contamination_by_repeated_words(spark):
+    """A very long text of one word meets items of that word without listing pairs of places."""
+    items = [(i, "same " * n) for i, n in enumerate([400, 400, 5_000, 3, 12])]
+    docs = documents(spark, [(1, "same " * 1_000_000, "a"), (2, "x same same y same same same", "a"), (3, "same", None)])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontaminate.contamination(docs, benchmark).collect()}
+    assert found == {1: (1_000_000, 1_000_000, ["0", "1", "2", "3", "4"]), 2: (7, 3, ["3"]), 3: (1, 0, [])}
+
+
+def test_places_of_matches(spark):
+    """Spans join what all items cover; each item has its own longest match."""
+    words = [f"w{i}" for i in range(60)]
+    benchmark = spark.createDataFrame([(1, " ".join(words[:30])), (2, " ".join(words[20:50])), (3, " ".join(words[:30]))], "item_id long, text string")
+    text = " ".join(["a", *words[5:17], "b", *words[:45]])
+    row = decontaminate.with_matches(documents(spark, [(1, text, "a")]), benchmark).first()
+    assert [tuple(s) for s in row.spans] == [(1, 12), (14, 45)]
+    assert sorted(map(tuple, row.matches)) == [(1, 14, 30), (2, 34, 25), (3, 14, 30)]
