@@ -8,9 +8,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.core import hash_unit
+from stratum.functions.core import hash_bucket, hash_unit
 from stratum.operators.clean import first_per_key
 from stratum.operators.features import prepare_features
+from stratum.operators.models import fit_concurrently
 from stratum.session import run_folder
 from stratum.sources.tables import load
 
@@ -58,3 +59,16 @@ def vehicle_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     refit.save(f"{run_folder(spark, 'vehicle_price_model')}/model")
     scored = first.transform(test).select(*rows.columns, F.col("prediction").alias("first_prediction"))
     return refit.transform(scored).select("advert_id", "price", "first_prediction", "prediction")
+
+
+def vehicle_price_check(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """A fair price for every advert from models that haven't seen it, and whether the asked price is far from it."""
+    adverts = (clean_adverts(load(spark, data_dir, "vehicle_adverts"))
+               .withColumn("fold", (hash_bucket(42, "advert_id") % folds).cast("int")).checkpoint())
+    present = sorted(row.fold for row in adverts.select("fold").distinct().collect())
+    models = fit_concurrently([lambda fold=fold: price_pipeline().fit(adverts.where(F.col("fold") != fold)) for fold in present])
+    priced = adverts.limit(0).withColumn("prediction", F.lit(0.0))
+    for fold, model in zip(present, models):
+        priced = priced.unionByName(model.transform(adverts.where(F.col("fold") == fold)).select(*adverts.columns, "prediction"))
+    return priced.select("advert_id", "price", "fold", F.col("prediction").alias("fair_price"),
+                         (F.abs(F.col("price") - F.col("prediction")) > MAX_ERROR).alias("suspect"))
