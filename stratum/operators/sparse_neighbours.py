@@ -31,7 +31,7 @@ def sparse_rows(vectors: DataFrame) -> DataFrame:
     return rows.select("_id", F.col("_e.f").alias("_f"), unit.alias("_x"))
 
 
-def _best_in_blocks(rows: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+def _best_in_blocks(rows: DataFrame, visits: DataFrame, k: int, digits: int) -> DataFrame:
     """The k highest cosines of each visited block for every visitor, none below its ``_limit``."""
 
     def task(block: pa.Table, visitors: pa.Table) -> pa.Table:
@@ -51,7 +51,7 @@ def _best_in_blocks(rows: DataFrame, visits: DataFrame, k: int) -> DataFrame:
             for name, value in zip(own, values):
                 if name in postings:
                     cosines[holders[postings[name]]] += value * weights[postings[name]]
-            cosines = np.round(cosines, SCORE_DIGITS)
+            cosines = np.round(cosines, digits)
             found = np.flatnonzero((cosines >= limits[i]) & (ids != asking_ids[i]))
             if len(found) > k:
                 found = found[cosines[found] >= np.partition(cosines[found], -k)[-k]]
@@ -63,9 +63,11 @@ def _best_in_blocks(rows: DataFrame, visits: DataFrame, k: int) -> DataFrame:
     return meet(rows, visits, task, found_schema(visits, ["_id"]))
 
 
-def sparse_knn(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def sparse_knn(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, digits: int = SCORE_DIGITS) -> DataFrame:
     """The k other vectors with the highest cosine for every vector; ties go to the smaller id.
 
+    Cosines are compared after rounding to ``digits`` decimals.
+
     ``vectors`` holds ``id``, ``feature`` and ``value``, one row per feature that is not zero. Returns ``query_id``, ``rank``,
     ``neighbour_id`` and ``score``.
     """
@@ -78,7 +80,7 @@ def sparse_knn(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> Data
                 .withColumn("_block", F.spark_partition_id()).checkpoint())
     else:
         rows = rows.withColumn("_block", F.lit(0))
-    found = _best_in_blocks(rows, rows.withColumn("_limit", F.lit(0.0)), k)
+    found = _best_in_blocks(rows, rows.withColumn("_limit", F.lit(0.0)), k, digits)
     if blocks > 1:
         found = found.checkpoint()
         reached = found.groupBy("_id").agg(F.count("*").alias("_n"), F.min("score").alias("_least"))
@@ -94,7 +96,7 @@ def sparse_knn(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> Data
         everywhere = (asked.where("_limit <= 0").select("_id", F.col("_block").alias("_own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
                       .where("_block <> _own").select("_id", "_block"))
         visits = asked.drop("_block").join(overlapping.union(everywhere).distinct(), "_id")
-        found = found.unionByName(_best_in_blocks(rows, visits, k))
+        found = found.unionByName(_best_in_blocks(rows, visits, k, digits))
     best = Window.partitionBy("_id").orderBy(F.desc("score"), "_found")
     return (found.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
             .select(F.col("_id").alias("query_id"), "rank", F.col("_found").alias("neighbour_id"), "score"))
