@@ -211,6 +211,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, n: int = 5) -> DataFrame
 
 
 def distinct_documents(docs: DataFrame, percent: int = 80, n: int = 5) -> DataFrame:
-    """Rows of ``docs`` without those that repeat another document; one of each group stays."""
-    repeated = near_duplicates(docs, percent, n).filter("not kept").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """Rows of ``docs`` without those that repeat another row's text; one of each group stays.
+
+    Rows are told apart by their place, not by id, so that repeated rows and copies without an id go as
+    well, and different texts under one id stay. Rows without words all stay.
+    """
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    folder = run_folder(spark, "numbered_documents")
+    # Places hold for stored rows only: a plan that runs again may deal them out anew.
+    (docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct(*docs.columns).alias("row"))
+     .write.parquet(folder))
+    rows = spark.read.parquet(folder)
+    repeated = near_duplicates(rows.select("doc_id", "row.text"), percent, n).filter("not kept").select("doc_id")
+    return rows.select("doc_id", "row").join(repeated, "doc_id", "left_anti").select("row.*")

@@ -99,10 +99,18 @@ def test_near_duplicates_of_odd_rows(spark):
     assert all(r.component_id is None and r.kept for r in found if r.doc_id is None)
     kept = neardup.distinct_documents(docs, 85)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {None, 1, 2, 3, 4, 6, 8, 10, 11, 12}
+    left = [r.doc_id for r in kept.collect()]
+    assert len(left) == 10 and set(left) == {None, 1, 2, 3, 4, 6, 8, 10, 11, 12}
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_of_equal_rows_stays(spark):
+    """Repeated rows and copies without an id go; other texts under the same id stay."""
+    text = "one and the same text of a few words"
+    docs = documents(spark, [(1, text, "a"), (1, text, "a"), (2, text, "b"), (None, text, "a"), (None, text, None), (1, "another text altogether", "a")])
+    assert sorted(r.text for r in neardup.distinct_documents(docs).collect()) == ["another text altogether", text]
+
+
 def test_connected_components_of_a_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(0, 50)]
     star = [(100, 100 + i) for i in range(1, 30)]
