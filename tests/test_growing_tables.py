@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from stratum.operators.text import word_numbers
+from stratum.plans import books
 
 
 def test_learned_words_stay_bounded(spark):
@@ -13,3 +14,18 @@ def test_learned_words_stay_bounded(spark):
     assert all(len(row.t) == 2 for row in got)
     assert len({row.t[0] for row in got}) == 1
     assert 40 < len({word for row in got for word in row.t}) <= 50
+
+
+def test_titles_meet_by_their_rarer_words_only(spark):
+    titles = [f"saga {a}{b}" for a in "abcdefgh" for b in "xyz"] + [f"saga {a}x part" for a in "abcdefgh"] + ["saga"]
+    vectors = books.title_vectors(spark.createDataFrame([(t,) for t in titles], "title_key string"), max_df=1.0).checkpoint()
+    telling = {(row.title_key, row.term) for row in books.telling_words(vectors, 0.75).collect()}
+    assert {title for title, term in telling if term == "saga"} == {"saga"}
+
+    weights: dict[str, dict[str, float]] = {}
+    for row in vectors.collect():
+        weights.setdefault(row.title_key, {})[row.term] = row.weight
+    cosines = {(a, b): sum(x * weights[b].get(term, 0) for term, x in weights[a].items()) for a in titles for b in titles if a != b}
+    expected = {pair: round(c, 9) for pair, c in cosines.items() if 0.75 < c < 0.95}
+    got = books.similar_titles(vectors.select("title_key").distinct(), vectors).collect()
+    assert expected and {(row.seed_key, row.title_key): round(row.cosine, 9) for row in got} == expected
