@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from stratum.operators import neighbours
 from stratum.operators.text import word_numbers
 from stratum.plans import books
 
@@ -29,3 +31,18 @@ def test_titles_meet_by_their_rarer_words_only(spark):
     expected = {pair: round(c, 9) for pair, c in cosines.items() if 0.75 < c < 0.95}
     got = books.similar_titles(vectors.select("title_key").distinct(), vectors).collect()
     assert expected and {(row.seed_key, row.title_key): round(row.cosine, 9) for row in got} == expected
+
+
+def test_only_pairs_among_the_best_are_carried_on(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"p{i:03d}", point.tolist()) for i, point in enumerate(rng.normal(size=(400, 6)))]
+    table = spark.createDataFrame(rows, "id string, vec array<double>")
+    pair = [F.least("query_id", "neighbour_id").alias("a"), F.greatest("query_id", "neighbour_id").alias("b"), F.round("score", 9).alias("score")]
+
+    def best(found):
+        return [tuple(row) for row in found.select(*pair).distinct().orderBy(F.desc("score"), "a", "b").limit(50).collect()]
+
+    every = neighbours.knn_blocked(table, table, 20, block_rows=60).checkpoint()
+    some = neighbours.knn_blocked(table, table, 20, block_rows=60, best_pairs=50).checkpoint()
+    assert best(some) == best(every)
+    assert some.count() < every.count() / 10
