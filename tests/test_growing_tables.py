@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators import neighbours
 from stratum.operators.text import word_numbers
-from stratum.plans import books
+from stratum.plans import books, rides
 
 
 def test_learned_words_stay_bounded(spark):
@@ -46,3 +46,15 @@ def test_only_pairs_among_the_best_are_carried_on(spark):
     some = neighbours.knn_blocked(table, table, 20, block_rows=60, best_pairs=50).checkpoint()
     assert best(some) == best(every)
     assert some.count() < every.count() / 10
+
+
+def test_rides_are_not_dealt_by_rider_kind(spark):
+    table = spark.range(90).select("id", F.when(F.col("id") % 3 == 0, "casual").otherwise("member").alias("member_casual")).checkpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        weighted = rides.equal_kinds(table)
+        assert "BroadcastHashJoin" in weighted._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(row) for row in weighted.select("member_casual", "weight").collect()} == {("casual", 3.0), ("member", 1.5)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
