@@ -31,12 +31,13 @@ def sparse_rows(vectors: DataFrame) -> DataFrame:
     return rows.select("_id", F.col("_e.f").alias("_f"), unit.alias("_x"))
 
 
-def _best_in_blocks(rows: DataFrame, visits: DataFrame, k: int, digits: int) -> DataFrame:
-    """The k highest cosines of each visited block for every visitor, none below its ``_limit``."""
+def _best_in_blocks(rows: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """The k highest cosines of each visited block for every visitor, none below its ``_limit``, rounded to its ``_digits``."""
 
     def task(block: pa.Table, visitors: pa.Table) -> pa.Table:
         ids = np.unique(np.concatenate([block["_id"].to_numpy(), visitors["_id"].to_numpy()]), return_inverse=True)[1]
         ids, asking_ids, limits = ids[:len(block)], ids[len(block):], visitors["_limit"].to_numpy()
+        digits = visitors["_digits"][0].as_py() if len(visitors) else SCORE_DIGITS
         features, weights = block["_f"].combine_chunks(), block["_x"].combine_chunks()
         holders = np.repeat(np.arange(len(block)), np.diff(features.offsets.to_numpy()))
         codes = features.flatten().to_numpy()
@@ -80,7 +81,7 @@ def sparse_knn(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, digits:
                 .withColumn("_block", F.spark_partition_id()).checkpoint())
     else:
         rows = rows.withColumn("_block", F.lit(0))
-    found = _best_in_blocks(rows, rows.withColumn("_limit", F.lit(0.0)), k, digits)
+    found = _best_in_blocks(rows, rows.withColumns({"_limit": F.lit(0.0), "_digits": F.lit(digits)}), k)
     if blocks > 1:
         found = found.checkpoint()
         reached = found.groupBy("_id").agg(F.count("*").alias("_n"), F.min("score").alias("_least"))
@@ -95,8 +96,8 @@ def sparse_knn(vectors: DataFrame, k: int, block_rows: int = BLOCK_ROWS, digits:
         # Below any cosine above 0, unrelated vectors count as well, wherever they are.
         everywhere = (asked.where("_limit <= 0").select("_id", F.col("_block").alias("_own"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
                       .where("_block <> _own").select("_id", "_block"))
-        visits = asked.drop("_block").join(overlapping.union(everywhere).distinct(), "_id")
-        found = found.unionByName(_best_in_blocks(rows, visits, k, digits))
+        visits = asked.drop("_block").withColumn("_digits", F.lit(digits)).join(overlapping.union(everywhere).distinct(), "_id")
+        found = found.unionByName(_best_in_blocks(rows, visits, k))
     best = Window.partitionBy("_id").orderBy(F.desc("score"), "_found")
     return (found.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
             .select(F.col("_id").alias("query_id"), "rank", F.col("_found").alias("neighbour_id"), "score"))
