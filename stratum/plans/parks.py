@@ -124,7 +124,7 @@ def park_stream_hourly_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from stratum.streaming.parks import run_hourly_rate
 
-    base = _panel_path(spark, data_dir).replace("/panel-", "/hourly-")
+    base = _panel_path(spark, data_dir).replace("/panel-", "/hourly-rate-")
     return run_hourly_rate(spark, load_stream(spark, data_dir, "park_occupancy"), f"{base}/table",
                            f"{base}/checkpoint")
 

@@ -2,74 +2,40 @@
 
 Within a car park and hour, a reading is identified by its timestamp and,
 when copies differ, the one with the greatest occupancy counts. That rule
-needs the hour's readings, so the state per (car park, hour) holds them
-(about two readings an hour) in ``applyInPandasWithState``. The state of an
+needs the hour's readings, so each (car park, hour) keeps the set of them
+(about two readings an hour) as its aggregation state. The state of an
 hour is dropped once the event-time watermark passes the end of the hour;
-readings later than the watermark delay are dropped too. Each update emits
+readings of such hours are dropped too. Each update emits
 the hour's reading count and mean rate, upserted into the sink.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stratum.streaming.rides import event_time
+from stratum.streaming.rides import event_time, wall_clock
 from stratum.streaming.sinks import read_upserted, run_to_end, upsert_writer
 
 # Readings arrive up to five days late; one day of margin on top.
 PARK_WATERMARK = "6 days"
-HOUR_MICROS = 3_600_000_000
 HOURLY_SCHEMA = ("system_code_number string, hour_start timestamp_ntz, n_readings long, "
                  "mean_rate double")
-_STATE_SCHEMA = "ts array<long>, occ array<long>, cap array<long>"
-
-
-def _hour_update(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    park, hour_start = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    readings: dict[int, tuple[int, int]] = {}
-    if state.exists:
-        ts, occ, cap = state.get
-        readings = {int(t): (int(o), int(c)) for t, o, c in zip(ts, occ, cap)}
-    for pdf in batches:
-        for t, o, c in zip(pdf["ts"].to_numpy(), pdf["occupancy"].to_numpy(),
-                           pdf["capacity"].to_numpy()):
-            t, o, c = int(t), int(o), int(c)
-            if t not in readings or (o, c) > readings[t]:
-                readings[t] = (o, c)
-    keys = sorted(readings)
-    state.update(([k for k in keys], [readings[k][0] for k in keys],
-                  [readings[k][1] for k in keys]))
-    # Keep the hour until the watermark passes its end.
-    hour_micros = int(pd.Timestamp(hour_start).value // 1000)
-    state.setTimeoutTimestamp(max((hour_micros + HOUR_MICROS) // 1000,
-                                  state.getCurrentWatermarkMs() + 1))
-    rates = [min(max(o / c, 0.0), 1.0) for o, c in readings.values() if c > 0]
-    if rates:
-        yield pd.DataFrame({"system_code_number": [park], "hour_start": [hour_start],
-                            "n_readings": [len(rates)], "mean_rate": [float(np.mean(rates))]})
 
 
 def hourly_rate(readings: DataFrame, watermark: str = PARK_WATERMARK) -> DataFrame:
     """Reading count and mean clamped rate per car park and hour of a reading stream."""
-    keyed = readings.withColumn("_et", event_time("last_updated")).withWatermark(
-        "_et", watermark).select(
-        "system_code_number", F.date_trunc("hour", "last_updated").alias("hour_start"),
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                         "last_updated").alias("ts"),
-        F.col("occupancy").cast("long"), F.col("capacity").cast("long"), "_et")
-    return keyed.groupBy("system_code_number", "hour_start").applyInPandasWithState(
-        _hour_update, HOURLY_SCHEMA, _STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout)
+    timed = readings.withColumn("_et", event_time("last_updated")).withWatermark("_et", watermark)
+    hours = timed.groupBy("system_code_number", F.window("_et", "1 hour").alias("w")).agg(
+        F.sort_array(F.collect_set(F.struct("last_updated", "occupancy", "capacity"))).alias("_copies"))
+    # In this order, the copy that counts is the last one of its timestamp.
+    counted = F.filter("_copies", lambda r, i: (r["capacity"] > 0) & ~r["last_updated"].eqNullSafe(
+        F.get("_copies", i + 1)["last_updated"]))
+    rates = F.transform(counted, lambda r: F.least(F.greatest(r["occupancy"] / r["capacity"], F.lit(0.0)), F.lit(1.0)))
+    return (hours.select("system_code_number", wall_clock(F.col("w.start")).alias("hour_start"), rates.alias("_rates"))
+            .where(F.size("_rates") > 0)
+            .select("system_code_number", "hour_start", F.size("_rates").cast("long").alias("n_readings"),
+                    (F.aggregate("_rates", F.lit(0.0), lambda total, x: total + x) / F.size("_rates")).alias("mean_rate")))
 
 
 def run_hourly_rate(spark: SparkSession, readings: DataFrame, sink_path: str, checkpoint: str) -> DataFrame:
