@@ -58,3 +58,17 @@ def test_rides_are_not_dealt_by_rider_kind(spark):
         assert {tuple(row) for row in weighted.select("member_casual", "weight").collect()} == {("casual", 3.0), ("member", 1.5)}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_best_pairs_are_found_from_few_neighbours_each(spark, monkeypatch):
+    rng, asked, nearest = np.random.default_rng(5), [], neighbours._nearest
+
+    def counted(rows, visits, by, k, *rest):
+        found = nearest(rows, visits, by, k, *rest).checkpoint()
+        asked.append(found.count())
+        return found
+
+    monkeypatch.setattr(neighbours, "_nearest", counted)
+    table = spark.createDataFrame([(f"p{i:03d}", p.tolist()) for i, p in enumerate(rng.normal(size=(400, 6)))], "id string, vec array<double>")
+    neighbours.knn_blocked(table, table, 20, block_rows=60, best_pairs=50).count()
+    assert sum(asked) < 400 * 20 / 4
