@@ -60,6 +60,23 @@ def test_rides_are_not_dealt_by_rider_kind(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_short_vectors_meet_few_rows(monkeypatch):
+    points = np.random.default_rng(4).uniform(size=(6_000, 2))
+    ids, met, near = np.arange(6_000), [], neighbours.Comparison.near
+
+    def counted(self, part, rows, *rest):
+        met.append((part.stop - part.start) * len(self.rows[rows]))
+        return near(self, part, rows, *rest)
+
+    monkeypatch.setattr(neighbours.Comparison, "near", counted)
+    asking, found, _ = map(np.concatenate, zip(*neighbours.nearest_rows(points, ids, points, ids, np.full(6_000, np.inf), 3, "l2", True)))
+    assert sum(met) < 6_000 ** 2 / 3
+    got = found[np.argsort(asking, kind="stable")].reshape(-1, 3)
+    for i in range(0, 6_000, 97):
+        apart = np.round(np.sqrt(((points - points[i]) ** 2).sum(axis=1)), 12)
+        assert got[i].tolist() == [j for j in np.lexsort((ids, apart)) if j != i][:3]
+
+
 def test_best_pairs_are_found_from_few_neighbours_each(spark, monkeypatch):
     rng, asked, nearest = np.random.default_rng(5), [], neighbours._nearest
 
