@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from stratum.operators import neighbours
+from stratum.operators.approx import ivf_knn
 
 
 def clustered(spark, n=600, dims=6, seed=3):
@@ -72,3 +73,15 @@ def test_empty_sides(spark):
     assert neighbours.knn_blocked(table, table.limit(0), 3).count() == 0
     assert neighbours.knn_blocked(table.limit(0), table, 3).count() == 0
     assert neighbours.radius_pairs(table.limit(0), 1.0).count() == 0
+
+
+def test_approximate_search_holds_its_recall(spark):
+    """Vectors in all directions (made up for this test), where neighbours are spread over many cells."""
+    x = np.random.default_rng(5).normal(size=(3_000, 24))
+    got = ivf_knn(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, vec array<double>"), k=10).toPandas()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    assert np.allclose(got.score, cosines[got.query_id, got.neighbour_id]) and len(got) == 30_000
+    np.fill_diagonal(cosines, -2)
+    true = {(i, j) for i, row in enumerate(np.argsort(-cosines, axis=1)[:, :10]) for j in row}
+    assert len(true & set(zip(got.query_id, got.neighbour_id))) >= 0.9 * len(true)
