@@ -235,3 +235,13 @@ def test_fit_concurrently_keeps_order_and_raises(spark):
 
     with pytest.raises(ValueError):
         ml.fit_concurrently([fits[0], broken])
+
+
+def test_mean_encoder_looks_means_up(spark):
+    rows = spark.createDataFrame([(float(i % 300), float(i % 7)) for i in range(900)], "c double, y double")
+    model = fe.MeanEncoder(["c"], ["m"], "y", smoothing=2.0).fit(rows)
+    y = [i % 7 for i in range(900)]
+    mean = sum(y) / 900
+    asked = model.transform(spark.createDataFrame([(0.0,), (299.0,), (300.0,)], "c double"))
+    assert [r.m for r in asked.collect()] == pytest.approx([(sum(y[i::300]) + 2 * mean) / 5 for i in (0, 299)] + [mean])
+    assert "CASE WHEN" not in asked._jdf.queryExecution().toString()
